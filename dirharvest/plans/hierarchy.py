@@ -38,6 +38,12 @@ class Hierarchy:
         self.harvest = harvest
         self._latest = latest
 
+    def pin(self, name: str, df: DataFrame) -> DataFrame:
+        """Replace a cached table by ``df`` (e.g. the same table read back after writing it once), so that
+        every table built on it reads the written copy instead of recomputing it."""
+        self.__dict__[name] = df
+        return df
+
     # --- clean view of the log -----------------------------------------------------------------------
 
     @cached_property

@@ -377,3 +377,75 @@ def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmatched_keys(spark: SparkSession, folder: str) -> DataFrame:
     return hierarchy(spark, folder).unmatched
+
+
+# --- writers: CSV, SQL views, publishing, fetching, streaming -----------------------------------------------
+
+def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
+    from dirharvest.plans.publish import csv_sink_job
+    return csv_sink_job(spark, folder)
+
+
+def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    from dirharvest.plans.publish import csv_scan_job
+    return csv_scan_job(spark, folder)
+
+
+def sql_views(spark: SparkSession, folder: str) -> DataFrame:
+    from dirharvest.plans.publish import sql_views as run_views
+    return run_views(spark, folder)
+
+
+def publish_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
+    from dirharvest.plans.publish import publish_hierarchy as publish
+    return publish(spark, folder)
+
+
+def fetch_responses(spark: SparkSession, folder: str, transport=None, partitions: int | None = None) -> DataFrame:
+    """Fetch every pending planned request (valid, without a fresh success) and append the answers to a
+    response log in a new output folder; failures are kept as rows and the batch goes on."""
+    import os
+
+    from dirharvest.session import output_dir
+    from dirharvest.sources.http import UrlTransport, fetch_into
+
+    h = harvest(spark, folder)
+    pending = requests.build_requests(requests.pending_requests(h.crawl_queue, h.responses))
+    out = os.path.join(output_dir(spark, "fetch"), "responses")
+    parts = partitions or int(spark.conf.get("spark.dirharvest.fetch.partitions",
+                                             str(spark.sparkContext.defaultParallelism)))
+    run_id = "fetch-" + os.path.basename(os.path.dirname(out))
+    return fetch_into(pending, out, run_id, transport or UrlTransport(), parts)
+
+
+def _stream_source(folder: str) -> str:
+    import os
+    for candidate in ("responses", "responses.parquet"):
+        path = os.path.join(folder, candidate)
+        if os.path.isdir(path):
+            return path
+    # a single Parquet file: a glob that matches only it (a stream source must name a folder or a glob)
+    return os.path.join(folder, "responses[.]parquet")
+
+
+def _run_stream(spark: SparkSession, folder: str) -> str:
+    import os
+
+    from dirharvest.session import output_dir
+    from dirharvest.streaming.responses import start
+
+    ship_package(spark)
+    base = output_dir(spark, "stream")
+    start(spark, _stream_source(folder), os.path.join(base, "out"), os.path.join(base, "checkpoint")).awaitTermination()
+    return os.path.join(base, "out")
+
+
+def stream_latest_responses(spark: SparkSession, folder: str) -> DataFrame:
+    from dirharvest.streaming.responses import resolved_latest
+    return resolved_latest(spark, _run_stream(spark, folder))
+
+
+def stream_rejected_records(spark: SparkSession, folder: str) -> DataFrame:
+    from dirharvest.streaming.responses import resolved_rejects
+    out = _run_stream(spark, folder)
+    return resolved_rejects(spark, out, harvest(spark, folder).corrections)

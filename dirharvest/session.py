@@ -67,9 +67,13 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     package_root = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(shared_dir(spark), "dirharvest", f"package-{uuid.uuid4().hex[:12]}.zip")
-    if target.startswith("file:"):
-        target = target[len("file:"):]
+    shared = shared_dir(spark)
+    if shared.startswith("file:"):
+        shared = shared[len("file:"):]
+    if "://" in shared:
+        # a remote shared folder: build the archive on the driver; addPyFile distributes it
+        shared = tempfile.mkdtemp(prefix="run-")
+    target = os.path.join(shared, "dirharvest", f"package-{uuid.uuid4().hex[:12]}.zip")
     os.makedirs(os.path.dirname(target), exist_ok=True)
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
         for folder, dirs, files in os.walk(package_root):
