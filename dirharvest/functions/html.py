@@ -5,6 +5,9 @@ markup inside scripts). Each UDF below tokenises a batch of page bodies with the
 ``html.parser`` and returns only raw text arrays and label/value pairs; every rule on those texts
 (trimming, splitting, defaults, rejections) is a native expression in ``operators.extract``.
 
+Each reader is marked nondeterministic although it is not: that keeps Catalyst from copying the call into
+a filter pushed below the projection, so every page is read once per plan.
+
 Tree building follows the lenient rules of the ``html.parser`` tree builders: an end tag closes the
 nearest open element of that name and is ignored when none is open; void elements never open.
 """
@@ -138,6 +141,9 @@ def read_listing_page(values: pa.Array) -> pa.Array:
     return _map_bodies(values, _read_listing, _LISTING)
 
 
+read_listing_page = read_listing_page.asNondeterministic()
+
+
 # --- hierarchy page: region blocks and their list items --------------------------------------------
 
 _BLOCKS = pa.list_(pa.struct([
@@ -171,6 +177,9 @@ def read_hierarchy_page(values: pa.Array) -> pa.Array:
     return _map_bodies(values, _read_blocks, _BLOCKS)
 
 
+read_hierarchy_page = read_hierarchy_page.asNondeterministic()
+
+
 # --- building and sector pages: title, hidden building id, labelled fields ------------------------
 
 _RECORD = pa.struct([
@@ -225,3 +234,6 @@ def read_record_page(values: pa.Array) -> pa.Array:
     ``dd``, each stripped and joined with nothing.
     """
     return _map_bodies(values, _read_record, _RECORD)
+
+
+read_record_page = read_record_page.asNondeterministic()

@@ -14,6 +14,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A small shuffle still spreads over every core: the Python page readers after it cost far more per
+    # byte than JVM stages. Large shuffles are still sized by the advisory partition size.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.speculation": "false",
     "spark.ui.enabled": "false",
