@@ -88,12 +88,16 @@ def registry_keys_without_success(responses: DataFrame) -> DataFrame:
 
 # --- hierarchy page -------------------------------------------------------------------------------------
 
-def region_blocks(latest: DataFrame) -> tuple[DataFrame, DataFrame]:
+def hierarchy_pages(latest: DataFrame) -> DataFrame:
+    """Hierarchy pages read once: endpoint, key, fetch position and the ``_blocks`` array."""
+    return latest.where(F.col("endpoint") == config.HIERARCHY).select(
+        "endpoint", "key", "fetched_at", "fetch_id", read_hierarchy_page("body").alias("_blocks"))
+
+
+def region_blocks(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Region blocks of the hierarchy pages: key, block_no, title, director, email, the page's fetch
     position (fetched_at, fetch_id) and the raw list items. A block with fewer than three ``p`` is rejected
     alone ('bad block')."""
-    pages = latest.where(F.col("endpoint") == config.HIERARCHY).select(
-        "endpoint", "key", "fetched_at", "fetch_id", read_hierarchy_page("body").alias("_blocks"))
     blocks = pages.select("endpoint", "key", "fetched_at", "fetch_id",
                           F.posexplode("_blocks").alias("_pos", "_b"))
     ok = F.col("_b.n_paragraphs") >= 3
@@ -171,16 +175,20 @@ def _field(terms: str, label: str, part: str) -> Column:
     return trim_ws(F.get(F.filter(terms, lambda t: t["term"].contains(label)), 0)[part])
 
 
-def building_fields(latest: DataFrame) -> tuple[DataFrame, DataFrame]:
+def building_pages(latest: DataFrame) -> DataFrame:
+    """Building pages with an integer key, read once: endpoint, key, id_imovel and the ``_rec`` struct."""
+    pages = latest.where(F.col("endpoint") == config.BUILDING_PAGE).withColumn("id_imovel", _id_key(False))
+    return pages.where(F.col("id_imovel").isNotNull()).select(
+        "endpoint", "key", "id_imovel", read_record_page("body").alias("_rec"))
+
+
+def building_fields(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Name and the ten labelled fields of each building page, as raw trimmed text.
 
     A field is the first ``span`` of the first ``dd`` under the parent of the first ``dt`` containing the
     label. A page missing any field is rejected ('missing field'); a page without the name heading gets
     'Sem nome'.
     """
-    pages = latest.where(F.col("endpoint") == config.BUILDING_PAGE).withColumn("id_imovel", _id_key(False))
-    pages = pages.where(F.col("id_imovel").isNotNull()).select(
-        "endpoint", "key", "id_imovel", read_record_page("body").alias("_rec"))
     fields = [_field("_rec.terms", label, "span").alias(name) for label, name in config.BUILDING_LABELS]
     rows = pages.select("endpoint", "key", "id_imovel",
                         F.coalesce(trim_ws("_rec.building_name"), F.lit(config.NO_NAME)).alias("imovel"), *fields)
@@ -192,18 +200,18 @@ def building_fields(latest: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where(complete), bad
 
 
-def _sector_pages(latest: DataFrame) -> DataFrame:
+def sector_pages(latest: DataFrame) -> DataFrame:
+    """Sector pages with an integer key, read once: endpoint, key, id_setor and the ``_rec`` struct."""
     pages = latest.where(F.col("endpoint") == config.SECTOR_PAGE).withColumn("id_setor", _id_key(False))
     return pages.where(F.col("id_setor").isNotNull()).select(
         "endpoint", "key", "id_setor", read_record_page("body").alias("_rec"))
 
 
-def sector_map(latest: DataFrame) -> DataFrame:
+def sector_map(pages: DataFrame) -> DataFrame:
     """Each sector page to its title, building id and a label -> value map of every listed field.
 
     Values lose every trailing ';'; a repeated label keeps its last value.
     """
-    pages = _sector_pages(latest)
     entries = F.transform("_rec.entries", lambda e: F.struct(trim_ws(e["label"]).alias("label"),
                                                              strip_all_terminators(e["value"]).alias("value")))
     pages = pages.select("id_setor", trim_ws("_rec.sector_title").alias("setor"),
@@ -213,10 +221,9 @@ def sector_map(latest: DataFrame) -> DataFrame:
     return pages.select("id_setor", "setor", "codigo_imovel", F.map_from_entries(last_only).alias("detalhes"))
 
 
-def sector_fields(latest: DataFrame) -> DataFrame:
+def sector_fields(pages: DataFrame) -> DataFrame:
     """Lenient fixed-field reading of sector pages: 'Sem nome' for a missing title, 'Não Encontrado' for
     any other missing part; values keep their ';'. No page is rejected."""
-    pages = _sector_pages(latest)
     cols = []
     for label, name in config.SECTOR_LABELS:
         part = "definition" if label in config.SECTOR_WHOLE_TEXT_LABELS else "span"

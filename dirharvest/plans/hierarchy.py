@@ -83,9 +83,13 @@ class Hierarchy:
 
     # --- hierarchy page --------------------------------------------------------------------------------
 
+    @cached_property
+    def _hierarchy_pages(self) -> DataFrame:
+        return X.hierarchy_pages(self.latest)
+
     @cached_property
     def _blocks(self):
-        return X.region_blocks(self.latest)
+        return X.region_blocks(self._hierarchy_pages)
 
     @property
     def region_blocks(self) -> DataFrame:
@@ -200,9 +204,13 @@ class Hierarchy:
         return (self.hits.where(F.col("endpoint") == config.BUILDING_SEARCH)
                 .select(F.col("id").alias("id_imovel"), F.col("name").alias("imovel_tjsp")).distinct())
 
+    @cached_property
+    def _building_pages(self) -> DataFrame:
+        return X.building_pages(self.latest)
+
     @cached_property
     def _building_fields(self):
-        return X.building_fields(self.latest)
+        return X.building_fields(self._building_pages)
 
     @property
     def building_fields(self) -> DataFrame:
@@ -253,13 +261,17 @@ class Hierarchy:
         return (self.hits.where(F.col("endpoint") == config.SECTOR_SEARCH)
                 .select(F.col("id").alias("id_setor"), F.col("name").alias("setor_tjsp")).distinct())
 
+    @cached_property
+    def _sector_pages(self) -> DataFrame:
+        return X.sector_pages(self.latest)
+
     @cached_property
     def sector_map(self) -> DataFrame:
-        return X.sector_map(self.latest)
+        return X.sector_map(self._sector_pages)
 
     @cached_property
     def _sector_fields(self) -> DataFrame:
-        return X.sector_fields(self.latest)
+        return X.sector_fields(self._sector_pages)
 
     @property
     def sector_fields(self) -> DataFrame:

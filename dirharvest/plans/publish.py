@@ -21,6 +21,9 @@ from dirharvest.session import output_dir, ship_package
 from dirharvest.sources.csv import csv_scan, csv_sink
 from dirharvest.sources.tables import Harvest
 
+# Parsed pages, one table per page type: every page is read by Python once per run.
+PARSED_PAGES = ("_hierarchy_pages", "_listing", "_building_pages", "_sector_pages")
+
 # Extracted tables written once and read back before the dimensions are built on them.
 STAGED_TABLES = ("municipality_catalog", "municipality_details", "district_circuits", "building_details",
                  "sector_details", "regions", "circuits", "building_catalog", "sector_catalog")
@@ -60,6 +63,9 @@ def publish_hierarchy(spark: SparkSession, folder: str, out: str | None = None,
     h.check_registry_complete()
 
     written: list[tuple[str, str]] = [("latest_responses", latest_path)]
+    for name in PARSED_PAGES:
+        path = os.path.join(out, "pages", name.strip("_"))
+        h.pin(name, _write(getattr(h, name), path))
     for name in STAGED_TABLES:
         path = os.path.join(out, name)
         h.pin(name, _write(getattr(h, name), path, ORDER.get(name)))
@@ -169,7 +175,3 @@ def csv_scan_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_job(spark: SparkSession, folder: str) -> DataFrame:
     return publish_hierarchy(spark, folder)
-
-
-def row_count_of(df: DataFrame) -> int:
-    return df.agg(F.count("*")).first()[0]
