@@ -110,3 +110,10 @@ def latest_by(df: DataFrame, keys, order) -> DataFrame:
     """The row with the greatest ``order`` per ``keys`` (window top-1, partial before the shuffle)."""
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+
+
+def id_range_requests(spark, endpoint: str, last_id: int, first_id: int = 1) -> DataFrame:
+    """Every id from ``first_id`` to ``last_id`` as (endpoint, key) requests: for id endpoints whose ids a
+    search does not reveal completely, the dense range is tried instead."""
+    return spark.range(first_id, last_id + 1).select(F.lit(endpoint).alias("endpoint"),
+                                                     F.col("id").cast("string").alias("key"))
