@@ -353,6 +353,18 @@ class Hierarchy:
         return joined.select(F.col("id_municipio_ibge").alias("id_comarca_ibge"), "id_cj", "comarca_tjsp",
                              F.col("municipio_tjsp_corrigido").alias("comarca_tjsp_corrigido")).distinct()
 
+    @cached_property
+    def dim_sector(self) -> DataFrame:
+        """Sectors with the building that hosts them and that building's municipality (left join on the
+        building id; a sector whose building is unknown keeps NULLs)."""
+        b = self._dim_building.select(F.col("id_imovel").alias("_building"), F.col("imovel"),
+                                      "id_municipio_ibge", "id_municipio_tjsp", "municipio_tjsp_corrigido")
+        s = self.sector_details
+        joined = s.join(b, s["id_unidade"] == b["_building"], "left")
+        return joined.select("id_setor", "setor", F.col("id_unidade").alias("id_imovel"), "imovel",
+                             "id_municipio_ibge", "id_municipio_tjsp", "municipio_tjsp_corrigido", "telefone",
+                             "email")
+
     # --- checks ------------------------------------------------------------------------------------------
 
     @property

@@ -369,6 +369,11 @@ def sector_details(spark: SparkSession, folder: str) -> DataFrame:
     return ordering.sort_by_id(hierarchy(spark, folder).sector_details, "id_setor")
 
 
+def dim_sector(spark: SparkSession, folder: str) -> DataFrame:
+    """Sector dimension: each sector with its building and the building's municipality."""
+    return hierarchy(spark, folder).dim_sector
+
+
 # --- checks ---------------------------------------------------------------------------------------------
 
 def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
