@@ -419,8 +419,10 @@ def fetch_responses(spark: SparkSession, folder: str, transport=None, partitions
     out = os.path.join(output_dir(spark, "fetch"), "responses")
     parts = partitions or int(spark.conf.get("spark.dirharvest.fetch.partitions",
                                              str(spark.sparkContext.defaultParallelism)))
+    # at most one request per partition every ``minInterval`` seconds, to stay polite to the site
+    interval = float(spark.conf.get("spark.dirharvest.fetch.minInterval", "0.05"))
     run_id = "fetch-" + os.path.basename(os.path.dirname(out))
-    return fetch_into(pending, out, run_id, transport or UrlTransport(), parts)
+    return fetch_into(pending, out, run_id, transport or UrlTransport(), parts, interval)
 
 
 def _stream_source(folder: str) -> str:
