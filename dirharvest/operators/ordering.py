@@ -1,8 +1,8 @@
 """Orderings: id sorts with NULLs last, code-point sort of the NFKD form, positions and head/tail slices.
 
 ``with_position`` numbers rows in a global order without a single-partition window: the data is range
-partitioned and sorted, each partition is numbered locally, and a per-partition offset (one row per
-partition, so bounded by the partition count) is added.
+partitioned, sorted and checkpointed, each partition is numbered locally, and a per-partition offset (one
+row per partition, so bounded by the partition count) is added.
 """
 
 from __future__ import annotations
@@ -20,7 +20,9 @@ def sort_by_id(df: DataFrame, id_column: str, *ties: str) -> DataFrame:
 
 def with_position(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Adds ``name``: the 1-based position of each row in ``order`` (ties must be broken by ``order``)."""
-    ranged = df.orderBy(*order)
+    # written once to the checkpoint folder: both passes below read the same sorted partitions, and
+    # the input plan (with any UDF in it) runs once
+    ranged = df.orderBy(*order).checkpoint(eager=True)
     local = ranged.select("*", F.spark_partition_id().alias("_part"),
                           F.monotonically_increasing_id().alias("_mono"))
     # monotonically_increasing_id is (partition << 33) + row number inside the partition

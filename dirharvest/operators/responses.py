@@ -53,8 +53,11 @@ def body_changes(responses: DataFrame, partitions: int | None = None) -> DataFra
     by their SHA-256 digests, computed before any shuffle, so only ~100-byte rows move.
 
     Skew: the ordered log is range-partitioned on (endpoint, key, fetched_at, fetch_id), which splits a hot
-    key over many partitions. Pairs inside a (partition, endpoint, key) slice come from ``lag``; the pair
-    across two slices of the same key comes from a second, small window over one row per slice.
+    key over many partitions ("slices"). One window over (slice, endpoint, key) gives the pairs inside each
+    slice (``lag``) and marks each slice's first and last rows. Each row then takes its roles ("pair",
+    "end") and a second window groups rows by (endpoint, key, slice) for pairs but by (endpoint, key) alone
+    for slice ends, of which a key has at most two per slice: there ``lag`` pairs the last row of one slice
+    with the first row of the next. The log is scanned and range-partitioned once.
     """
     rows = (successful(responses)
             .select("endpoint", "key", "fetched_at", "fetch_id", F.sha2(F.col("body"), 256).alias("digest")))
@@ -63,20 +66,25 @@ def body_changes(responses: DataFrame, partitions: int | None = None) -> DataFra
     ranged = ranged.withColumn("_slice", F.spark_partition_id())
 
     inner = Window.partitionBy("_slice", "endpoint", "key").orderBy("fetched_at", "fetch_id")
-    within = (ranged
+    marked = (ranged
               .withColumn("_prev_id", F.lag("fetch_id").over(inner))
               .withColumn("_prev_digest", F.lag("digest").over(inner))
-              .where(F.col("_prev_id").isNotNull() & (F.col("_prev_digest") != F.col("digest")))
-              .select("endpoint", "key", F.col("_prev_id").alias("prev_fetch_id"), "fetch_id", "fetched_at"))
-
-    position = F.struct("fetched_at", "fetch_id")
-    slices = (ranged.groupBy("_slice", "endpoint", "key")
-              .agg(F.min_by(F.struct("fetch_id", "digest", "fetched_at"), position).alias("first"),
-                   F.max_by(F.struct("fetch_id", "digest"), position).alias("last")))
-    across_order = Window.partitionBy("endpoint", "key").orderBy("_slice")
-    across = (slices
-              .withColumn("_prev", F.lag("last").over(across_order))
-              .where(F.col("_prev").isNotNull() & (F.col("_prev.digest") != F.col("first.digest")))
-              .select("endpoint", "key", F.col("_prev.fetch_id").alias("prev_fetch_id"),
-                      F.col("first.fetch_id").alias("fetch_id"), F.col("first.fetched_at").alias("fetched_at")))
-    return within.unionByName(across)
+              .withColumn("_next_id", F.lead("fetch_id").over(inner)))
+    is_pair = F.col("_prev_id").isNotNull() & (F.col("_prev_digest") != F.col("digest"))
+    is_end = F.col("_prev_id").isNull() | F.col("_next_id").isNull()
+    roles = F.array_compact(F.array(F.when(is_pair, F.lit("pair")), F.when(is_end, F.lit("end"))))
+    cast = marked.select("*", F.explode(roles).alias("_role"))
+    cast = cast.withColumn("_group", F.when(F.col("_role") == "end", F.lit(-1)).otherwise(F.col("_slice")))
+
+    across = Window.partitionBy("endpoint", "key", "_group").orderBy("_slice", "fetched_at", "fetch_id")
+    stitched = (cast
+                .withColumn("_before_slice", F.lag("_slice").over(across))
+                .withColumn("_before_id", F.lag("fetch_id").over(across))
+                .withColumn("_before_digest", F.lag("digest").over(across)))
+    boundary_pair = ((F.col("_role") == "end") & F.col("_prev_id").isNull() & F.col("_before_slice").isNotNull()
+                     & (F.col("_before_slice") != F.col("_slice")) & (F.col("_before_digest") != F.col("digest")))
+    chosen = stitched.where((F.col("_role") == "pair") | boundary_pair)
+    return chosen.select(
+        "endpoint", "key",
+        F.when(F.col("_role") == "pair", F.col("_prev_id")).otherwise(F.col("_before_id")).alias("prev_fetch_id"),
+        "fetch_id", "fetched_at")
