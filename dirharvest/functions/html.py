@@ -1,12 +1,12 @@
 """Reading the directory's HTML pages inside Arrow-batched UDFs.
 
 Spark's ``xpath`` functions need well-formed XML, and the site's pages are not (unclosed tags, entities,
-markup inside scripts). Each UDF below tokenises a batch of page bodies with the standard library's
-``html.parser`` and returns only raw text arrays and label/value pairs; every rule on those texts
-(trimming, splitting, defaults, rejections) is a native expression in ``operators.extract``.
+markup inside scripts). ``read_pages`` tokenises Arrow batches of page bodies with the standard library's
+``html.parser`` inside ``mapInArrow`` and returns only raw text arrays and label/value pairs; every rule on
+those texts (trimming, splitting, defaults, rejections) is a native expression in ``operators.extract``.
 
-Each reader is marked nondeterministic although it is not: that keeps Catalyst from copying the call into
-a filter pushed below the projection, so every page is read once per plan.
+``mapInArrow`` is an opaque, deterministic plan node: filters on its output are not pushed into it (so a
+reject filter never makes Spark read a page twice) and identical sub-plans can share one exchange.
 
 Tree building follows the lenient rules of the ``html.parser`` tree builders: an end tag closes the
 nearest open element of that name and is ignored when none is open; void elements never open.
@@ -17,7 +17,7 @@ from __future__ import annotations
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 _STR = StringType()
@@ -135,14 +135,6 @@ def _read_listing(root):
     return {"headings": headings, "spans": spans}
 
 
-@F.arrow_udf(StructType([StructField("headings", _STRS), StructField("spans", _STRS)]))
-def read_listing_page(values: pa.Array) -> pa.Array:
-    """Text of every ``h4`` and every ``span`` of each page, in document order."""
-    return _map_bodies(values, _read_listing, _LISTING)
-
-
-read_listing_page = read_listing_page.asNondeterministic()
-
 
 # --- hierarchy page: region blocks and their list items --------------------------------------------
 
@@ -169,16 +161,6 @@ def _read_blocks(root):
     return blocks
 
 
-@F.arrow_udf(ArrayType(StructType([StructField("paragraphs", _STRS), StructField("n_paragraphs", IntegerType()),
-                                    StructField("items", _STRS)])))
-def read_hierarchy_page(values: pa.Array) -> pa.Array:
-    """Per ``div`` whose style mentions 'background': its first three ``p`` texts, how many ``p`` it has,
-    and the ``li`` texts of the element right after it (NULL when no element follows)."""
-    return _map_bodies(values, _read_blocks, _BLOCKS)
-
-
-read_hierarchy_page = read_hierarchy_page.asNondeterministic()
-
 
 # --- building and sector pages: title, hidden building id, labelled fields ------------------------
 
@@ -218,22 +200,42 @@ def _read_record(root):
             "terms": terms, "entries": entries}
 
 
-@F.arrow_udf(StructType([
+
+# --- the readers as a plan step -----------------------------------------------------------------------
+
+LISTING_TYPE = StructType([StructField("headings", _STRS), StructField("spans", _STRS)])
+BLOCKS_TYPE = ArrayType(StructType([StructField("paragraphs", _STRS), StructField("n_paragraphs", IntegerType()),
+                                    StructField("items", _STRS)]))
+RECORD_TYPE = StructType([
     StructField("building_name", _STR), StructField("sector_title", _STR), StructField("building_code", _STR),
     StructField("terms", ArrayType(StructType([StructField("term", _STR), StructField("span", _STR),
                                                StructField("definition", _STR)]))),
     StructField("entries", ArrayType(StructType([StructField("label", _STR), StructField("value", _STR)]))),
-]))
-def read_record_page(values: pa.Array) -> pa.Array:
-    """Fields of building and sector pages.
-
-    ``building_name``: text of ``h3#imovelNome``; ``sector_title``: text of ``h2.setortitle``;
-    ``building_code``: value of ``input#hdCodigoImovel`` (each NULL when absent). ``terms``: per ``dt``,
-    its text, and for the first ``dd`` inside the ``dt``'s parent its first ``span``'s text and its own
-    text. ``entries``: per ``dl.dl-lista-telefonica``, the text of its ``dt`` and the text nodes of its
-    ``dd``, each stripped and joined with nothing.
-    """
-    return _map_bodies(values, _read_record, _RECORD)
-
+])
 
-read_record_page = read_record_page.asNondeterministic()
+# kind -> (reader, Arrow type, Spark type). "listing": every h4 and span text of a municipality page;
+# "hierarchy": per div whose style mentions 'background', its first three p texts, its number of p and
+# the li texts of the element right after it (NULL when none follows); "record": building and sector page
+# fields - h3#imovelNome, h2.setortitle, input#hdCodigoImovel's value, per dt its text with the first
+# span and the text of the first dd under its parent, and per dl.dl-lista-telefonica its dt text with
+# the text nodes of its dd, each stripped and joined with nothing.
+READERS = {
+    "listing": (_read_listing, _LISTING, LISTING_TYPE),
+    "hierarchy": (_read_blocks, _BLOCKS, BLOCKS_TYPE),
+    "record": (_read_record, _RECORD, RECORD_TYPE),
+}
+
+
+def read_pages(df: DataFrame, kind: str, alias: str, body: str = "body") -> DataFrame:
+    """Replace the ``body`` column of ``df`` by the parsed page (``kind`` of ``READERS``) named ``alias``."""
+    reader, arrow_type, spark_type = READERS[kind]
+    keep = [f for f in df.schema.fields if f.name != body]
+    names = [f.name for f in keep]
+    schema = StructType(keep + [StructField(alias, spark_type)])
+
+    def run(batches):
+        for batch in batches:
+            parsed = _map_bodies(batch.column(body), reader, arrow_type)
+            yield pa.RecordBatch.from_arrays([batch.column(n) for n in names] + [parsed], names=names + [alias])
+
+    return df.mapInArrow(run, schema)

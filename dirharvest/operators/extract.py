@@ -1,5 +1,5 @@
 """Record extraction from the latest responses: JSON answers with ``from_json``, HTML pages with one
-Arrow-batched read per page (``functions.html``) followed by native rules.
+Arrow-batched read per page (``functions.html.read_pages``) followed by native rules.
 
 Every extractor returns ``(rows, rejects)``. Rejects have the columns of ``REJECT_COLUMNS`` and let a
 batch go on when a page is malformed; ``operators.quality.rejected_records`` gathers them.
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dirharvest import config
-from dirharvest.functions.html import read_hierarchy_page, read_listing_page, read_record_page
+from dirharvest.functions.html import read_pages
 from dirharvest.functions.text import is_plain_integer, strip_all_terminators, title_code, trim_ws
 from dirharvest.operators.corrections import replace_values
 
@@ -90,8 +90,8 @@ def registry_keys_without_success(responses: DataFrame) -> DataFrame:
 
 def hierarchy_pages(latest: DataFrame) -> DataFrame:
     """Hierarchy pages read once: endpoint, key, fetch position and the ``_blocks`` array."""
-    return latest.where(F.col("endpoint") == config.HIERARCHY).select(
-        "endpoint", "key", "fetched_at", "fetch_id", read_hierarchy_page("body").alias("_blocks"))
+    rows = latest.where(F.col("endpoint") == config.HIERARCHY).select("endpoint", "key", "fetched_at", "fetch_id", "body")
+    return read_pages(rows, "hierarchy", "_blocks")
 
 
 def region_blocks(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -128,8 +128,8 @@ def _split_on_phrase(text: Column, phrase: str, part: int) -> Column:
 def listing_pages(latest: DataFrame) -> DataFrame:
     """Municipality pages with a positive integer key, read once: headings and spans."""
     pages = latest.where(F.col("endpoint") == config.MUNICIPALITY_PAGE).withColumn("id_municipio_tjsp", _id_key(True))
-    return pages.where(F.col("id_municipio_tjsp").isNotNull()).select(
-        "endpoint", "key", "id_municipio_tjsp", read_listing_page("body").alias("_page"))
+    rows = pages.where(F.col("id_municipio_tjsp").isNotNull()).select("endpoint", "key", "id_municipio_tjsp", "body")
+    return read_pages(rows, "listing", "_page")
 
 
 def jurisdiction(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -178,33 +178,38 @@ def _field(terms: str, label: str, part: str) -> Column:
 def building_pages(latest: DataFrame) -> DataFrame:
     """Building pages with an integer key, read once: endpoint, key, id_imovel and the ``_rec`` struct."""
     pages = latest.where(F.col("endpoint") == config.BUILDING_PAGE).withColumn("id_imovel", _id_key(False))
-    return pages.where(F.col("id_imovel").isNotNull()).select(
-        "endpoint", "key", "id_imovel", read_record_page("body").alias("_rec"))
+    rows = pages.where(F.col("id_imovel").isNotNull()).select("endpoint", "key", "id_imovel", "body")
+    return read_pages(rows, "record", "_rec")
 
 
-def building_fields(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Name and the ten labelled fields of each building page, as raw trimmed text.
+def building_field_rows(pages: DataFrame) -> DataFrame:
+    """Name and the ten labelled fields of each building page, as raw trimmed text, with ``_complete``
+    telling whether every field was found.
 
     A field is the first ``span`` of the first ``dd`` under the parent of the first ``dt`` containing the
-    label. A page missing any field is rejected ('missing field'); a page without the name heading gets
-    'Sem nome'.
+    label; a page without the name heading gets 'Sem nome'.
     """
     fields = [_field("_rec.terms", label, "span").alias(name) for label, name in config.BUILDING_LABELS]
     rows = pages.select("endpoint", "key", "id_imovel",
                         F.coalesce(trim_ws("_rec.building_name"), F.lit(config.NO_NAME)).alias("imovel"), *fields)
-    names = [name for _, name in config.BUILDING_LABELS]
     complete = F.lit(True)
-    for name in names:
+    for _, name in config.BUILDING_LABELS:
         complete = complete & F.col(name).isNotNull()
-    bad = rejects(rows.where(~complete), "parse", "missing field")
-    return rows.where(complete), bad
+    return rows.withColumn("_complete", complete)
+
+
+def building_fields(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The complete building pages, and the pages missing a field as rejects ('missing field')."""
+    rows = building_field_rows(pages)
+    bad = rejects(rows.where(~F.col("_complete")), "parse", "missing field")
+    return rows.where(F.col("_complete")).drop("_complete"), bad
 
 
 def sector_pages(latest: DataFrame) -> DataFrame:
     """Sector pages with an integer key, read once: endpoint, key, id_setor and the ``_rec`` struct."""
     pages = latest.where(F.col("endpoint") == config.SECTOR_PAGE).withColumn("id_setor", _id_key(False))
-    return pages.where(F.col("id_setor").isNotNull()).select(
-        "endpoint", "key", "id_setor", read_record_page("body").alias("_rec"))
+    rows = pages.where(F.col("id_setor").isNotNull()).select("endpoint", "key", "id_setor", "body")
+    return read_pages(rows, "record", "_rec")
 
 
 def sector_map(pages: DataFrame) -> DataFrame:

@@ -57,11 +57,15 @@ def join_by_name(left: DataFrame, right: DataFrame, left_col: str, right_col: st
 
 
 def resolve_seat(details: DataFrame) -> DataFrame:
-    """Each (municipality, district) with the site id of its district's seat (NULL without one)."""
-    members = details.select("id_municipio_tjsp", "comarca_tjsp").distinct()
-    seats = (details.where(F.col("comarca_sede") == 1)
-             .select("comarca_tjsp", F.col("id_municipio_tjsp").alias("id_seat_tjsp")).distinct())
-    return members.join(seats, "comarca_tjsp", "left").select("id_municipio_tjsp", "comarca_tjsp", "id_seat_tjsp")
+    """Each (municipality, district) with the site id of its district's seat (NULL without one; a
+    district with two seat ids gives two rows). The distinct members are checkpointed first, so the
+    seat lookup and the join both read one written copy; the seats are a grouped set joined back."""
+    members = details.select("id_municipio_tjsp", "comarca_tjsp", "comarca_sede").distinct().checkpoint()
+    seats = members.groupBy("comarca_tjsp").agg(
+        F.collect_set(F.when(F.col("comarca_sede") == 1, F.col("id_municipio_tjsp"))).alias("_seats"))
+    joined = members.join(seats, "comarca_tjsp", "left")
+    return (joined.select("id_municipio_tjsp", "comarca_tjsp", F.explode_outer("_seats").alias("id_seat_tjsp"))
+            .distinct())
 
 
 def match_key(c, corrections: DataFrame | None = None) -> Column:

@@ -208,9 +208,15 @@ class Hierarchy:
     def _building_pages(self) -> DataFrame:
         return X.building_pages(self.latest)
 
+    @cached_property
+    def _building_fields_all(self) -> DataFrame:
+        return X.building_field_rows(self._building_pages)
+
     @cached_property
     def _building_fields(self):
-        return X.building_fields(self._building_pages)
+        rows = self._building_fields_all
+        return (rows.where(F.col("_complete")).drop("_complete"),
+                X.rejects(rows.where(~F.col("_complete")), "parse", "missing field"))
 
     @property
     def building_fields(self) -> DataFrame:
@@ -330,15 +336,21 @@ class Hierarchy:
 
     @cached_property
     def dim_municipality(self) -> DataFrame:
-        m = self._municipalities
-        seats = (m.where(F.col("comarca_sede") == 1)
-                 .select("comarca_tjsp", F.col("id_municipio_ibge").alias("id_comarca_ibge"),
-                         F.col("municipio_tjsp_corrigido").alias("comarca_tjsp_corrigido"))
-                 .distinct())
-        joined = m.join(seats, "comarca_tjsp", "left")
-        return joined.select("id_municipio_ibge", "id_municipio_tjsp", "id_comarca_ibge", "municipio_tjsp",
-                             "municipio_tjsp_corrigido", "comarca_tjsp", "comarca_tjsp_corrigido",
-                             "comarca_sede").distinct()
+        """Each municipality with its district and the district seat's registry id and corrected name.
+
+        The municipality rows (one per municipality) are checkpointed to the shared folder first: both the
+        seat lookup and the join read that copy, so the pages behind them are read once. The seats of each
+        district are a grouped set (partial aggregation; at most a few seats per district) joined back.
+        """
+        m = self._municipalities.checkpoint()
+        seat = F.struct(F.col("id_municipio_ibge").alias("id_comarca_ibge"),
+                        F.col("municipio_tjsp_corrigido").alias("comarca_tjsp_corrigido"))
+        seats = m.groupBy("comarca_tjsp").agg(
+            F.collect_set(F.when(F.col("comarca_sede") == 1, seat)).alias("_seats"))
+        joined = m.join(seats, "comarca_tjsp", "left").select("*", F.explode_outer("_seats").alias("_seat"))
+        return joined.select("id_municipio_ibge", "id_municipio_tjsp", F.col("_seat.id_comarca_ibge"),
+                             "municipio_tjsp", "municipio_tjsp_corrigido", "comarca_tjsp",
+                             F.col("_seat.comarca_tjsp_corrigido"), "comarca_sede").distinct()
 
     @property
     def seat_misses(self) -> DataFrame:
@@ -376,10 +388,40 @@ class Hierarchy:
         return [self._hits[1], self._registry[1], self._jurisdiction[1], self._building_fields[1],
                 self._blocks[1], self.item_rejects]
 
+    @property
+    def _hierarchy_page_rejects(self) -> DataFrame:
+        """'bad block' and 'bad item' of the hierarchy pages, from one pass over the parsed pages."""
+        blocks = self._hierarchy_pages.select("endpoint", "key", F.explode("_blocks").alias("_b"))
+        bad_item = F.exists(F.coalesce("_b.items", F.array().cast("array<string>")),
+                            lambda i: ~trim_ws(i).contains("-"))
+        reasons = F.array_compact(F.array(F.when(F.col("_b.n_paragraphs") < 3, F.lit("bad block")),
+                                          F.when((F.col("_b.n_paragraphs") >= 3) & bad_item, F.lit("bad item"))))
+        return X.rejects(blocks.select("endpoint", "key", F.explode(reasons).alias("_reason")), "parse",
+                         F.col("_reason"))
+
+    @property
+    def _building_page_rejects(self) -> DataFrame:
+        """'missing field' (parse), 'bad count' and 'address parts' (clean), from one pass over the pages."""
+        rows = self._building_fields_all
+        names = [name for _, name in config.BUILDING_LABELS]
+        t = {name: trim_ws(name) for name in names}
+        placeholder = (trim_ws("imovel") == "")
+        for name in config.BUILDING_PLACEHOLDER_FIELDS:
+            placeholder = placeholder & (t[name] == config.NOT_INFORMED)
+        parts = split_address(t["endereco"])["parts"]
+        kept = F.col("_complete") & ~placeholder
+        reasons = F.array_compact(F.array(
+            F.when(~F.col("_complete"), F.struct(F.lit("parse").alias("stage"), F.lit("missing field").alias("reason"))),
+            F.when(kept & to_integer(t["num_varas"]).isNull(),
+                   F.struct(F.lit("clean").alias("stage"), F.lit("bad count").alias("reason"))),
+            F.when(kept & (parts > 3), F.struct(F.lit("clean").alias("stage"), F.lit("address parts").alias("reason")))))
+        out = rows.select("endpoint", "key", F.explode(reasons).alias("_r"))
+        return out.select("endpoint", "key", F.col("_r.stage").alias("stage"), F.col("_r.reason").alias("reason"))
+
     @property
     def rejects(self) -> DataFrame:
-        parts = [Q.fetch_failures(self.harvest.responses), *self.parse_rejects, self.building_rejects,
-                 self.sector_rejects]
+        parts = [Q.fetch_failures(self.harvest.responses), self._hits[1], self._registry[1], self._jurisdiction[1],
+                 self._hierarchy_page_rejects, self._building_page_rejects, self.sector_rejects]
         return Q.rejected_records(parts)
 
     def sorted_building_catalog(self) -> DataFrame:
