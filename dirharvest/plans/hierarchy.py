@@ -24,7 +24,7 @@ from dirharvest.operators import extract as X
 from dirharvest.operators import quality as Q
 from dirharvest.operators import reconcile as J
 from dirharvest.operators.clean import drop_placeholder_rows, trim_strings
-from dirharvest.operators.corrections import replace_patterns, substring_rules
+from dirharvest.operators.corrections import apply_substring_set
 from dirharvest.operators.ordering import sort_by_id
 from dirharvest.operators.requests import latest_by
 from dirharvest.operators.responses import latest_responses
@@ -104,14 +104,14 @@ class Hierarchy:
         """Region table: one row per id_raj, from the page fetched last."""
         code, _, full = split_title("title")
         regiao = trim_ws(F.get(F.split("title", "[-–]"), 1))
-        rules = substring_rules(self.corrections, config.SET_REGION)
         rows = self._blocks[0].select(
             digits_to_id(code, none_value=None).alias("id_raj"),
-            replace_patterns(trim_ws(full), rules).alias("raj_nome"),
+            trim_ws(full).alias("raj_nome"),
             code.alias("raj_sigla"), regiao.alias("raj_regiao"),
             label_value("director", drop_parentheses=False).alias("juiz_diretor_nome"),
             trim_ws(F.translate("email", "()", "")).alias("juiz_diretor_email"),
             "fetched_at", "fetch_id", F.col("block_no"))
+        rows = apply_substring_set(rows, "raj_nome", "raj_nome", self.corrections, config.SET_REGION)
         rows = rows.withColumn("_neg_block", -F.col("block_no"))
         best = latest_by(rows.where(F.col("id_raj").isNotNull()), ["id_raj"], ["fetched_at", "fetch_id", "_neg_block"])
         return best.select("id_raj", "raj_nome", "raj_sigla", "raj_regiao", "juiz_diretor_nome", "juiz_diretor_email")
@@ -129,20 +129,19 @@ class Hierarchy:
     @cached_property
     def circuits(self) -> DataFrame:
         """Circuit table: (id_cj, cj_sigla, cj_nome, id_raj), district and circuit items alike."""
-        rules = substring_rules(self.corrections, config.SET_CIRCUIT)
         rows = self._split_items.where(F.col("_after").isNotNull()).select(
             digits_to_id("_after").alias("id_cj"), F.col("_after").alias("cj_sigla"),
-            replace_patterns("_after", rules).alias("cj_nome"),
-            digits_to_id("raj_sigla", none_value=None).alias("id_raj"))
-        return rows.distinct()
+            F.col("_after").alias("cj_nome"), digits_to_id("raj_sigla", none_value=None).alias("id_raj"))
+        return apply_substring_set(rows.distinct(), "cj_nome", "cj_nome", self.corrections,
+                                   config.SET_CIRCUIT).distinct()
 
     @cached_property
     def district_circuits(self) -> DataFrame:
         """(comarca_tjsp, id_cj): district names respelled by the 'district' set, with their circuit."""
-        rules = substring_rules(self.corrections, config.SET_DISTRICT)
         rows = self._split_items.where(F.col("_after").isNotNull()).select(
-            replace_patterns("_before", rules).alias("comarca_tjsp"), digits_to_id("_after").alias("id_cj"))
-        return rows.distinct()
+            F.col("_before").alias("comarca_tjsp"), digits_to_id("_after").alias("id_cj")).distinct()
+        return apply_substring_set(rows, "comarca_tjsp", "comarca_tjsp", self.corrections,
+                                   config.SET_DISTRICT).distinct()
 
     # --- municipality search and pages -----------------------------------------------------------------
 

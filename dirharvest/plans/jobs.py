@@ -14,9 +14,8 @@ from dirharvest.functions.unicode import ascii_fold as fold_ascii
 from dirharvest.functions.unicode import strip_accents as remove_accents
 from dirharvest.operators import clean, monitor, ordering, reconcile, requests, responses, terms
 from dirharvest.operators import extract as X
-from dirharvest.operators.corrections import replace_patterns as apply_patterns
 from dirharvest.operators.corrections import replace_values as apply_values
-from dirharvest.operators.corrections import substring_rules
+from dirharvest.operators.corrections import apply_substring_set
 from dirharvest.plans.hierarchy import Hierarchy
 from dirharvest.session import ship_package
 from dirharvest.sources.tables import Harvest
@@ -209,7 +208,7 @@ def digits_to_id(spark: SparkSession, folder: str) -> DataFrame:
 def replace_patterns(spark: SparkSession, folder: str) -> DataFrame:
     h = hierarchy(spark, folder)
     items = h.region_items.select("item").distinct()
-    return items.select("item", apply_patterns("item", substring_rules(h.corrections, config.SET_DISTRICT)).alias("fixed"))
+    return apply_substring_set(items, "item", "fixed", h.corrections, config.SET_DISTRICT)
 
 
 # --- municipalities -------------------------------------------------------------------------------------
@@ -417,12 +416,15 @@ def fetch_responses(spark: SparkSession, folder: str, transport=None, partitions
     h = harvest(spark, folder)
     pending = requests.build_requests(requests.pending_requests(h.crawl_queue, h.responses))
     out = os.path.join(output_dir(spark, "fetch"), "responses")
-    parts = partitions or int(spark.conf.get("spark.dirharvest.fetch.partitions",
-                                             str(spark.sparkContext.defaultParallelism)))
-    # at most one request per partition every ``minInterval`` seconds, to stay polite to the site
-    interval = float(spark.conf.get("spark.dirharvest.fetch.minInterval", "0.05"))
+    # requests in flight at once, whatever the cluster size: the site sets the limit (default 32)
+    concurrency = int(spark.conf.get("spark.dirharvest.fetch.concurrency", "32"))
+    parts = partitions or min(concurrency, int(spark.conf.get("spark.dirharvest.fetch.partitions",
+                                                              str(spark.sparkContext.defaultParallelism))))
+    threads = -(-concurrency // parts)
+    # optional pacing: at most one request start per partition every ``minInterval`` seconds
+    interval = float(spark.conf.get("spark.dirharvest.fetch.minInterval", "0"))
     run_id = "fetch-" + os.path.basename(os.path.dirname(out))
-    return fetch_into(pending, out, run_id, transport or UrlTransport(), parts, interval)
+    return fetch_into(pending, out, run_id, transport or UrlTransport(), parts, interval, threads)
 
 
 def _stream_source(folder: str) -> str:

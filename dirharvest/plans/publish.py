@@ -74,7 +74,8 @@ def publish_hierarchy(spark: SparkSession, folder: str, out: str | None = None,
     for name, table in DIMENSIONS.items():
         path = os.path.join(out, name)
         df = _write(getattr(h, table), path, ORDER.get(name))
-        csv_sink(sort_by_id(df, *ORDER[name]).coalesce(1), os.path.join(out, "csv", name))
+        # range-partitioned and sorted: the part files, read in name order, hold the rows in order
+        csv_sink(sort_by_id(df, *ORDER[name]), os.path.join(out, "csv", name))
         written.append((name, path))
 
     report_path = os.path.join(out, "row_count_check")

@@ -1,9 +1,10 @@
 """Fetching planned requests from the remote site into the response log.
 
-The only network step of the library. Requests are spread over a fixed number of partitions, which caps
-how many run at once; inside a partition they run one after another, at most one per ``min_interval``
-seconds. Each request gives one response row: a failure (HTTP error, timeout, refused connection) is kept
-as a row with its error text and the batch goes on.
+The only network step of the library. Requests are spread over a fixed number of partitions and each
+partition sends them from a small thread pool, so at most ``partitions * threads`` requests are in flight:
+the site, not the cluster size, bounds the concurrency. A partition starts at most one request per
+``min_interval`` seconds. Each request gives one response row: a failure (HTTP error, timeout, refused
+connection) is kept as a row with its error text and the batch goes on.
 
 Fetching has side effects, so its output is written once and read back: recomputing a lazy plan would send
 the requests again. A retried task may repeat its own requests; the file commit keeps only one copy of its
@@ -12,9 +13,11 @@ output. The transport is a plain callable, so tests inject an in-process fake an
 
 from __future__ import annotations
 
+import threading
 import time
 import urllib.error
 import urllib.request
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 import pandas as pd
@@ -61,9 +64,11 @@ class UrlTransport:
             return None, None, f"{type(e).__name__}: {e}"
 
 
-def fetch(requests: DataFrame, run_id: str, transport, partitions: int, min_interval: float = 0.0) -> DataFrame:
+def fetch(requests: DataFrame, run_id: str, transport, partitions: int, min_interval: float = 0.0,
+          threads: int = 1) -> DataFrame:
     """Send each request (columns endpoint, key, path, method, body) through ``transport``.
 
+    ``threads`` requests run at once inside each partition (the transport must then be thread-safe).
     Returns a lazy DataFrame with the response-log schema; write it once (see ``fetch_into``).
     """
     planned = requests.select(
@@ -71,28 +76,34 @@ def fetch(requests: DataFrame, run_id: str, transport, partitions: int, min_inte
         "endpoint", "key", "path", "method", "body")
 
     def send(batches):
-        last = 0.0
-        for batch in batches:
-            out = []
-            for row in batch.itertuples(index=False):
-                wait = min_interval - (time.monotonic() - last)
-                if wait > 0:
-                    time.sleep(wait)
-                last = time.monotonic()
-                status, text, error = transport(row.endpoint, row.path, row.key, row.method, row.body)
-                fetched = datetime.now(timezone.utc).replace(tzinfo=None)
-                out.append((row.fetch_id, row.run_id, row.endpoint, row.key, status, text, error, fetched))
-            frame = pd.DataFrame(out, columns=["fetch_id", "run_id", "endpoint", "key", "status", "body", "error",
-                                               "fetched_at"])
-            frame["status"] = frame["status"].astype("Int32")
-            yield frame
+        gate = threading.Lock()
+        next_start = [0.0]
+
+        def call(row):
+            if min_interval > 0:
+                with gate:  # one start per interval for the whole partition
+                    wait = next_start[0] - time.monotonic()
+                    if wait > 0:
+                        time.sleep(wait)
+                    next_start[0] = time.monotonic() + min_interval
+            status, text, error = transport(row.endpoint, row.path, row.key, row.method, row.body)
+            fetched = datetime.now(timezone.utc).replace(tzinfo=None)
+            return row.fetch_id, row.run_id, row.endpoint, row.key, status, text, error, fetched
+
+        with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+            for batch in batches:
+                out = list(pool.map(call, batch.itertuples(index=False)))
+                frame = pd.DataFrame(out, columns=["fetch_id", "run_id", "endpoint", "key", "status", "body",
+                                                   "error", "fetched_at"])
+                frame["status"] = frame["status"].astype("Int32")
+                yield frame
 
     return planned.repartition(partitions).mapInPandas(send, RESPONSE_SCHEMA)
 
 
 def fetch_into(requests: DataFrame, path: str, run_id: str, transport, partitions: int,
-               min_interval: float = 0.0) -> DataFrame:
+               min_interval: float = 0.0, threads: int = 1) -> DataFrame:
     """Fetch, append the responses to the Parquet log at ``path`` and return the new rows read back."""
-    fetched = fetch(requests, run_id, transport, partitions, min_interval)
+    fetched = fetch(requests, run_id, transport, partitions, min_interval, threads)
     fetched.write.mode("append").parquet(path)
     return requests.sparkSession.read.parquet(path).where(F.col("run_id") == run_id)

@@ -47,8 +47,9 @@ def test_fetch_logs_failures_and_goes_on(spark):
     queue = spark.read.parquet(f"{folder}/crawl_queue.parquet")
     from dirharvest.operators.requests import build_requests, valid_keys
     planned = build_requests(valid_keys(queue))
-    got = fetch_into(planned, out, "run-test", FakeSite(), partitions=3)
+    got = fetch_into(planned, out, "run-test", FakeSite(), partitions=3, threads=4)
     assert got.count() == planned.count()
+    assert got.select("fetch_id").distinct().count() == planned.count()
     assert got.where(F.col("key").endswith("7")).where(F.col("status") != 500).count() == 0
     assert got.where(~F.col("key").endswith("7")).where(F.col("body").isNull()).count() == 0
     again = fetch_into(planned.limit(5), out, "run-test-2", FakeSite(), partitions=1)
