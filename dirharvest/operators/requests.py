@@ -112,8 +112,42 @@ def latest_by(df: DataFrame, keys, order) -> DataFrame:
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def id_range_requests(spark, endpoint: str, last_id: int, first_id: int = 1) -> DataFrame:
-    """Every id from ``first_id`` to ``last_id`` as (endpoint, key) requests: for id endpoints whose ids a
-    search does not reveal completely, the dense range is tried instead."""
-    return spark.range(first_id, last_id + 1).select(F.lit(endpoint).alias("endpoint"),
-                                                     F.col("id").cast("string").alias("key"))
+def id_range_scan(queue: DataFrame, responses: DataFrame, hits: DataFrame, searches: dict[str, str]) -> DataFrame:
+    """Dense id ranges to try for id endpoints whose ids a search does not reveal completely.
+
+    ``searches`` maps each page endpoint to the autocomplete endpoint whose hits name its ids. For each
+    page endpoint the range runs from 1 to the largest id seen for it anywhere in the harvest: a valid
+    planned key, a fetched key or a search hit. One row per (endpoint, id) with its request key, whether a
+    valid request for it is planned and whether a successful response exists. The ranges are generated by
+    ``spark.range`` over the cluster's default parallelism, never inside one task; only the largest id per
+    endpoint (one row each) reaches the driver.
+    """
+    spark = queue.sparkSession
+    pages = list(searches)
+
+    def page_ids(df: DataFrame) -> DataFrame:
+        k = trim_ws("key")
+        return (df.where(F.col("endpoint").isin(pages) & is_plain_integer(k))
+                .select("endpoint", k.try_cast("long").alias("id")).where(F.col("id") > 0).distinct())
+
+    planned = page_ids(queue)
+    fetched = page_ids(responses.where(is_success()))
+    links = spark.createDataFrame(list(searches.items()), "endpoint string, search string")
+    named = (hits.join(F.broadcast(links), hits["endpoint"] == links["search"])
+             .select(links["endpoint"], hits["id"]).where(F.col("id") > 0))
+    tops = (planned.unionByName(fetched).unionByName(named)
+            .groupBy("endpoint").agg(F.max("id").alias("last_id")).collect())
+    schema = "endpoint string, id long, key string, planned boolean, fetched boolean"
+    ranges = [spark.range(1, row["last_id"] + 1).select(F.lit(row["endpoint"]).alias("endpoint"), "id")
+              for row in sorted(tops, key=lambda r: r["endpoint"])]
+    if not ranges:
+        return spark.createDataFrame([], schema)
+    dense = ranges[0]
+    for more in ranges[1:]:
+        dense = dense.unionByName(more)
+    flags = (planned.withColumn("planned", F.lit(True))
+             .join(fetched.withColumn("fetched", F.lit(True)), ["endpoint", "id"], "full"))
+    return (dense.join(flags, ["endpoint", "id"], "left")
+            .select("endpoint", "id", F.col("id").cast("string").alias("key"),
+                    F.coalesce("planned", F.lit(False)).alias("planned"),
+                    F.coalesce("fetched", F.lit(False)).alias("fetched")))

@@ -63,6 +63,14 @@ def build_requests(spark: SparkSession, folder: str) -> DataFrame:
     return requests.build_requests(requests.valid_keys(harvest(spark, folder).crawl_queue))
 
 
+def id_range_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Building and sector page ids from 1 to the largest id the harvest has seen, flagged as planned
+    and as fetched: a search reveals only some ids, so the dense range shows which are still untried."""
+    h = hierarchy(spark, folder)
+    searches = {config.BUILDING_PAGE: config.BUILDING_SEARCH, config.SECTOR_PAGE: config.SECTOR_SEARCH}
+    return requests.id_range_scan(h.harvest.crawl_queue, h.harvest.responses, h.hits, searches)
+
+
 def pending_requests(spark: SparkSession, folder: str) -> DataFrame:
     h = harvest(spark, folder)
     return requests.pending_requests(h.crawl_queue, h.responses)
