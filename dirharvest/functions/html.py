@@ -176,6 +176,16 @@ _RECORD = pa.struct([
 def _read_record(root):
     building_name = sector_title = building_code = None
     terms, entries = [], []
+    first_dd = {}  # parent -> (span text, definition text) of its first dd; shared by the parent's dt
+
+    def dd_texts(parent):
+        key = id(parent)
+        if key not in first_dd:
+            dd = _first(parent, "dd")
+            span = None if dd is None else _first(dd, "span")
+            first_dd[key] = (None if span is None else _text(span), None if dd is None else _text(dd))
+        return first_dd[key]
+
     for n in _elements(root):
         tag = n.tag
         if tag == "h3" and building_name is None and n.attrs.get("id") == "imovelNome":
@@ -185,13 +195,8 @@ def _read_record(root):
         elif tag == "input" and building_code is None and n.attrs.get("id") == "hdCodigoImovel":
             building_code = n.attrs.get("value")
         elif tag == "dt":
-            dd = _first(n.parent, "dd")
-            span = None if dd is None else _first(dd, "span")
-            terms.append({
-                "term": _text(n),
-                "span": None if span is None else _text(span),
-                "definition": None if dd is None else _text(dd),
-            })
+            span, definition = dd_texts(n.parent)
+            terms.append({"term": _text(n), "span": span, "definition": definition})
         elif tag == "dl" and _has_class(n, "dl-lista-telefonica"):
             dt, dd = _first(n, "dt"), _first(n, "dd")
             if dt is not None and dd is not None:
