@@ -132,14 +132,13 @@ class Hierarchy:
         rows = self._split_items.where(F.col("_after").isNotNull()).select(
             digits_to_id("_after").alias("id_cj"), F.col("_after").alias("cj_sigla"),
             F.col("_after").alias("cj_nome"), digits_to_id("raj_sigla", none_value=None).alias("id_raj"))
-        return apply_substring_set(rows.distinct(), "cj_nome", "cj_nome", self.corrections,
-                                   config.SET_CIRCUIT).distinct()
+        return apply_substring_set(rows, "cj_nome", "cj_nome", self.corrections, config.SET_CIRCUIT).distinct()
 
     @cached_property
     def district_circuits(self) -> DataFrame:
         """(comarca_tjsp, id_cj): district names respelled by the 'district' set, with their circuit."""
         rows = self._split_items.where(F.col("_after").isNotNull()).select(
-            F.col("_before").alias("comarca_tjsp"), digits_to_id("_after").alias("id_cj")).distinct()
+            F.col("_before").alias("comarca_tjsp"), digits_to_id("_after").alias("id_cj"))
         return apply_substring_set(rows, "comarca_tjsp", "comarca_tjsp", self.corrections,
                                    config.SET_DISTRICT).distinct()
 
