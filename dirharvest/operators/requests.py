@@ -112,6 +112,24 @@ def latest_by(df: DataFrame, keys, order) -> DataFrame:
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def unfetched_terms(terms: DataFrame, queue: DataFrame, responses: DataFrame) -> DataFrame:
+    """Generated search terms (endpoint, term) that were never planned or never fetched successfully.
+
+    ``planned``: a valid queue key of the endpoint equals the term; ``fetched``: a successful response of
+    the endpoint has that key. Keys compare trimmed, case and accents kept. Both flags come from left joins
+    on (endpoint, term) against distinct keys, so no group is gathered in one place.
+    """
+    planned = valid_keys(queue).select("endpoint", F.col("key").alias("term"), F.lit(True).alias("planned"))
+    fetched = (responses.where(is_success()).select("endpoint", trim_ws("key").alias("term")).distinct()
+               .withColumn("fetched", F.lit(True)))
+    flagged = (terms.select("endpoint", "term").distinct()
+               .join(planned, ["endpoint", "term"], "left")
+               .join(fetched, ["endpoint", "term"], "left")
+               .select("endpoint", "term", F.coalesce("planned", F.lit(False)).alias("planned"),
+                       F.coalesce("fetched", F.lit(False)).alias("fetched")))
+    return flagged.where(~F.col("planned") | ~F.col("fetched"))
+
+
 def id_range_scan(queue: DataFrame, responses: DataFrame, hits: DataFrame, searches: dict[str, str]) -> DataFrame:
     """Dense id ranges to try for id endpoints whose ids a search does not reveal completely.
 

@@ -155,6 +155,18 @@ def word_prefix_terms(spark: SparkSession, folder: str) -> DataFrame:
     return terms.word_prefix_terms(names, "imovel")
 
 
+
+def unfetched_search_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Generated search terms that were never planned or never fetched successfully: municipality name
+    prefixes for the municipality search and building-name word prefixes for the building search, each
+    flagged as planned and as fetched. A gap here is a hole in the enumeration behind the ten-hit cap."""
+    h = hierarchy(spark, folder)
+    names = terms.name_prefix_terms(h.registry, "municipio_nome").select(
+        F.lit(config.MUNICIPALITY_SEARCH).alias("endpoint"), "term")
+    words = terms.word_prefix_terms(h.municipality_details.select("imovel").distinct(), "imovel").select(
+        F.lit(config.BUILDING_SEARCH).alias("endpoint"), "term")
+    return requests.unfetched_terms(names.unionByName(words), h.harvest.crawl_queue, h.harvest.responses)
+
 # --- hierarchy page -------------------------------------------------------------------------------------
 
 def extract_region_blocks(spark: SparkSession, folder: str) -> DataFrame:
