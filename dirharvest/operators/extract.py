@@ -27,10 +27,6 @@ def rejects(df: DataFrame, stage: str, reason) -> DataFrame:
     return df.select("endpoint", "key", F.lit(stage).alias("stage"), reason_col.alias("reason"))
 
 
-def empty_rejects(spark) -> DataFrame:
-    return spark.createDataFrame([], "endpoint string, key string, stage string, reason string")
-
-
 def _id_key(positive: bool) -> Column:
     """The trimmed key as a long when it is a plain decimal integer (and > 0 when ``positive``)."""
     k = trim_ws("key")

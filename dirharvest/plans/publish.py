@@ -172,7 +172,3 @@ def csv_scan_job(spark: SparkSession, folder: str) -> DataFrame:
     out = os.path.join(output_dir(spark, "csv"), "building_catalog")
     csv_sink(Hierarchy(Harvest.read(spark, folder)).building_catalog, out)
     return csv_scan(spark, out, BUILDING_CATALOG_SCHEMA)
-
-
-def publish_job(spark: SparkSession, folder: str) -> DataFrame:
-    return publish_hierarchy(spark, folder)
