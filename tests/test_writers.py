@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from dirharvest.plans import jobs
@@ -66,7 +67,8 @@ def _split_log(folder, parts):
     return target
 
 
-def test_stream_restart_gives_the_batch_result(spark):
+@pytest.mark.parametrize("compact_every", [0, 2])
+def test_stream_restart_gives_the_batch_result(spark, compact_every):
     folder = data_dir("sf0.01")
     source = _split_log(folder, 6)
     hold = tempfile.mkdtemp(prefix="run-")
@@ -75,11 +77,13 @@ def test_stream_restart_gives_the_batch_result(spark):
         os.rename(os.path.join(source, name), os.path.join(hold, name))
     work = tempfile.mkdtemp(prefix="run-")
     out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
-    S.start(spark, source, out, checkpoint, max_files_per_trigger=1).awaitTermination()
+    S.start(spark, source, out, checkpoint, max_files_per_trigger=1, compact_every=compact_every).awaitTermination()
     for name in later:
         os.rename(os.path.join(hold, name), os.path.join(source, name))
-    S.start(spark, source, out, checkpoint, max_files_per_trigger=2).awaitTermination()
-    S.start(spark, source, out, checkpoint).awaitTermination()  # nothing new: no change
+    S.start(spark, source, out, checkpoint, max_files_per_trigger=2, compact_every=compact_every).awaitTermination()
+    S.start(spark, source, out, checkpoint, compact_every=compact_every).awaitTermination()  # nothing new
+    if compact_every:
+        assert S._newest_base(spark, out) == 3  # batches 0-2, then 3 and 4: bases through 1 and 3
 
     assert spark_bag(S.resolved_latest(spark, out)) == spark_bag(jobs.latest_responses(spark, folder))
     corrections = spark.read.parquet(f"{folder}/corrections.parquet")
