@@ -38,6 +38,16 @@ class Hierarchy:
         self.harvest = harvest
         self._latest = latest
 
+    @classmethod
+    def staged(cls, harvest: Harvest, path: str) -> "Hierarchy":
+        """A hierarchy whose latest view is written once to ``path``, partitioned by endpoint, and read back.
+
+        A job that reads several page types then scans the response log once for them all, and each page
+        type reads only its own endpoint's folder (partition pruning), whatever the layout of the log.
+        """
+        cls(harvest).latest.write.mode("overwrite").partitionBy("endpoint").parquet(path)
+        return cls(harvest, latest=harvest.responses.sparkSession.read.parquet(path))
+
     def pin(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a cached table by ``df`` (e.g. the same table read back after writing it once), so that
         every table built on it reads the written copy instead of recomputing it."""

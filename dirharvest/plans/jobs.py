@@ -395,12 +395,21 @@ def dim_sector(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- checks ---------------------------------------------------------------------------------------------
 
+def staged_hierarchy(spark: SparkSession, folder: str, job: str) -> Hierarchy:
+    """The hierarchy over a latest view written once (partitioned by endpoint) into a new folder under the
+    shared folder, for jobs that read many page types: one scan of the log instead of one per page type."""
+    import os
+
+    from dirharvest.session import output_dir
+    return Hierarchy.staged(harvest(spark, folder), os.path.join(output_dir(spark, job), "latest_responses"))
+
+
 def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
-    return hierarchy(spark, folder).rejects
+    return staged_hierarchy(spark, folder, "rejects").rejects
 
 
 def unmatched_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return hierarchy(spark, folder).unmatched
+    return staged_hierarchy(spark, folder, "unmatched").unmatched
 
 
 # --- writers: CSV, SQL views, publishing, fetching, streaming -----------------------------------------------

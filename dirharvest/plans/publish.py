@@ -55,11 +55,8 @@ def publish_hierarchy(spark: SparkSession, folder: str, out: str | None = None,
     ship_package(spark)
     out = out or output_dir(spark, "publish")
     harvest = Harvest.read(spark, folder)
-    h = Hierarchy(harvest)
-
     latest_path = os.path.join(out, "latest_responses")
-    h.latest.write.mode("overwrite").partitionBy("endpoint").parquet(latest_path)
-    h = Hierarchy(harvest, latest=spark.read.parquet(latest_path))
+    h = Hierarchy.staged(harvest, latest_path)
     h.check_registry_complete()
 
     written: list[tuple[str, str]] = [("latest_responses", latest_path)]
