@@ -22,6 +22,7 @@ a replayed batch rewrites its own base, and a base is never rewritten from itsel
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -158,9 +159,15 @@ def resolved_fetch_failures(spark: SparkSession, out: str) -> DataFrame:
 
 
 def resolved_rejects(spark: SparkSession, out: str, corrections: DataFrame) -> DataFrame:
-    """Fetch, parse and cleaning rejects over every batch so far (as ``rejected_records`` over the log)."""
+    """Fetch, parse and cleaning rejects over every batch so far (as ``rejected_records`` over the log).
+
+    The resolved latest view is written once, partitioned by endpoint, into a new folder under ``out``, so
+    each page type reads only its own folder instead of resolving the batches again.
+    """
+    path = os.path.join(out, "resolved", f"latest-{uuid.uuid4().hex[:12]}")
+    resolved_latest(spark, out).write.mode("overwrite").partitionBy("endpoint").parquet(path)
     empty = spark.createDataFrame([], RESPONSE_SCHEMA)
     h = Hierarchy(Harvest(responses=empty, crawl_queue=empty, crawl_runs=empty, corrections=corrections),
-                  latest=resolved_latest(spark, out))
+                  latest=spark.read.parquet(path))
     return rejected_records([resolved_fetch_failures(spark, out), *h.parse_rejects, h.building_rejects,
                              h.sector_rejects])
