@@ -15,8 +15,9 @@ LATEST_COLUMNS = ("endpoint", "key", "fetch_id", "run_id", "status", "body", "fe
 
 
 def is_success(status: str = "status", body: str = "body") -> Column:
-    """A fetch is successful when the status is 200 and a body came back."""
-    return (F.col(status) == 200) & F.col(body).isNotNull()
+    """A fetch is successful when the status is 200 and a body came back; never NULL, so a missing status
+    counts as a failure in aggregates too."""
+    return F.coalesce((F.col(status) == 200) & F.col(body).isNotNull(), F.lit(False))
 
 
 def successful(responses: DataFrame) -> DataFrame:
