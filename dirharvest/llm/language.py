@@ -12,7 +12,7 @@ out once per worker and looked up from then on.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +26,7 @@ from dirharvest.llm.sampling import sample_per_label
 UNDETERMINED = "und"
 UNIFORM_BITS = 8.0
 WORDS_KEPT = 400_000
+TEXTS_AT_ONCE = 256
 HAS_LETTER = regex.compile(r"\p{L}")
 
 
@@ -121,12 +122,12 @@ class WordCosts(dict):
         self[word] = row = len(self)
         return row
 
-    def bits(self, texts: list[list[bytes]]) -> np.ndarray:
-        """Code length of each text (a list of words) in each language."""
+    def bits(self, texts: Iterable[str]) -> np.ndarray:
+        """Code length of each text in each language."""
         if len(self) > WORDS_KEPT:
             self.clear()
             self.table = self.table[:0]
-        rows = [np.fromiter(map(self.__getitem__, words), np.int64, len(words)) for words in texts]
+        rows = [np.fromiter(map(self.__getitem__, words_of(text)), np.int32) for text in texts]
         if len(self) > len(self.table):
             new = [word for word, _ in zip(reversed(self), range(len(self) - len(self.table)))][::-1]
             self.table = np.concatenate([self.table, self.trees.word_bits(new)])
@@ -186,11 +187,11 @@ def predict(text: Column, trees: ContextTrees) -> Column:
         for texts in batches:
             names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
             known = [i for i, t in enumerate(texts) if t is not None and trees.languages and HAS_LETTER.search(t)]
-            if known:
-                bits = costs.bits([words_of(texts.iloc[i]) for i in known])
-                shares = np.exp2(bits.min(axis=1, keepdims=True) - bits)
-                scores[known] = 1 / shares.sum(axis=1)
-                for i, best in zip(known, bits.argmin(axis=1)):
+            for first in range(0, len(known), TEXTS_AT_ONCE):
+                some = known[first:first + TEXTS_AT_ONCE]
+                bits = costs.bits(texts.iloc[i] for i in some)
+                scores[some] = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
+                for i, best in zip(some, bits.argmin(axis=1)):
                     names[i] = trees.languages[best]
             yield pd.DataFrame({"lang_pred": names, "score": scores})
 
