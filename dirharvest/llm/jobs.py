@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dirharvest.llm import language, packing, quality, sampling, simhash, tokens
+from dirharvest.llm import (bpe, chat, edits, language, packing, quality, repetition, sampling, simhash, tokens, vectors,
+                            wrapper)
 from dirharvest.session import ship_package
 from dirharvest.sources.tables import read_table
 
@@ -42,3 +43,34 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.train(docs, labels.where(~sampling.held_out()))
     scored = docs.select("doc_id", sampling.held_out().alias("held_out"), quality.score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, symbols and repetition of every document, and whether it passes the rules."""
+    return repetition.judge(corpus(spark, folder))
+
+
+def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    trip = bpe.round_trip(F.col("text"), tokens.read_vocabulary())
+    return corpus(spark, folder).select("doc_id", trip.alias("found")).select("doc_id", "found.*")
+
+
+def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every maximal conversation as training text."""
+    return chat.format_chats(corpus(spark, folder, "conversations"))
+
+
+def redacted_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of every document before and after redaction."""
+    return edits.count_after_redaction(corpus(spark, folder), tokens.read_vocabulary())
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return wrapper.main_texts(corpus(spark, folder, "pages"))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return vectors.near_duplicates(corpus(spark, folder, "embeddings"), least=0.9)
