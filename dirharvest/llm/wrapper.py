@@ -251,7 +251,8 @@ def induce(pages: DataFrame, url_column: str = "url", html_column: str = "html")
             for name, html in zip(batch["host"], batch["html"]):
                 own = outline(read_page(html))
                 wrappers[name] = merge(wrappers[name], own) if name in wrappers else own
-        yield pd.DataFrame({"host": list(wrappers), "wrapper": [pickle.dumps(w) for w in wrappers.values()]})
+        if wrappers:
+            yield pd.DataFrame({"host": list(wrappers), "wrapper": [pickle.dumps(w) for w in wrappers.values()]})
 
     def join(parts: pd.DataFrame) -> pd.DataFrame:
         whole = None
