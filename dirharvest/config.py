@@ -27,10 +27,6 @@ ID_ENDPOINT_PREFIX = "ListaTelefonica/RetornarResultadoBusca?tipo="
 # Shortest search term the municipality autocomplete accepts.
 MIN_SEARCH_TERM = 3
 
-# Base address of the court site and of the national registry, for the HTTP fetcher.
-SITE_BASE_URL = "https://www.tjsp.jus.br/"
-REGISTRY_BASE_URL = "https://servicodados.ibge.gov.br/"
-
 # Autocomplete answer meaning "no hits": the JSON string below.
 EMPTY_HITS = '"listaVazia"'
 

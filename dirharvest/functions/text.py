@@ -149,11 +149,3 @@ def split_sector_label(c) -> tuple[Column, Column]:
     """
     parts = F.split(_col(c), "[|]")
     return F.get(parts, 0), F.get(parts, 1)
-
-
-def replace_all_literal(c, pairs) -> Column:
-    """Apply (wrong, fixed) substring rules in order; each replaces every occurrence, taken literally."""
-    out = _col(c)
-    for wrong, fixed in pairs:
-        out = F.replace(out, F.lit(wrong), F.lit(fixed))
-    return out

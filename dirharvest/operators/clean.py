@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import NumericType, StringType
 
 from dirharvest.functions.text import trim_ws
 
@@ -39,7 +39,11 @@ def drop_placeholder_rows(df: DataFrame, sentinels: dict[str, str]) -> DataFrame
 
 
 def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
-    """Rows whose ``column`` equals ``value`` (by value and type; NULL is not equal)."""
+    """Rows whose ``column`` equals ``value`` by value and type: any two numbers compare, other types only with their own
+    kind. NULL is not equal."""
+    own, given = df.schema[column].dataType, df.select(F.lit(value).alias("v")).schema["v"].dataType
+    if own != given and not (isinstance(own, NumericType) and isinstance(given, NumericType)):
+        return df.where(F.lit(False))
     return df.where(F.col(column) == F.lit(value))
 
 

@@ -3,22 +3,16 @@
 * Whole-value sets (``registry``, ``municipality``, ``match_key``) are joined on the value: a left join
   against the set, one rule per wrong value (lowest position first). The planner broadcasts the set when
   its measured size is under the broadcast threshold and falls back to a shuffle join beyond it.
-* Substring sets (``region``, ``circuit``, ``district``) form an ordered fold of literal replacements,
-  compiled into native expressions. A set of up to ``RULES_PER_EXPRESSION`` rules becomes one expression;
-  a larger set is streamed to the driver in position order one chunk at a time, each chunk becomes one
-  expression, and the lineage is cut after each chunk, so no rule is dropped and the plan stays shallow.
+* Substring sets (``region``, ``circuit``, ``district``) are an ordered fold of literal replacements: the set's
+  rules become one array, and a native fold over it rewrites each text. An ordered fold needs all its rules beside each
+  text, so a set must fit one row; its size changes neither the plan nor the result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dirharvest.functions.text import replace_all_literal
-
-# Rules compiled into one expression; a larger set is applied chunk by chunk.
-RULES_PER_EXPRESSION = 2000
-
 
 def whole_value_rules(corrections: DataFrame, set_name: str) -> DataFrame:
     """(wrong, fixed) of one set, one row per wrong value: the rule with the lowest position wins."""
@@ -37,44 +31,14 @@ def replace_values(df: DataFrame, column: str, corrections: DataFrame, set_name:
             .drop("_wrong", "_fixed"))
 
 
-def _ordered_rules(corrections: DataFrame, set_name: str) -> DataFrame:
-    return corrections.where(F.col("set_name") == set_name).select("position", "correction_id", "wrong", "fixed")
-
-
-def substring_rules(corrections: DataFrame, set_name: str) -> list[tuple[str, str]] | None:
-    """The rules of one substring set in position order, or None when the set has more rules than fit one
-    expression (``apply_substring_set`` then applies it in chunks)."""
-    rows = _ordered_rules(corrections, set_name).limit(RULES_PER_EXPRESSION + 1).collect()
-    if len(rows) > RULES_PER_EXPRESSION:
-        return None
-    rows.sort(key=lambda r: (r["position"], r["correction_id"]))
-    return [(r["wrong"], r["fixed"]) for r in rows]
-
-
-def _rule_chunks(corrections: DataFrame, set_name: str):
-    """The set's rules in position order, streamed partition by partition, in chunks."""
-    ordered = _ordered_rules(corrections, set_name).orderBy("position", "correction_id")
-    chunk = []
-    for r in ordered.toLocalIterator():
-        chunk.append((r["wrong"], r["fixed"]))
-        if len(chunk) == RULES_PER_EXPRESSION:
-            yield chunk
-            chunk = []
-    if chunk:
-        yield chunk
-
-
 def apply_substring_set(df: DataFrame, source: str, target: str, corrections: DataFrame,
                         set_name: str) -> DataFrame:
     """``df`` with ``target`` set to ``source`` after every rule of the substring set, in position order.
 
     Each rule replaces every non-overlapping occurrence of its wrong text, taken literally; case-sensitive.
     """
-    rules = substring_rules(corrections, set_name)
-    if rules is not None:
-        return df.withColumn(target, replace_all_literal(source, rules))
-    out = df.withColumn(target, F.col(source))
-    for chunk in _rule_chunks(corrections, set_name):
-        # the checkpoint cuts the lineage after each chunk: the plan depth stays one chunk deep
-        out = out.withColumn(target, replace_all_literal(target, chunk)).checkpoint()
-    return out
+    rules = (corrections.where(F.col("set_name") == set_name).where("wrong IS NOT NULL AND fixed IS NOT NULL")
+             .agg(F.sort_array(F.collect_list(F.struct("position", "correction_id", "wrong", "fixed"))).alias("rules")))
+    fixed = F.aggregate("_rules", F.col("_text"), lambda text, rule: F.replace(text, rule["wrong"], rule["fixed"]))
+    held = df.withColumns({"_text": F.col(source), "_rules": rules.scalar()})
+    return held.withColumn(target, fixed).drop("_text", "_rules")

@@ -14,11 +14,12 @@ from dirharvest import config
 from dirharvest.functions.html import read_pages
 from dirharvest.functions.text import is_plain_integer, strip_all_terminators, title_code, trim_ws
 from dirharvest.operators.corrections import replace_values
+from dirharvest.operators.responses import is_success
 
 REJECT_COLUMNS = ("endpoint", "key", "stage", "reason")
 
-_HIT_SCHEMA = "array<struct<Codigo:string,Descricao:string>>"
-_REGISTRY_SCHEMA = "array<struct<id:string,nome:string>>"
+_HIT_SCHEMA = "struct<Codigo:string,Descricao:string>"
+_REGISTRY_SCHEMA = "struct<id:string,nome:string>"
 
 
 def rejects(df: DataFrame, stage: str, reason) -> DataFrame:
@@ -36,6 +37,13 @@ def _id_key(positive: bool) -> Column:
 
 # --- JSON answers -------------------------------------------------------------------------------------
 
+def json_array(body, element: str) -> Column:
+    """A JSON array's elements as ``element`` (a type), NULL unless the text is an array. JSON readers also take a lone
+    object for an array of one, so the first character decides."""
+    text = trim_ws(body)
+    return F.when(text.startswith("["), F.from_json(text, f"array<{element}>"))
+
+
 def parse_hits(rows: DataFrame, keep=("endpoint", "key")) -> tuple[DataFrame, DataFrame]:
     """Autocomplete answers to hits (``keep`` columns, id, name, raw_name).
 
@@ -43,10 +51,13 @@ def parse_hits(rows: DataFrame, keep=("endpoint", "key")) -> tuple[DataFrame, Da
     rejected ('not json'); an element whose Codigo is missing or not an integer is rejected ('bad code').
     ``Codigo`` is read as text, so both JSON numbers and quoted digits work; the name is trimmed.
     """
-    parsed = rows.select(*keep, F.from_json("body", _HIT_SCHEMA).alias("_hits"),
+    parsed = rows.select(*keep, json_array("body", "string").alias("_hits"),
                          (trim_ws("body") == config.EMPTY_HITS).alias("_empty"))
     bad_body = rejects(parsed.where(F.col("_hits").isNull() & ~F.col("_empty")), "parse", "not json")
-    elements = parsed.where(F.col("_hits").isNotNull()).select(*keep, F.explode("_hits").alias("_h"))
+    elements = parsed.where(F.col("_hits").isNotNull()).select(
+        *keep, F.explode("_hits").alias("_element"))
+    # an element that is no object has no code
+    elements = elements.withColumn("_h", F.from_json("_element", _HIT_SCHEMA))
     code = F.col("_h.Codigo")
     elements = elements.withColumn(
         "id", F.when(code.rlike(r"^[0-9]+\z"), code.try_cast("long")))
@@ -67,7 +78,7 @@ def autocomplete_hits(latest: DataFrame) -> tuple[DataFrame, DataFrame]:
 def registry_rows(latest: DataFrame, corrections: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Registry pages to (id_municipio, municipio_nome), registry spelling fixes applied."""
     rows = latest.where(F.col("endpoint") == config.REGISTRY).select(
-        "endpoint", "key", F.from_json("body", _REGISTRY_SCHEMA).alias("_items"))
+        "endpoint", "key", json_array("body", _REGISTRY_SCHEMA).alias("_items"))
     bad = rejects(rows.where(F.col("_items").isNull()), "parse", "not json")
     items = rows.where(F.col("_items").isNotNull()).select(F.inline("_items"))
     items = items.select(F.col("id").try_cast("long").alias("id_municipio"), F.col("nome").alias("municipio_nome"))
@@ -78,8 +89,7 @@ def registry_rows(latest: DataFrame, corrections: DataFrame) -> tuple[DataFrame,
 def registry_keys_without_success(responses: DataFrame) -> DataFrame:
     """Registry page keys that have only failed fetches."""
     reg = responses.where(F.col("endpoint") == config.REGISTRY)
-    ok = (F.col("status") == 200) & F.col("body").isNotNull()
-    return reg.groupBy("key").agg(F.max(ok.cast("int")).alias("_ok")).where(F.col("_ok") == 0).select("key")
+    return reg.groupBy("key").agg(F.max(is_success().cast("int")).alias("_ok")).where(F.col("_ok") == 0).select("key")
 
 
 # --- hierarchy page -------------------------------------------------------------------------------------

@@ -61,13 +61,12 @@ def build_requests(keys: DataFrame) -> DataFrame:
                        spec["body"].alias("body"))
 
 
-def _fresh_pairs(responses: DataFrame, as_of, max_age: timedelta) -> DataFrame:
+def _fresh(responses: DataFrame, as_of, max_age: timedelta) -> DataFrame:
+    """Successful responses younger than ``max_age`` at ``as_of``."""
     ts = F.col("fetched_at")
     upper = as_of if isinstance(as_of, Column) else F.to_timestamp_ntz(F.lit(as_of.isoformat(sep=" ")))
     lower = upper - F.make_dt_interval(F.lit(max_age.days), F.lit(0), F.lit(0), F.lit(max_age.seconds))
-    return (responses.where(is_success() & (ts > lower) & (ts <= upper))
-            .select("endpoint", trim_ws("key").alias("key"))
-            .distinct())
+    return responses.where(is_success() & (ts > lower) & (ts <= upper))
 
 
 def pending_requests(queue: DataFrame, responses: DataFrame, as_of: datetime | Column | None = None,
@@ -77,10 +76,21 @@ def pending_requests(queue: DataFrame, responses: DataFrame, as_of: datetime | C
     count; ``max_age`` zero makes every valid pair pending."""
     if as_of is None:
         as_of = responses.agg(F.max("fetched_at")).scalar()
-    fresh = _fresh_pairs(responses, as_of, max_age)
+    fresh = _fresh(responses, as_of, max_age).select("endpoint", trim_ws("key").alias("key")).distinct()
     return valid_keys(queue).join(fresh, ["endpoint", "key"], "left_anti")
 
 
+def refresh_plan(queue: DataFrame, responses: DataFrame, as_of: datetime | None = None,
+                 max_age: timedelta = timedelta(days=config.DEFAULT_MAX_AGE_DAYS)) -> DataFrame:
+    """Every valid planned (endpoint, key) with the newest answer that may be reused: ``fetch_id`` and ``fetched_at``, NULL
+    when the site has to be asked. Ages count from ``as_of``, by default the newest fetch in the log."""
+    clock = responses.agg(F.max("fetched_at")).scalar() if as_of is None else as_of
+    answers = (_fresh(responses, clock, max_age).groupBy("endpoint", trim_ws("key").alias("key"))
+               .agg(F.max(F.struct("fetched_at", "fetch_id")).alias("_newest")))
+    return valid_keys(queue).select("endpoint", "key").join(answers, ["endpoint", "key"], "left").select(
+        "endpoint", "key", "_newest.fetch_id", "_newest.fetched_at")
+
+
 def resume_stopped_run(queue: DataFrame, runs: DataFrame, responses: DataFrame,
                        states=("stopped", "failed")) -> DataFrame:
     """Requests planned by stopped or failed runs that still have no successful response from any run.
@@ -88,20 +98,26 @@ def resume_stopped_run(queue: DataFrame, runs: DataFrame, responses: DataFrame,
     One row per (endpoint, trimmed key): the greatest planning run_id and the payload of the newest
     planning request (greatest request_id). Keys compare trimmed on both sides.
     """
+    return (_left_to_resume(queue, runs, responses, states).groupBy("endpoint", "key")
+            .agg(F.max("run_id").alias("run_id"), F.max_by("payload", "request_id").alias("payload")))
+
+
+def _left_to_resume(queue: DataFrame, runs: DataFrame, responses: DataFrame, states) -> DataFrame:
+    """Valid requests of the halted runs without a successful response from any run."""
     halted = runs.where(F.col("state").isin(list(states))).select("run_id")
     planned = (queue.join(halted, "run_id", "left_semi")
                .select("endpoint", trim_ws("key").alias("key"), "run_id", "request_id", "payload")
                .where(key_is_valid()))
     done = (responses.where(is_success()).select("endpoint", trim_ws("key").alias("key")).distinct())
-    todo = planned.join(done, ["endpoint", "key"], "left_anti")
-    return (todo.groupBy("endpoint", "key")
-            .agg(F.max("run_id").alias("run_id"), F.max_by("payload", "request_id").alias("payload")))
+    return planned.join(done, ["endpoint", "key"], "left_anti")
 
 
-def resumed_runs(resume: DataFrame, runs: DataFrame, states=("stopped", "failed")) -> DataFrame:
-    """Per stopped or failed run: how many of its requests still need resuming (0 when it is complete)."""
+def resumed_runs(queue: DataFrame, runs: DataFrame, responses: DataFrame, states=("stopped", "failed")) -> DataFrame:
+    """Per stopped or failed run: how many of the keys it planned still need resuming (0 when it is complete). A key that
+    several runs planned counts for each."""
     halted = runs.where(F.col("state").isin(list(states))).select("run_id", "state")
-    counts = resume.groupBy("run_id").agg(F.count("*").alias("to_resume"))
+    counts = (_left_to_resume(queue, runs, responses, states).select("run_id", "endpoint", "key").distinct()
+              .groupBy("run_id").agg(F.count("*").alias("to_resume")))
     return halted.join(counts, "run_id", "left").select(
         "run_id", "state", F.coalesce("to_resume", F.lit(0)).alias("to_resume"))
 
@@ -112,6 +128,19 @@ def latest_by(df: DataFrame, keys, order) -> DataFrame:
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def flag_terms(terms: DataFrame, endpoint: str, queue: DataFrame, responses: DataFrame) -> DataFrame:
+    """``terms`` with ``planned`` and ``fetched``: whether the queue, and a successful response of any age, has the
+    endpoint with exactly that trimmed key."""
+    def keys(rows: DataFrame, flag: str) -> DataFrame:
+        found = rows.where(F.col("endpoint") == endpoint).select(trim_ws("key").alias("term")).distinct()
+        return found.withColumn(flag, F.lit(True))
+
+    flagged = terms.join(keys(queue, "planned"), "term", "left").join(
+        keys(responses.where(is_success()), "fetched"), "term", "left")
+    return flagged.select("term", F.coalesce("planned", F.lit(False)).alias("planned"),
+                          F.coalesce("fetched", F.lit(False)).alias("fetched"))
+
+
 def unfetched_terms(terms: DataFrame, queue: DataFrame, responses: DataFrame) -> DataFrame:
     """Generated search terms (endpoint, term) that were never planned or never fetched successfully.
 

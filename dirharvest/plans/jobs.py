@@ -12,7 +12,7 @@ from dirharvest import config
 from dirharvest.functions import text as T
 from dirharvest.functions.unicode import ascii_fold as fold_ascii
 from dirharvest.functions.unicode import strip_accents as remove_accents
-from dirharvest.operators import clean, monitor, ordering, reconcile, requests, responses, terms
+from dirharvest.operators import clean, monitor, ordering, quality, reconcile, requests, responses, summary, terms
 from dirharvest.operators import extract as X
 from dirharvest.operators.corrections import replace_values as apply_values
 from dirharvest.operators.corrections import apply_substring_set
@@ -137,7 +137,7 @@ def replace_values(spark: SparkSession, folder: str) -> DataFrame:
 def collapse_whitespace(spark: SparkSession, folder: str) -> DataFrame:
     h = hierarchy(spark, folder)
     rows = h.latest.where(F.col("endpoint").isin(list(config.AUTOCOMPLETE_ENDPOINTS)))
-    elements = rows.select(F.explode(F.from_json("body", "array<struct<Descricao:string>>")).alias("_h"))
+    elements = rows.select(F.explode(X.json_array("body", "struct<Descricao:string>")).alias("_h"))
     texts = elements.select(F.col("_h.Descricao").alias("text")).where(F.col("text").isNotNull()).distinct()
     return texts.select("text", T.collapse_whitespace("text").alias("collapsed"))
 
@@ -156,6 +156,14 @@ def word_prefix_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
+def sector_search_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Prefixes of the building names as search terms for sectors, flagged as planned and as answered."""
+    h = hierarchy(spark, folder)
+    names = h.municipality_details.select("imovel").distinct().where(F.length("imovel") >= 3)
+    found = terms.name_prefix_terms(names, "imovel")
+    return requests.flag_terms(found, config.SECTOR_SEARCH, h.harvest.crawl_queue, h.harvest.responses)
+
+
 def unfetched_search_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Generated search terms that were never planned or never fetched successfully: municipality name
     prefixes for the municipality search and building-name word prefixes for the building search, each
@@ -241,8 +249,12 @@ def municipality_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return hierarchy(spark, folder).municipality_catalog
 
 
-def check_row_count(spark: SparkSession, folder: str) -> DataFrame:
-    return hierarchy(spark, folder).catalog_count_check()
+def check_row_count(spark: SparkSession, folder: str, expected: int | None = None, strict: bool = False) -> DataFrame:
+    """Compares the catalog's row count with ``expected``, by default the registry's; ``strict`` fails on a difference."""
+    report = hierarchy(spark, folder).catalog_count_check(expected)
+    if strict:
+        quality.enforce_row_count(report)
+    return report
 
 
 def filter_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -327,9 +339,7 @@ def drop_placeholder_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def strip_terminator(spark: SparkSession, folder: str) -> DataFrame:
     fields = hierarchy(spark, folder).building_fields
-    values = (fields.select(F.col("telefone").alias("value"))
-              .unionByName(fields.select(F.col("fax").alias("value")))
-              .unionByName(fields.select(F.col("email").alias("value"))).distinct())
+    values = fields.select(F.explode(F.array("telefone", "fax", "email")).alias("value")).distinct()
     return values.select("value", T.strip_one_terminator("value").alias("one"),
                          T.strip_all_terminators("value").alias("all"))
 
@@ -393,6 +403,17 @@ def dim_sector(spark: SparkSession, folder: str) -> DataFrame:
     return hierarchy(spark, folder).dim_sector
 
 
+def court_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole hierarchy in one table, from sector up to region."""
+    h = staged_hierarchy(spark, folder, "directory")
+    return summary.court_directory(h.sector_details, h.dim_building, h.dim_municipality, h.dim_district, h.circuits, h.regions)
+
+
+def hierarchy_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Municipalities, buildings, courts and sectors of each region, circuit and district, and in all."""
+    return summary.hierarchy_summary(court_directory(spark, folder))
+
+
 # --- checks ---------------------------------------------------------------------------------------------
 
 def staged_hierarchy(spark: SparkSession, folder: str, job: str) -> Hierarchy:
@@ -408,8 +429,12 @@ def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
     return staged_hierarchy(spark, folder, "rejects").rejects
 
 
-def unmatched_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return staged_hierarchy(spark, folder, "unmatched").unmatched
+def unmatched_keys(spark: SparkSession, folder: str, fail: bool = False) -> DataFrame:
+    """Rows without a join partner; with ``fail`` any such row is a failure."""
+    misses = staged_hierarchy(spark, folder, "unmatched").unmatched
+    if fail:
+        quality.fail_on_rows(misses, "unmatched keys")
+    return misses
 
 
 # --- writers: CSV, SQL views, publishing, fetching, streaming -----------------------------------------------
@@ -434,17 +459,68 @@ def publish_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     return publish(spark, folder)
 
 
+def _transport(spark: SparkSession):
+    """The HTTP transport to the sites that the session names; without an address nothing is sent."""
+    from dirharvest.sources.http import UrlTransport
+    return UrlTransport(spark.conf.get("spark.dirharvest.fetch.site", None), spark.conf.get("spark.dirharvest.fetch.registry", None))
+
+
+def _known_responses(spark: SparkSession, h: Harvest, log: str | None) -> DataFrame:
+    """The harvest's responses and those that earlier runs appended to ``log``, if there are any."""
+    from pyspark.errors import AnalysisException
+    if log is None:
+        return h.responses
+    try:
+        return h.responses.unionByName(spark.read.parquet(log))
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return h.responses
+
+
+def refresh_responses(spark: SparkSession, folder: str, log: str | None = None, as_of=None, max_age=None,
+                      transport=None) -> DataFrame:
+    """One refresh run: each valid planned request with its outcome, 'reused', 'fetched', 'failed' or 'not sent'.
+
+    New attempts, failed ones too, are appended to the response log ``log`` (default: the setting
+    ``spark.dirharvest.fetch.log``), which the next run reads beside the harvest. Requests are sent only when the setting
+    ``spark.dirharvest.fetch.site`` names a site or a ``transport`` is given.
+    """
+    from datetime import timedelta
+
+    h, log = harvest(spark, folder), log or spark.conf.get("spark.dirharvest.fetch.log", None)
+    age = timedelta(days=config.DEFAULT_MAX_AGE_DAYS) if max_age is None else max_age
+    plan = requests.refresh_plan(h.crawl_queue, _known_responses(spark, h, log), as_of, age)
+    known = plan.where(F.col("fetch_id").isNotNull()).select("endpoint", "key", F.lit("reused").alias("outcome"), "fetch_id", "fetched_at")
+    asked = plan.where(F.col("fetch_id").isNull()).select("endpoint", "key")
+    if transport is None and not spark.conf.get("spark.dirharvest.fetch.site", None):
+        none = F.lit(None)
+        return known.unionByName(asked.select("endpoint", "key", F.lit("not sent").alias("outcome"), none.cast("long").alias("fetch_id"),
+                                              none.cast("timestamp_ntz").alias("fetched_at")))
+    known = known.checkpoint()  # the log grows below, and the outcome is that of the log before
+    new = _fetch(spark, requests.build_requests(asked), log, transport)
+    outcome = F.when(responses.is_success(), F.lit("fetched")).otherwise(F.lit("failed"))
+    return known.unionByName(new.select("endpoint", "key", outcome.alias("outcome"), "fetch_id", "fetched_at"))
+
+
 def fetch_responses(spark: SparkSession, folder: str, transport=None, partitions: int | None = None) -> DataFrame:
-    """Fetch every pending planned request (valid, without a fresh success) and append the answers to a
-    response log in a new output folder; failures are kept as rows and the batch goes on."""
+    """Fetch every pending planned request (valid, without a fresh success) and append the answers to the response log
+    that the setting ``spark.dirharvest.fetch.log`` names, by default a new one; failures are kept as rows and the batch
+    goes on. Without a site in ``spark.dirharvest.fetch.site`` nothing is sent and each request fails."""
+    h, log = harvest(spark, folder), spark.conf.get("spark.dirharvest.fetch.log", None)
+    pending = requests.pending_requests(h.crawl_queue, _known_responses(spark, h, log))
+    return _fetch(spark, requests.build_requests(pending), log, transport, partitions)
+
+
+def _fetch(spark: SparkSession, pending: DataFrame, log: str | None, transport, partitions: int | None = None) -> DataFrame:
+    """Sends the requests, appends the attempts to ``log`` and returns them."""
     import os
+    import uuid
 
     from dirharvest.session import output_dir
-    from dirharvest.sources.http import UrlTransport, fetch_into
+    from dirharvest.sources.http import fetch_into
 
-    h = harvest(spark, folder)
-    pending = requests.build_requests(requests.pending_requests(h.crawl_queue, h.responses))
-    out = os.path.join(output_dir(spark, "fetch"), "responses")
+    out = log or os.path.join(output_dir(spark, "fetch"), "responses")
     # requests in flight at once, whatever the cluster size: the site sets the limit (default 32)
     concurrency = int(spark.conf.get("spark.dirharvest.fetch.concurrency", "32"))
     parts = partitions or min(concurrency, int(spark.conf.get("spark.dirharvest.fetch.partitions",
@@ -452,8 +528,8 @@ def fetch_responses(spark: SparkSession, folder: str, transport=None, partitions
     threads = -(-concurrency // parts)
     # optional pacing: at most one request start per partition every ``minInterval`` seconds
     interval = float(spark.conf.get("spark.dirharvest.fetch.minInterval", "0"))
-    run_id = "fetch-" + os.path.basename(os.path.dirname(out))
-    return fetch_into(pending, out, run_id, transport or UrlTransport(), parts, interval, threads)
+    run_id = f"fetch-{uuid.uuid4().hex[:12]}"
+    return fetch_into(pending, out, run_id, transport or _transport(spark), parts, interval, threads)
 
 
 def _stream_source(folder: str) -> str:

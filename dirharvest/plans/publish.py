@@ -28,13 +28,13 @@ PARSED_PAGES = ("_hierarchy_pages", "_listing", "_building_pages", "_sector_page
 STAGED_TABLES = ("municipality_catalog", "municipality_details", "district_circuits", "building_details",
                  "sector_details", "regions", "circuits", "building_catalog", "sector_catalog")
 
-# The five published dimensions, by output name.
+# The published dimensions, by output name.
 DIMENSIONS = {"df_imovel": "dim_building", "df_municipio": "dim_municipality", "df_comarca": "dim_district",
-              "df_cj": "circuits", "df_raj": "regions"}
+              "df_cj": "circuits", "df_raj": "regions", "df_setor": "dim_sector"}
 
 # Sort keys of tables that are published in order.
 ORDER = {"df_imovel": ["id_imovel"], "df_municipio": ["id_municipio_tjsp", "id_municipio_ibge"],
-         "df_comarca": ["id_comarca_ibge", "id_cj"], "df_cj": ["id_cj", "id_raj"], "df_raj": ["id_raj"],
+         "df_comarca": ["id_comarca_ibge", "id_cj"], "df_cj": ["id_cj", "id_raj"], "df_raj": ["id_raj"], "df_setor": ["id_setor"],
          "building_details": ["id_imovel"], "sector_details": ["id_setor"]}
 
 
@@ -87,7 +87,7 @@ def publish_hierarchy(spark: SparkSession, folder: str, out: str | None = None,
     resume = _write(resume_stopped_run(harvest.crawl_queue, harvest.crawl_runs, harvest.responses), resume_path)
     written.append(("resume_requests", resume_path))
     runs_path = os.path.join(out, "resumed_runs")
-    _write(resumed_runs(resume, harvest.crawl_runs), runs_path)
+    _write(resumed_runs(harvest.crawl_queue, harvest.crawl_runs, harvest.responses), runs_path)
     written.append(("resumed_runs", runs_path))
 
     if strict:

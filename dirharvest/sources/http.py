@@ -34,11 +34,10 @@ class UrlTransport:
     """HTTP transport over ``urllib``: GET for the registry and the hierarchy page, JSON POST otherwise.
 
     Returns ``(status, body, error)``; ``status`` is None when no answer came back (timeout, DNS or
-    connection failure).
+    connection failure). A request whose site has no address is not sent: its error says so.
     """
 
-    def __init__(self, site_base_url: str = config.SITE_BASE_URL,
-                 registry_base_url: str = config.REGISTRY_BASE_URL, timeout: float = 60.0):
+    def __init__(self, site_base_url: str | None = None, registry_base_url: str | None = None, timeout: float = 60.0):
         self.site = site_base_url
         self.registry = registry_base_url
         self.timeout = timeout
@@ -52,6 +51,8 @@ class UrlTransport:
         return f"{base}{path}"
 
     def __call__(self, endpoint: str, path: str, key: str, method: str, body: str | None):
+        if not (self.registry if endpoint == config.REGISTRY else self.site):
+            return None, None, "no site set"
         data = None if body is None else body.encode("utf-8")
         request = urllib.request.Request(self.url(endpoint, path, key, method), data=data, method=method,
                                          headers={"Content-Type": "application/json"} if data else {})
