@@ -27,7 +27,7 @@ EDITS = "array<struct<start:int,length:int,text:string>>"
 
 # Contact data and credentials: e-mail addresses, IPv4 addresses, long hexadecimal keys.
 REDACTED = (
-    (regex.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+"), "[email]"),
+    (regex.compile(r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+"), "[email]"),
     (regex.compile(r"\b\d{1,3}(?:\.\d{1,3}){3}\b"), "[address]"),
     (regex.compile(r"\b[0-9a-fA-F]{32,}\b"), "[key]"),
 )
@@ -93,6 +93,12 @@ class TokenTree:
         for leaf in range(first, last + 1):
             self._set(leaf, region if leaf == first else "")
 
+    def edit_all(self, edits) -> None:
+        """Applies edits without overlaps, given in places of the text before any of them."""
+        # from the last to the first, so that earlier places stay valid
+        for edit in sorted(edits, key=lambda e: e["start"], reverse=True):
+            self.edit(edit["start"], edit["length"], edit["text"] or "")
+
     def _before(self, leaf: int) -> int:
         """Characters in the leaves before ``leaf``."""
         node, total = leaf + self.sums.shape[1] // 2, 0
@@ -158,9 +164,7 @@ def edited_tree(tree: Column, edits: Column, vocabulary: str) -> Column:
             rows = []
             for runs, chars, tokens, wanted in zip(trees["runs"], trees["chars"], trees["tokens"], changes):
                 edited = TokenTree(list(runs), np.stack([chars, tokens]).astype(np.int64), vocabulary)
-                # from the last to the first, so that earlier places stay valid
-                for edit in sorted(wanted if wanted is not None else [], key=lambda e: e["start"], reverse=True):
-                    edited.edit(edit["start"], edit["length"], edit["text"] or "")
+                edited.edit_all(wanted if wanted is not None else [])
                 rows.append((edited.runs, edited.sums[0], edited.sums[1], edited.encoded_chars))
             yield pd.DataFrame(rows, columns=["runs", "chars", "tokens", "encoded_chars"])
 
@@ -173,8 +177,19 @@ def count_after_redaction(docs: DataFrame, vocabulary: str, id_column: str = "do
     Returns id, ``n_tokens``, ``n_edits``, ``n_tokens_after`` and ``encoded_chars``. Repeated rows are counted one by one, null
     ids are kept, null texts count as empty, and other columns are ignored.
     """
-    kept = docs.select(F.col(id_column), token_tree(F.col(text_column), vocabulary).alias("tree"),
-                       redactions(F.col(text_column)).alias("edits"))
-    edited = kept.withColumn("edited", edited_tree(F.col("tree"), F.col("edits"), vocabulary))
-    return edited.select(id_column, F.col("tree.tokens")[1].alias("n_tokens"), F.size("edits").alias("n_edits"),
-                         F.col("edited.tokens")[1].alias("n_tokens_after"), F.col("edited.encoded_chars").alias("encoded_chars"))
+    @F.pandas_udf("n_tokens long, n_edits int, n_tokens_after long, encoded_chars long")
+    def of_texts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            yield pd.DataFrame([_redacted_counts(text or "", vocabulary) for text in texts],
+                               columns=["n_tokens", "n_edits", "n_tokens_after", "encoded_chars"])
+
+    return docs.select(F.col(id_column), of_texts.asNondeterministic()(F.col(text_column)).alias("found")).select(
+        id_column, "found.*")
+
+
+def _redacted_counts(text: str, vocabulary: str) -> tuple[int, int, int, int]:
+    """One document's counts. Only its own tree is in memory."""
+    tree, wanted = TokenTree.build(text, vocabulary), find_redactions(text)
+    before = tree.tokens
+    tree.edit_all(wanted)
+    return before, len(wanted), tree.tokens, tree.encoded_chars
