@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dirharvest.llm.tokens import encode
+from dirharvest.llm.tokens import encode, shared
 
 RUN_CHARS = 400
 # White space as the vocabulary's split pattern sees it.
@@ -144,8 +144,9 @@ def token_tree(text: Column, vocabulary: str) -> Column:
     """The tree of each text: a struct of ``runs``, ``chars`` and ``tokens``. A null text counts as empty."""
     @F.pandas_udf(TREE)
     def of_texts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        known = shared(vocabulary)
         for texts in batches:
-            trees = [TokenTree.build(text or "", vocabulary) for text in texts]
+            trees = [TokenTree.build(text or "", known) for text in texts]
             yield pd.DataFrame({"runs": [t.runs for t in trees], "chars": [t.sums[0] for t in trees],
                                 "tokens": [t.sums[1] for t in trees]})
 
@@ -160,10 +161,11 @@ def edited_tree(tree: Column, edits: Column, vocabulary: str) -> Column:
     """
     @F.pandas_udf(f"{TREE}, encoded_chars long")
     def of_trees(batches: Iterator[tuple[pd.DataFrame, pd.Series]]) -> Iterator[pd.DataFrame]:
+        known = shared(vocabulary)
         for trees, changes in batches:
             rows = []
             for runs, chars, tokens, wanted in zip(trees["runs"], trees["chars"], trees["tokens"], changes):
-                edited = TokenTree(list(runs), np.stack([chars, tokens]).astype(np.int64), vocabulary)
+                edited = TokenTree(list(runs), np.stack([chars, tokens]).astype(np.int64), known)
                 edited.edit_all(wanted if wanted is not None else [])
                 rows.append((edited.runs, edited.sums[0], edited.sums[1], edited.encoded_chars))
             yield pd.DataFrame(rows, columns=["runs", "chars", "tokens", "encoded_chars"])
@@ -179,8 +181,9 @@ def count_after_redaction(docs: DataFrame, vocabulary: str, id_column: str = "do
     """
     @F.pandas_udf("n_tokens long, n_edits int, n_tokens_after long, encoded_chars long")
     def of_texts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        known = shared(vocabulary)
         for texts in batches:
-            yield pd.DataFrame([_redacted_counts(text or "", vocabulary) for text in texts],
+            yield pd.DataFrame([_redacted_counts(text or "", known) for text in texts],
                                columns=["n_tokens", "n_edits", "n_tokens_after", "encoded_chars"])
 
     return docs.select(F.col(id_column), of_texts.asNondeterministic()(F.col(text_column)).alias("found")).select(

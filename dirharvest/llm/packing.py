@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dirharvest.llm.tokens import encode
+from dirharvest.llm.tokens import encode, shared
 
 PIECES = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 PIECE_FIELDS = [field.split()[0] for field in PIECES.split(", ")]
@@ -129,7 +129,7 @@ def pack(docs: DataFrame, vocabulary: str, window: int = 1024, end_id: int = 0,
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence, rows, totals, pool = TaskContext.get().partitionId() << 36, [], {}, Pool(window)
-        documents, kind = [], None
+        documents, kind, known = [], None, shared(vocabulary)
 
         def place(pieces: list) -> None:
             nonlocal sequence
@@ -149,7 +149,7 @@ def pack(docs: DataFrame, vocabulary: str, window: int = 1024, end_id: int = 0,
         for batch in batches:
             kind = batch.column(0).type
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encode(text.as_py(), vocabulary), np.uint32(end_id)).astype("<u4")
+                ids = np.append(encode(text.as_py(), known), np.uint32(end_id)).astype("<u4")
                 document = len(documents)
                 documents.append(key)
                 totals[document] = len(ids)

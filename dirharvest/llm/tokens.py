@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import os
+import sys
 from functools import lru_cache
 from pathlib import Path
 
@@ -45,6 +46,12 @@ def encoder(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def shared(vocabulary: str) -> str:
+    """The worker's first copy of the same text. Each task brings its own, and finding the encoder by another copy
+    compares the whole text every time."""
+    return sys.intern(vocabulary)
+
+
 def encode(text: str | None, vocabulary: str) -> np.ndarray:
     """Token ids of a text (null: none) as unsigned 32-bit integers."""
     return np.asarray(encoder(vocabulary).encode_to_numpy(text or "", allowed_special="all"), "<u4")
