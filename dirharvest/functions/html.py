@@ -9,7 +9,8 @@ those texts (trimming, splitting, defaults, rejections) is a native expression i
 reject filter never makes Spark read a page twice) and identical sub-plans can share one exchange.
 
 Tree building follows the lenient rules of the ``html.parser`` tree builders: an end tag closes the
-nearest open element of that name and is ignored when none is open; void elements never open.
+nearest open element of that name and is ignored when none is open; void elements never open. On the hierarchy
+page, whose list items and paragraphs may lack end tags, the next item or block also ends them, as browsers do.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ _STR = StringType()
 _STRS = ArrayType(StringType())
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# elements whose start ends an open paragraph, and elements that shield what is open outside them
+_ENDS_PARAGRAPH = frozenset("address article aside blockquote dd div dl dt fieldset footer form h1 h2 h3 h4 h5 h6 header hr "
+                            "li main nav ol p pre section table ul".split())
+_SCOPES = frozenset(("button", "table", "td", "th"))
 
 
 class _Node:
@@ -62,8 +67,26 @@ class _TreeBuilder(HTMLParser):
         self._open.children.append(data)
 
 
-def _parse(body: str) -> _Node:
-    builder = _TreeBuilder()
+class _BlockTreeBuilder(_TreeBuilder):
+    """Also ends an open ``li`` at the next one of the same list, and an open ``p`` at the next block."""
+
+    def handle_starttag(self, tag, attrs):
+        if tag in _ENDS_PARAGRAPH:
+            self._end("p", _SCOPES)
+        if tag == "li":
+            self._end("li", _SCOPES | {"ul", "ol"})
+        super().handle_starttag(tag, attrs)
+
+    def _end(self, tag, scopes):
+        node = self._open
+        while node is not self.root and node.tag != tag and node.tag not in scopes:
+            node = node.parent
+        if node.tag == tag:
+            self._open = node.parent
+
+
+def _parse(body: str, tree_builder=_TreeBuilder) -> _Node:
+    builder = tree_builder()
     builder.feed(body)
     builder.close()
     return builder.root
@@ -113,10 +136,10 @@ def _next_element(node):
     return None
 
 
-def _map_bodies(values: pa.Array, reader, out_type: pa.DataType) -> pa.Array:
+def _map_bodies(values: pa.Array, reader, out_type: pa.DataType, tree_builder) -> pa.Array:
     out = []
     for body in values.to_pylist():
-        out.append(None if body is None else reader(_parse(body)))
+        out.append(None if body is None else reader(_parse(body, tree_builder)))
     return pa.array(out, type=out_type)
 
 
@@ -218,29 +241,29 @@ RECORD_TYPE = StructType([
     StructField("entries", ArrayType(StructType([StructField("label", _STR), StructField("value", _STR)]))),
 ])
 
-# kind -> (reader, Arrow type, Spark type). "listing": every h4 and span text of a municipality page;
+# kind -> (reader, Arrow type, Spark type, tree builder). "listing": every h4 and span text of a municipality page;
 # "hierarchy": per div whose style mentions 'background', its first three p texts, its number of p and
 # the li texts of the element right after it (NULL when none follows); "record": building and sector page
 # fields - h3#imovelNome, h2.setortitle, input#hdCodigoImovel's value, per dt its text with the first
 # span and the text of the first dd under its parent, and per dl.dl-lista-telefonica its dt text with
 # the text nodes of its dd, each stripped and joined with nothing.
 READERS = {
-    "listing": (_read_listing, _LISTING, LISTING_TYPE),
-    "hierarchy": (_read_blocks, _BLOCKS, BLOCKS_TYPE),
-    "record": (_read_record, _RECORD, RECORD_TYPE),
+    "listing": (_read_listing, _LISTING, LISTING_TYPE, _TreeBuilder),
+    "hierarchy": (_read_blocks, _BLOCKS, BLOCKS_TYPE, _BlockTreeBuilder),
+    "record": (_read_record, _RECORD, RECORD_TYPE, _TreeBuilder),
 }
 
 
 def read_pages(df: DataFrame, kind: str, alias: str, body: str = "body") -> DataFrame:
     """Replace the ``body`` column of ``df`` by the parsed page (``kind`` of ``READERS``) named ``alias``."""
-    reader, arrow_type, spark_type = READERS[kind]
+    reader, arrow_type, spark_type, tree_builder = READERS[kind]
     keep = [f for f in df.schema.fields if f.name != body]
     names = [f.name for f in keep]
     schema = StructType(keep + [StructField(alias, spark_type)])
 
     def run(batches):
         for batch in batches:
-            parsed = _map_bodies(batch.column(body), reader, arrow_type)
+            parsed = _map_bodies(batch.column(body), reader, arrow_type, tree_builder)
             yield pa.RecordBatch.from_arrays([batch.column(n) for n in names] + [parsed], names=names + [alias])
 
     return df.mapInArrow(run, schema)

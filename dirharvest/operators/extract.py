@@ -181,14 +181,15 @@ def _field(terms: str, label: str, part: str) -> Column:
     return trim_ws(F.get(F.filter(terms, lambda t: t["term"].contains(label)), 0)[part])
 
 
-def building_pages(latest: DataFrame) -> DataFrame:
-    """Building pages with an integer key, read once: endpoint, key, id_imovel and the ``_rec`` struct."""
+def building_pages(latest: DataFrame, keep=()) -> DataFrame:
+    """Building pages with an integer key, read once: endpoint, key, id_imovel, the columns ``keep`` and the ``_rec``
+    struct."""
     pages = latest.where(F.col("endpoint") == config.BUILDING_PAGE).withColumn("id_imovel", _id_key(False))
-    rows = pages.where(F.col("id_imovel").isNotNull()).select("endpoint", "key", "id_imovel", "body")
+    rows = pages.where(F.col("id_imovel").isNotNull()).select("endpoint", "key", "id_imovel", *keep, "body")
     return read_pages(rows, "record", "_rec")
 
 
-def building_field_rows(pages: DataFrame) -> DataFrame:
+def building_field_rows(pages: DataFrame, keep=()) -> DataFrame:
     """Name and the ten labelled fields of each building page, as raw trimmed text, with ``_complete``
     telling whether every field was found.
 
@@ -196,7 +197,7 @@ def building_field_rows(pages: DataFrame) -> DataFrame:
     label; a page without the name heading gets 'Sem nome'.
     """
     fields = [_field("_rec.terms", label, "span").alias(name) for label, name in config.BUILDING_LABELS]
-    rows = pages.select("endpoint", "key", "id_imovel",
+    rows = pages.select("endpoint", "key", "id_imovel", *keep,
                         F.coalesce(trim_ws("_rec.building_name"), F.lit(config.NO_NAME)).alias("imovel"), *fields)
     complete = F.lit(True)
     for _, name in config.BUILDING_LABELS:

@@ -49,43 +49,45 @@ def distinct_rows(responses: DataFrame) -> DataFrame:
 def body_changes(responses: DataFrame, partitions: int | None = None) -> DataFrame:
     """Consecutive successful fetches of the same (endpoint, key) whose bodies differ.
 
-    Fetches are ordered by (fetched_at, fetch_id). Whole-row copies sit next to each other in that order
-    with equal bodies, so they never form a pair and need no separate deduplication. Bodies are compared
-    by their SHA-256 digests, computed before any shuffle, so only ~100-byte rows move.
-
-    Skew: the ordered log is range-partitioned on (endpoint, key, fetched_at, fetch_id), which splits a hot
-    key over many partitions ("slices"). One window over (slice, endpoint, key) gives the pairs inside each
-    slice (``lag``) and marks each slice's first and last rows. Each row then takes its roles ("pair",
-    "end") and a second window groups rows by (endpoint, key, slice) for pairs but by (endpoint, key) alone
-    for slice ends, of which a key has at most two per slice: there ``lag`` pairs the last row of one slice
-    with the first row of the next. The log is scanned and range-partitioned once.
+    Fetches are ordered by (fetched_at, fetch_id). Bodies are compared by their SHA-256 digests, computed before any
+    shuffle, so only ~100-byte rows move.
     """
     rows = (successful(responses)
             .select("endpoint", "key", "fetched_at", "fetch_id", F.sha2(F.col("body"), 256).alias("digest")))
-    order_cols = ["endpoint", "key", "fetched_at", "fetch_id"]
-    ranged = rows.repartitionByRange(partitions, *order_cols) if partitions else rows.repartitionByRange(*order_cols)
-    ranged = ranged.withColumn("_slice", F.spark_partition_id())
+    changes = changed_rows(rows, ["endpoint", "key"], partitions).where(F.col("prev_fetch_id").isNotNull())
+    return changes.select("endpoint", "key", "prev_fetch_id", "fetch_id", "fetched_at")
 
-    inner = Window.partitionBy("_slice", "endpoint", "key").orderBy("fetched_at", "fetch_id")
-    marked = (ranged
+
+def changed_rows(rows: DataFrame, keys: list[str], partitions: int | None = None) -> DataFrame:
+    """Rows whose ``digest`` differs from that of the row before them with the same ``keys``, and each key's first row.
+
+    Rows are ordered by (fetched_at, fetch_id); ``prev_fetch_id`` names the row before, NULL for a first row. Whole-row
+    copies sit next to each other in that order with equal digests, so they need no separate deduplication.
+
+    Skew: the ordered rows are range-partitioned on (keys, fetched_at, fetch_id), which splits a hot key over many
+    partitions ("slices"). One window over (slice, keys) finds the changes inside each slice (``lag``) and marks each
+    slice's first and last rows. Each row then takes its roles ("change", "end") and a second window groups rows by
+    (keys, slice) for changes but by keys alone for slice ends, of which a key has at most two per slice: there ``lag``
+    pairs the last row of one slice with the first row of the next.
+    """
+    order = ["fetched_at", "fetch_id"]
+    ranged = (rows.repartitionByRange(partitions, *keys, *order) if partitions else rows.repartitionByRange(*keys, *order))
+    inner = Window.partitionBy("_slice", *keys).orderBy(*order)
+    marked = (ranged.withColumn("_slice", F.spark_partition_id())
               .withColumn("_prev_id", F.lag("fetch_id").over(inner))
               .withColumn("_prev_digest", F.lag("digest").over(inner))
               .withColumn("_next_id", F.lead("fetch_id").over(inner)))
-    is_pair = F.col("_prev_id").isNotNull() & (F.col("_prev_digest") != F.col("digest"))
+    is_change = F.col("_prev_id").isNotNull() & (F.col("_prev_digest") != F.col("digest"))
     is_end = F.col("_prev_id").isNull() | F.col("_next_id").isNull()
-    roles = F.array_compact(F.array(F.when(is_pair, F.lit("pair")), F.when(is_end, F.lit("end"))))
+    roles = F.array_compact(F.array(F.when(is_change, F.lit("change")), F.when(is_end, F.lit("end"))))
     cast = marked.select("*", F.explode(roles).alias("_role"))
     cast = cast.withColumn("_group", F.when(F.col("_role") == "end", F.lit(-1)).otherwise(F.col("_slice")))
 
-    across = Window.partitionBy("endpoint", "key", "_group").orderBy("_slice", "fetched_at", "fetch_id")
-    stitched = (cast
-                .withColumn("_before_slice", F.lag("_slice").over(across))
-                .withColumn("_before_id", F.lag("fetch_id").over(across))
+    across = Window.partitionBy(*keys, "_group").orderBy("_slice", *order)
+    stitched = (cast.withColumn("_before_id", F.lag("fetch_id").over(across))
                 .withColumn("_before_digest", F.lag("digest").over(across)))
-    boundary_pair = ((F.col("_role") == "end") & F.col("_prev_id").isNull() & F.col("_before_slice").isNotNull()
-                     & (F.col("_before_slice") != F.col("_slice")) & (F.col("_before_digest") != F.col("digest")))
-    chosen = stitched.where((F.col("_role") == "pair") | boundary_pair)
-    return chosen.select(
-        "endpoint", "key",
-        F.when(F.col("_role") == "pair", F.col("_prev_id")).otherwise(F.col("_before_id")).alias("prev_fetch_id"),
-        "fetch_id", "fetched_at")
+    starts_slice = (F.col("_role") == "end") & F.col("_prev_id").isNull()
+    differs = F.col("_before_id").isNull() | (F.col("_before_digest") != F.col("digest"))
+    chosen = stitched.where((F.col("_role") == "change") | (starts_slice & differs))
+    previous = F.when(F.col("_role") == "change", F.col("_prev_id")).otherwise(F.col("_before_id"))
+    return chosen.select(*rows.columns, previous.alias("prev_fetch_id"))

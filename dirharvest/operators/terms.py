@@ -47,3 +47,22 @@ def word_prefix_terms(names: DataFrame, column: str, min_word: int = 5, min_leng
     return (words.select(F.col("_w"), F.explode(ks).alias("_k"))
             .select(F.substring("_w", F.lit(1), F.col("_k")).alias("term"))
             .distinct())
+
+
+def fewest_search_terms(names: DataFrame, column: str, max_hits: int, min_length: int = 3) -> DataFrame:
+    """The shortest prefix of each name that at most ``max_hits`` names start with: ``term``, its number of names and
+    whether a search for it is ``complete``.
+
+    A term has at least ``min_length`` characters and no white space at its ends. A name without such a prefix is searched
+    whole, and shorter names are not searched. Prefixes are counted by a grouped sum and joined back, so a prefix that
+    many names share is never gathered in one task.
+    """
+    prefixes = (names.select(F.col(column).alias("_name")).distinct().where(F.length("_name") >= min_length)
+                .select("_name", F.explode(F.sequence(F.lit(min_length), F.length("_name"))).alias("_k"))
+                .select("_name", "_k", F.substring("_name", F.lit(1), F.col("_k")).alias("term")))
+    counts = prefixes.groupBy("term").agg(F.count("*").alias("n_names"))
+    fits = (F.col("n_names") <= max_hits) & (F.col("term") == trim_ws("term"))
+    # the whole name sorts after every prefix that fits
+    rank = F.when(fits, F.col("_k")).when(F.col("term") == F.col("_name"), F.length("_name") + 1)
+    chosen = prefixes.join(counts, "term").groupBy("_name").agg(F.min_by(F.struct("term", "n_names"), rank).alias("_term"))
+    return chosen.select("_term.*").distinct().withColumn("complete", F.col("n_names") <= max_hits)

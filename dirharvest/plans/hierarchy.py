@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from dirharvest import config
 from dirharvest.functions.text import (
-    digits_to_id, first_number, label_value, split_address, split_last, split_title, strip_one_terminator,
+    digits_to_id, label_value, split_address, split_last, split_title, strip_one_terminator,
     to_integer, trim_ws,
 )
 from dirharvest.operators import extract as X
 from dirharvest.operators import quality as Q
 from dirharvest.operators import reconcile as J
+from dirharvest.operators.buildings import DETAIL_COLUMNS, is_clean, is_placeholder, typed_buildings
 from dirharvest.operators.clean import drop_placeholder_rows, trim_strings
 from dirharvest.operators.corrections import apply_substring_set
 from dirharvest.operators.ordering import sort_by_id
@@ -234,24 +235,11 @@ class Hierarchy:
     @cached_property
     def building_records(self) -> DataFrame:
         """Extracted building fields, trimmed, without placeholder pages; keeps endpoint and key."""
-        rows = trim_strings(self._building_fields[0])
-        sentinels = {"imovel": ""}
-        sentinels.update({c: config.NOT_INFORMED for c in config.BUILDING_PLACEHOLDER_FIELDS})
-        return drop_placeholder_rows(rows, sentinels)
+        return trim_strings(self._building_fields[0]).where(~is_placeholder())
 
     @cached_property
     def _building_typed(self) -> DataFrame:
-        rows = self.building_records
-        address = split_address("endereco")
-        return rows.select(
-            "endpoint", "key", "id_imovel", "imovel",
-            strip_one_terminator("telefone").alias("telefone"), strip_one_terminator("fax").alias("fax"),
-            strip_one_terminator("email").alias("email"), "cj",
-            to_integer("num_varas").alias("num_varas_instaladas"), "entrancia", "comarca_tjsp",
-            first_number("dist_capital").alias("dist_capital"), "tensao_eletrica",
-            address["lougradouro"].alias("endereco_lougradouro"), address["cep"].alias("endereco_cep"),
-            address["municipio"].alias("endereco_municipio"), address["uf"].alias("endereco_uf"),
-            address["parts"].alias("_parts"), F.col("num_varas").alias("_num_varas"))
+        return typed_buildings(self.building_records, "endpoint", "key")
 
     @property
     def building_rejects(self) -> DataFrame:
@@ -262,11 +250,7 @@ class Hierarchy:
 
     @cached_property
     def building_details(self) -> DataFrame:
-        cols = ["id_imovel", "imovel", "telefone", "fax", "email", "cj", "num_varas_instaladas", "entrancia",
-                "comarca_tjsp", "dist_capital", "tensao_eletrica", "endereco_lougradouro", "endereco_cep",
-                "endereco_municipio", "endereco_uf"]
-        ok = F.col("num_varas_instaladas").isNotNull() & ~(F.col("_parts") > 3)
-        return self._building_typed.where(ok).select(*cols).distinct()
+        return self._building_typed.where(is_clean()).select(*DETAIL_COLUMNS).distinct()
 
     # --- sectors -----------------------------------------------------------------------------------------
 

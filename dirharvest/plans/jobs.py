@@ -12,7 +12,7 @@ from dirharvest import config
 from dirharvest.functions import text as T
 from dirharvest.functions.unicode import ascii_fold as fold_ascii
 from dirharvest.functions.unicode import strip_accents as remove_accents
-from dirharvest.operators import clean, monitor, ordering, quality, reconcile, requests, responses, summary, terms
+from dirharvest.operators import clean, monitor, ordering, quality, reconcile, requests, responses, suggestions, summary, terms
 from dirharvest.operators import extract as X
 from dirharvest.operators.corrections import replace_values as apply_values
 from dirharvest.operators.corrections import apply_substring_set
@@ -155,7 +155,6 @@ def word_prefix_terms(spark: SparkSession, folder: str) -> DataFrame:
     return terms.word_prefix_terms(names, "imovel")
 
 
-
 def sector_search_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Prefixes of the building names as search terms for sectors, flagged as planned and as answered."""
     h = hierarchy(spark, folder)
@@ -164,6 +163,11 @@ def sector_search_terms(spark: SparkSession, folder: str) -> DataFrame:
     return requests.flag_terms(found, config.SECTOR_SEARCH, h.harvest.crawl_queue, h.harvest.responses)
 
 
+def fewest_search_terms(spark: SparkSession, folder: str, max_hits: int = 10) -> DataFrame:
+    """The fewest prefix searches that reach every registry municipality when a search returns ``max_hits`` names."""
+    return terms.fewest_search_terms(hierarchy(spark, folder).registry, "municipio_nome", max_hits)
+
+
 def unfetched_search_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Generated search terms that were never planned or never fetched successfully: municipality name
     prefixes for the municipality search and building-name word prefixes for the building search, each
@@ -303,6 +307,15 @@ def match_key(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.with_match_key(names, "name", h.corrections, "key")
 
 
+def suggest_corrections(spark: SparkSession, folder: str, max_distance: int = 2) -> DataFrame:
+    """The nearest registry names of every place name that the registry lacks, beside the hand-kept fix."""
+    h = hierarchy(spark, folder)
+    names = (_search_names(h).unionByName(h.building_details.select(F.col("endereco_municipio").alias("name")))
+             .unionByName(h.district_circuits.select(F.col("comarca_tjsp").alias("name"))))
+    return suggestions.suggest_corrections(names, h.registry.select(F.col("municipio_nome").alias("name")), h.corrections,
+                                           max_distance)
+
+
 def dim_municipality(spark: SparkSession, folder: str) -> DataFrame:
     return hierarchy(spark, folder).dim_municipality
 
@@ -365,6 +378,18 @@ def building_details(spark: SparkSession, folder: str) -> DataFrame:
     return ordering.sort_by_id(hierarchy(spark, folder).building_details, "id_imovel")
 
 
+def building_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each building's record with its time span, written to a new table."""
+    import os
+
+    from dirharvest.operators import buildings
+    from dirharvest.session import output_dir
+
+    path = os.path.join(output_dir(spark, "history"), "building_history")
+    buildings.building_history(harvest(spark, folder).responses).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def dim_building(spark: SparkSession, folder: str) -> DataFrame:
     return hierarchy(spark, folder).dim_building
 

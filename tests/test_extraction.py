@@ -117,6 +117,17 @@ def test_block_without_following_list_has_no_items(h):
     assert {r["block_no"] for r in h.region_items.collect()} == {1}
 
 
+def test_unclosed_items_and_paragraphs_end_at_the_next(spark):
+    page = ('<div style="background: #eee"><p>1ª RAJ - Vale Azul<p>Juiz Diretor: Pessoa Exemplo<p>(raj1@example.org)</div>'
+            '<ul><li>Serra - 1ª CJ<li>Praia - 2ª CJ<ul><li>Ilha - 3ª CJ</ul><li>Monte - 4ª CJ</ul>')
+    log = spark.createDataFrame([(1, "run-a", config.HIERARCHY, "pagina=0", 200, page, None, T0)], RESPONSE_SCHEMA)
+    tables = Hierarchy(Harvest(responses=log, crawl_queue=None, crawl_runs=None, corrections=None))
+    assert [tuple(r)[2:] for r in tables.region_blocks.collect()] == [
+        ("1ª RAJ - Vale Azul", "Juiz Diretor: Pessoa Exemplo", "(raj1@example.org)")]
+    assert [r["item"] for r in tables.region_items.orderBy("item_no").collect()] == [
+        "Serra - 1ª CJ", "Praia - 2ª CJIlha - 3ª CJ", "Ilha - 3ª CJ", "Monte - 4ª CJ"]
+
+
 def test_jurisdiction_and_details(h):
     pages = {r["id_municipio_tjsp"]: r for r in h.jurisdiction.collect()}
     assert set(pages) == {10, 11, 14}
