@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dirharvest.operators.responses import is_success
+from dirharvest.operators.responses import attempts
 
 
 def outcome() -> Column:
-    """'ok' for status 200 with a body, 'timeout' for a NULL status, else 'http_<status>'."""
-    return (F.when(is_success(), F.lit("ok"))
+    """Outcome of an attempt: 'ok' for status 200 with a body, 'timeout' for a NULL status, else 'http_<status>'."""
+    return (F.when(F.col("ok"), F.lit("ok"))
             .when(F.col("status").isNull(), F.lit("timeout"))
             .otherwise(F.concat(F.lit("http_"), F.col("status").cast("string"))))
 
@@ -22,7 +22,7 @@ def outcome() -> Column:
 def _attempts(responses: DataFrame, *columns) -> DataFrame:
     """One row per fetch attempt, narrow columns only. Whole-row copies share a fetch_id and every column,
     so a distinct over the narrow projection (a hash aggregate) removes exactly the copies."""
-    return responses.select("fetch_id", *columns).distinct()
+    return attempts(responses).select("fetch_id", *columns).distinct()
 
 
 def fetch_status_daily(responses: DataFrame) -> DataFrame:
@@ -35,9 +35,9 @@ def fetch_status_daily(responses: DataFrame) -> DataFrame:
 def crawl_run_report(responses: DataFrame, queue: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run: attempts, successes, failures, keys fetched, keys planned, planned keys never fetched by
     any run (exact match; NULL keys are never fetched) and attempts stored before the run began."""
-    attempts = _attempts(responses, "run_id", "endpoint", "key", "fetched_at", is_success().alias("ok"))
+    rows = _attempts(responses, "run_id", "endpoint", "key", "fetched_at", "ok")
     starts = runs.select("run_id", F.col("started_at").alias("_started"))
-    per_run = (attempts.join(starts, "run_id", "left")
+    per_run = (rows.join(starts, "run_id", "left")
                .groupBy("run_id")
                .agg(F.count("*").alias("attempts"),
                     F.sum(F.col("ok").cast("long")).alias("successes"),

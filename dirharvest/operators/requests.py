@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dirharvest import config
 from dirharvest.functions.text import is_plain_integer, trim_ws
-from dirharvest.operators.responses import is_success
+from dirharvest.operators.responses import attempts
 
 
 def is_id_endpoint(endpoint: str = "endpoint") -> Column:
@@ -66,7 +66,7 @@ def _fresh(responses: DataFrame, as_of, max_age: timedelta) -> DataFrame:
     ts = F.col("fetched_at")
     upper = as_of if isinstance(as_of, Column) else F.to_timestamp_ntz(F.lit(as_of.isoformat(sep=" ")))
     lower = upper - F.make_dt_interval(F.lit(max_age.days), F.lit(0), F.lit(0), F.lit(max_age.seconds))
-    return responses.where(is_success() & (ts > lower) & (ts <= upper))
+    return attempts(responses).where(F.col("ok") & (ts > lower) & (ts <= upper))
 
 
 def pending_requests(queue: DataFrame, responses: DataFrame, as_of: datetime | Column | None = None,
@@ -108,7 +108,7 @@ def _left_to_resume(queue: DataFrame, runs: DataFrame, responses: DataFrame, sta
     planned = (queue.join(halted, "run_id", "left_semi")
                .select("endpoint", trim_ws("key").alias("key"), "run_id", "request_id", "payload")
                .where(key_is_valid()))
-    done = (responses.where(is_success()).select("endpoint", trim_ws("key").alias("key")).distinct())
+    done = (attempts(responses).where("ok").select("endpoint", trim_ws("key").alias("key")).distinct())
     return planned.join(done, ["endpoint", "key"], "left_anti")
 
 
@@ -136,7 +136,7 @@ def flag_terms(terms: DataFrame, endpoint: str, queue: DataFrame, responses: Dat
         return found.withColumn(flag, F.lit(True))
 
     flagged = terms.join(keys(queue, "planned"), "term", "left").join(
-        keys(responses.where(is_success()), "fetched"), "term", "left")
+        keys(attempts(responses).where("ok"), "fetched"), "term", "left")
     return flagged.select("term", F.coalesce("planned", F.lit(False)).alias("planned"),
                           F.coalesce("fetched", F.lit(False)).alias("fetched"))
 
@@ -149,7 +149,7 @@ def unfetched_terms(terms: DataFrame, queue: DataFrame, responses: DataFrame) ->
     on (endpoint, term) against distinct keys, so no group is gathered in one place.
     """
     planned = valid_keys(queue).select("endpoint", F.col("key").alias("term"), F.lit(True).alias("planned"))
-    fetched = (responses.where(is_success()).select("endpoint", trim_ws("key").alias("term")).distinct()
+    fetched = (attempts(responses).where("ok").select("endpoint", trim_ws("key").alias("term")).distinct()
                .withColumn("fetched", F.lit(True)))
     flagged = (terms.select("endpoint", "term").distinct()
                .join(planned, ["endpoint", "term"], "left")
@@ -160,16 +160,13 @@ def unfetched_terms(terms: DataFrame, queue: DataFrame, responses: DataFrame) ->
 
 
 def id_range_scan(queue: DataFrame, responses: DataFrame, hits: DataFrame, searches: dict[str, str]) -> DataFrame:
-    """Dense id ranges to try for id endpoints whose ids a search does not reveal completely.
-
-    ``searches`` maps each page endpoint to the autocomplete endpoint whose hits name its ids. For each
-    page endpoint the range runs from 1 to the largest id seen for it anywhere in the harvest: a valid
-    planned key, a fetched key or a search hit. One row per (endpoint, id) with its request key, whether a
-    valid request for it is planned and whether a successful response exists. The ranges are generated by
-    ``spark.range`` over the cluster's default parallelism, never inside one task; only the largest id per
-    endpoint (one row each) reaches the driver.
+    """Ranges of page ids that were neither planned nor fetched, between 1 and the largest id seen for the endpoint.
+
+    ``searches`` maps each page endpoint to the autocomplete endpoint whose hits name its ids. The largest id is that of a
+    valid planned key, a fetched key or a search hit. One row per range, so a single mistyped huge id adds one row and not
+    one for every id below it. Gaps are found inside blocks of about a million ids; only the last id of each block is
+    ordered over a whole endpoint.
     """
-    spark = queue.sparkSession
     pages = list(searches)
 
     def page_ids(df: DataFrame) -> DataFrame:
@@ -177,24 +174,19 @@ def id_range_scan(queue: DataFrame, responses: DataFrame, hits: DataFrame, searc
         return (df.where(F.col("endpoint").isin(pages) & is_plain_integer(k))
                 .select("endpoint", k.try_cast("long").alias("id")).where(F.col("id") > 0).distinct())
 
-    planned = page_ids(queue)
-    fetched = page_ids(responses.where(is_success()))
-    links = spark.createDataFrame(list(searches.items()), "endpoint string, search string")
-    named = (hits.join(F.broadcast(links), hits["endpoint"] == links["search"])
-             .select(links["endpoint"], hits["id"]).where(F.col("id") > 0))
-    tops = (planned.unionByName(fetched).unionByName(named)
-            .groupBy("endpoint").agg(F.max("id").alias("last_id")).collect())
-    schema = "endpoint string, id long, key string, planned boolean, fetched boolean"
-    ranges = [spark.range(1, row["last_id"] + 1).select(F.lit(row["endpoint"]).alias("endpoint"), "id")
-              for row in sorted(tops, key=lambda r: r["endpoint"])]
-    if not ranges:
-        return spark.createDataFrame([], schema)
-    dense = ranges[0]
-    for more in ranges[1:]:
-        dense = dense.unionByName(more)
-    flags = (planned.withColumn("planned", F.lit(True))
-             .join(fetched.withColumn("fetched", F.lit(True)), ["endpoint", "id"], "full"))
-    return (dense.join(flags, ["endpoint", "id"], "left")
-            .select("endpoint", "id", F.col("id").cast("string").alias("key"),
-                    F.coalesce("planned", F.lit(False)).alias("planned"),
-                    F.coalesce("fetched", F.lit(False)).alias("fetched")))
+    tried = page_ids(queue).unionByName(page_ids(attempts(responses).where("ok")))
+    page_of = F.create_map(*[F.lit(name) for page, search in searches.items() for name in (search, page)])
+    named = hits.where(F.col("endpoint").isin(list(searches.values())) & (F.col("id") > 0)).select(
+        page_of[F.col("endpoint")].alias("endpoint"), "id")
+    largest = tried.unionByName(named).groupBy("endpoint").agg(F.max("id").alias("id"))
+    ids = (tried.withColumn("tried", F.lit(True)).unionByName(largest.withColumn("tried", F.lit(False)))
+           .groupBy("endpoint", "id").agg(F.max("tried").alias("tried"))
+           .withColumn("_block", F.shiftright("id", 20)))
+
+    blocks = ids.groupBy("endpoint", "_block").agg(F.max("id").alias("_last")).select(
+        "endpoint", "_block", F.lag("_last").over(Window.partitionBy("endpoint").orderBy("_block")).alias("_before_block"))
+    before = F.lag("id").over(Window.partitionBy("endpoint", "_block").orderBy("id"))
+    ends = ids.withColumn("_before", before).join(blocks, ["endpoint", "_block"]).select(
+        "endpoint", (F.coalesce("_before", "_before_block", F.lit(0)) + 1).alias("first_id"),
+        F.when(F.col("tried"), F.col("id") - 1).otherwise(F.col("id")).alias("last_id"))
+    return ends.where("first_id <= last_id").withColumn("n_ids", F.col("last_id") - F.col("first_id") + 1)

@@ -20,6 +20,18 @@ def is_success(status: str = "status", body: str = "body") -> Column:
     return F.coalesce((F.col(status) == 200) & F.col(body).isNotNull(), F.lit(False))
 
 
+def attempts(log: DataFrame) -> DataFrame:
+    """The response log without its bodies: whether each fetch was ``ok``, and the ``digest`` of its body (SHA-256).
+
+    Monitoring and planning read only this. Written once as a table, it saves them from reading every body again; a log
+    that is already in this form is returned as it is.
+    """
+    if "ok" in log.columns:
+        return log
+    return log.select("fetch_id", "run_id", "endpoint", "key", "fetched_at", "status", is_success().alias("ok"),
+                      F.sha2(F.col("body"), 256).alias("digest"))
+
+
 def successful(responses: DataFrame) -> DataFrame:
     return responses.where(is_success())
 
@@ -52,8 +64,7 @@ def body_changes(responses: DataFrame, partitions: int | None = None) -> DataFra
     Fetches are ordered by (fetched_at, fetch_id). Bodies are compared by their SHA-256 digests, computed before any
     shuffle, so only ~100-byte rows move.
     """
-    rows = (successful(responses)
-            .select("endpoint", "key", "fetched_at", "fetch_id", F.sha2(F.col("body"), 256).alias("digest")))
+    rows = attempts(responses).where("ok").select("endpoint", "key", "fetched_at", "fetch_id", "digest")
     changes = changed_rows(rows, ["endpoint", "key"], partitions).where(F.col("prev_fetch_id").isNotNull())
     return changes.select("endpoint", "key", "prev_fetch_id", "fetch_id", "fetched_at")
 

@@ -22,13 +22,10 @@ fetched_ids AS (
     SELECT DISTINCT endpoint, TRY_CAST(regexp_replace(key, '^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS BIGINT) AS id FROM responses
     WHERE status = 200 AND body IS NOT NULL
       AND endpoint IN (SELECT endpoint FROM links) AND regexp_full_match(regexp_replace(key, '^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '[0-9]+')),
-planned AS (SELECT * FROM queue_ids WHERE id > 0),
-fetched AS (SELECT * FROM fetched_ids WHERE id > 0),
+tried AS (SELECT * FROM queue_ids WHERE id > 0 UNION SELECT * FROM fetched_ids WHERE id > 0),
 named AS (SELECT l.endpoint, h.id FROM hits h JOIN links l ON h.endpoint = l.search WHERE h.id > 0),
-tops AS (SELECT endpoint, max(id) AS last_id
-         FROM (SELECT * FROM planned UNION ALL SELECT * FROM fetched UNION ALL SELECT * FROM named) GROUP BY endpoint),
-dense AS (SELECT endpoint, r.range AS id FROM tops, range(1, last_id + 1) AS r)
-SELECT d.endpoint, d.id, CAST(d.id AS VARCHAR) AS key,
-       EXISTS (SELECT 1 FROM planned p WHERE p.endpoint = d.endpoint AND p.id = d.id) AS planned,
-       EXISTS (SELECT 1 FROM fetched f WHERE f.endpoint = d.endpoint AND f.id = d.id) AS fetched
-FROM dense d
+seen AS (SELECT endpoint, max(id) AS id FROM (SELECT * FROM tried UNION ALL SELECT * FROM named) GROUP BY endpoint),
+marks AS (SELECT endpoint, id, id - 1 AS last_id FROM tried
+          UNION ALL SELECT endpoint, id, id FROM seen WHERE (endpoint, id) NOT IN (SELECT (endpoint, id) FROM tried)),
+ranges AS (SELECT endpoint, coalesce(lag(id) OVER (PARTITION BY endpoint ORDER BY id), 0) + 1 AS first_id, last_id FROM marks)
+SELECT endpoint, first_id, last_id, last_id - first_id + 1 AS n_ids FROM ranges WHERE first_id <= last_id

@@ -41,16 +41,28 @@ def distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def body_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return responses.body_changes(harvest(spark, folder).responses)
+    return responses.body_changes(harvest(spark, folder).attempts)
+
+
+def fetch_attempts(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The response log without its bodies, written to ``path`` (default: a new table). Once the setting
+    ``spark.dirharvest.attempts`` names it, monitoring and planning read no body; write it again when the log has grown."""
+    import os
+
+    from dirharvest.session import output_dir
+
+    path = path or os.path.join(output_dir(spark, "attempts"), "attempts")
+    responses.attempts(harvest(spark, folder).responses).distinct().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def fetch_status_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return monitor.fetch_status_daily(harvest(spark, folder).responses)
+    return monitor.fetch_status_daily(harvest(spark, folder).attempts)
 
 
 def crawl_run_report(spark: SparkSession, folder: str) -> DataFrame:
     h = harvest(spark, folder)
-    return monitor.crawl_run_report(h.responses, h.crawl_queue, h.crawl_runs)
+    return monitor.crawl_run_report(h.attempts, h.crawl_queue, h.crawl_runs)
 
 
 # --- request queue --------------------------------------------------------------------------------------
@@ -64,21 +76,21 @@ def build_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def id_range_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Building and sector page ids from 1 to the largest id the harvest has seen, flagged as planned
-    and as fetched: a search reveals only some ids, so the dense range shows which are still untried."""
+    """Ranges of building and sector page ids that are still untried, up to the largest id the harvest has seen: a search
+    reveals only some ids."""
     h = hierarchy(spark, folder)
     searches = {config.BUILDING_PAGE: config.BUILDING_SEARCH, config.SECTOR_PAGE: config.SECTOR_SEARCH}
-    return requests.id_range_scan(h.harvest.crawl_queue, h.harvest.responses, h.hits, searches)
+    return requests.id_range_scan(h.harvest.crawl_queue, h.harvest.attempts, h.hits, searches)
 
 
 def pending_requests(spark: SparkSession, folder: str) -> DataFrame:
     h = harvest(spark, folder)
-    return requests.pending_requests(h.crawl_queue, h.responses)
+    return requests.pending_requests(h.crawl_queue, h.attempts)
 
 
 def resume_stopped_run(spark: SparkSession, folder: str) -> DataFrame:
     h = harvest(spark, folder)
-    return requests.resume_stopped_run(h.crawl_queue, h.crawl_runs, h.responses)
+    return requests.resume_stopped_run(h.crawl_queue, h.crawl_runs, h.attempts)
 
 
 def count_distinct_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,7 +172,7 @@ def sector_search_terms(spark: SparkSession, folder: str) -> DataFrame:
     h = hierarchy(spark, folder)
     names = h.municipality_details.select("imovel").distinct().where(F.length("imovel") >= 3)
     found = terms.name_prefix_terms(names, "imovel")
-    return requests.flag_terms(found, config.SECTOR_SEARCH, h.harvest.crawl_queue, h.harvest.responses)
+    return requests.flag_terms(found, config.SECTOR_SEARCH, h.harvest.crawl_queue, h.harvest.attempts)
 
 
 def fewest_search_terms(spark: SparkSession, folder: str, max_hits: int = 10) -> DataFrame:
@@ -177,7 +189,7 @@ def unfetched_search_terms(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(config.MUNICIPALITY_SEARCH).alias("endpoint"), "term")
     words = terms.word_prefix_terms(h.municipality_details.select("imovel").distinct(), "imovel").select(
         F.lit(config.BUILDING_SEARCH).alias("endpoint"), "term")
-    return requests.unfetched_terms(names.unionByName(words), h.harvest.crawl_queue, h.harvest.responses)
+    return requests.unfetched_terms(names.unionByName(words), h.harvest.crawl_queue, h.harvest.attempts)
 
 # --- hierarchy page -------------------------------------------------------------------------------------
 
@@ -491,16 +503,16 @@ def _transport(spark: SparkSession):
 
 
 def _known_responses(spark: SparkSession, h: Harvest, log: str | None) -> DataFrame:
-    """The harvest's responses and those that earlier runs appended to ``log``, if there are any."""
+    """The harvest's attempts and those that earlier runs appended to ``log``, if there are any."""
     from pyspark.errors import AnalysisException
     if log is None:
-        return h.responses
+        return h.attempts
     try:
-        return h.responses.unionByName(spark.read.parquet(log))
+        return h.attempts.unionByName(responses.attempts(spark.read.parquet(log)))
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        return h.responses
+        return h.attempts
 
 
 def refresh_responses(spark: SparkSession, folder: str, log: str | None = None, as_of=None, max_age=None,
@@ -571,12 +583,15 @@ def _run_stream(spark: SparkSession, folder: str) -> str:
     import os
 
     from dirharvest.session import output_dir
-    from dirharvest.streaming.responses import start
+    from dirharvest.streaming.responses import fold, start
 
     ship_package(spark)
     base = output_dir(spark, "stream")
-    start(spark, _stream_source(folder), os.path.join(base, "out"), os.path.join(base, "checkpoint")).awaitTermination()
-    return os.path.join(base, "out")
+    out = os.path.join(base, "out")
+    files = int(spark.conf.get("spark.dirharvest.stream.filesPerBatch", "200"))
+    start(spark, _stream_source(folder), out, os.path.join(base, "checkpoint"), max_files_per_trigger=files).awaitTermination()
+    fold(spark, out)
+    return out
 
 
 def stream_latest_responses(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,9 @@
 * ``crawl_runs``   one row per crawl run, with its state.
 * ``corrections``  hand-kept spelling fixes, in named sets, ordered by position.
 
+``attempts``, the log without its bodies, is read from the table that the setting ``spark.dirharvest.attempts`` names, if
+it is set, and else worked out from ``responses``.
+
 Reads are lazy: filters on ``endpoint`` and column selections reach the Parquet scan.
 """
 
@@ -14,6 +17,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dirharvest.operators import responses as log
+
 TABLES = ("responses", "crawl_queue", "crawl_runs", "corrections")
 
 
@@ -29,7 +34,14 @@ class Harvest:
     crawl_queue: DataFrame
     crawl_runs: DataFrame
     corrections: DataFrame
+    written_attempts: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Harvest":
-        return cls(**{name: read_table(spark, folder, name) for name in TABLES})
+        written = spark.conf.get("spark.dirharvest.attempts", None)
+        return cls(**{name: read_table(spark, folder, name) for name in TABLES},
+                   written_attempts=spark.read.parquet(written) if written else None)
+
+    @property
+    def attempts(self) -> DataFrame:
+        return log.attempts(self.responses) if self.written_attempts is None else self.written_attempts

@@ -147,6 +147,14 @@ def compact(spark: SparkSession, out: str, through: int) -> None:
     spark.createDataFrame([(through,)], "through long").write.mode("append").parquet(os.path.join(out, "bases"))
 
 
+def fold(spark: SparkSession, out: str) -> None:
+    """Bring the base tables up to date with every batch so far: one row per key, ready to read."""
+    batches = _read_or_none(spark, os.path.join(out, "attempts"))
+    newest = None if batches is None else batches.agg(F.max("batch")).first()[0]
+    if newest is not None:
+        compact(spark, out, newest)
+
+
 def resolved_latest(spark: SparkSession, out: str) -> DataFrame:
     """The latest successful response per (endpoint, key) over every batch written so far."""
     return latest_responses(_state(spark, out, "latest")).select(*LATEST_COLUMNS)

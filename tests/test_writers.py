@@ -85,6 +85,10 @@ def test_stream_restart_gives_the_batch_result(spark, compact_every):
     if compact_every:
         assert S._newest_base(spark, out) == 3  # batches 0-2, then 3 and 4: bases through 1 and 3
 
-    assert spark_bag(S.resolved_latest(spark, out)) == spark_bag(jobs.latest_responses(spark, folder))
+    latest = spark_bag(jobs.latest_responses(spark, folder))
+    assert spark_bag(S.resolved_latest(spark, out)) == latest
+    S.fold(spark, out)
+    table = spark.read.parquet(os.path.join(out, "base", f"through={S._newest_base(spark, out)}", "latest"))
+    assert spark_bag(table) == latest and spark_bag(S.resolved_latest(spark, out)) == latest
     corrections = spark.read.parquet(f"{folder}/corrections.parquet")
     assert spark_bag(S.resolved_rejects(spark, out, corrections)) == spark_bag(jobs.rejected_records(spark, folder))
