@@ -205,13 +205,6 @@ def building_field_rows(pages: DataFrame, keep=()) -> DataFrame:
     return rows.withColumn("_complete", complete)
 
 
-def building_fields(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The complete building pages, and the pages missing a field as rejects ('missing field')."""
-    rows = building_field_rows(pages)
-    bad = rejects(rows.where(~F.col("_complete")), "parse", "missing field")
-    return rows.where(F.col("_complete")).drop("_complete"), bad
-
-
 def sector_pages(latest: DataFrame) -> DataFrame:
     """Sector pages with an integer key, read once: endpoint, key, id_setor and the ``_rec`` struct."""
     pages = latest.where(F.col("endpoint") == config.SECTOR_PAGE).withColumn("id_setor", _id_key(False))

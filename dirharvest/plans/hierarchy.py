@@ -133,10 +133,6 @@ class Hierarchy:
         return self.region_items.select("endpoint", "key", "raj_sigla", "item",
                                         before.alias("_before"), after.alias("_after"))
 
-    @property
-    def item_rejects(self) -> DataFrame:
-        return X.rejects(self._split_items.where(F.col("_after").isNull()), "parse", "bad item")
-
     @cached_property
     def circuits(self) -> DataFrame:
         """Circuit table: (id_cj, cj_sigla, cj_nome, id_raj), district and circuit items alike."""
@@ -221,33 +217,24 @@ class Hierarchy:
     def _building_fields_all(self) -> DataFrame:
         return X.building_field_rows(self._building_pages)
 
-    @cached_property
-    def _building_fields(self):
-        rows = self._building_fields_all
-        return (rows.where(F.col("_complete")).drop("_complete"),
-                X.rejects(rows.where(~F.col("_complete")), "parse", "missing field"))
+    @property
+    def _building_fields(self) -> DataFrame:
+        return self._building_fields_all.where("_complete").drop("_complete")
 
     @property
     def building_fields(self) -> DataFrame:
         cols = ["id_imovel", "imovel"] + [name for _, name in config.BUILDING_LABELS]
-        return self._building_fields[0].select(*cols)
+        return self._building_fields.select(*cols)
 
     @cached_property
     def building_records(self) -> DataFrame:
         """Extracted building fields, trimmed, without placeholder pages; keeps endpoint and key."""
-        return trim_strings(self._building_fields[0]).where(~is_placeholder())
+        return trim_strings(self._building_fields).where(~is_placeholder())
 
     @cached_property
     def _building_typed(self) -> DataFrame:
         return typed_buildings(self.building_records, "endpoint", "key")
 
-    @property
-    def building_rejects(self) -> DataFrame:
-        t = self._building_typed
-        bad_count = X.rejects(t.where(F.col("num_varas_instaladas").isNull()), "clean", "bad count")
-        bad_address = X.rejects(t.where(F.col("_parts") > 3), "clean", "address parts")
-        return bad_count.unionByName(bad_address)
-
     @cached_property
     def building_details(self) -> DataFrame:
         return self._building_typed.where(is_clean()).select(*DETAIL_COLUMNS).distinct()
@@ -375,11 +362,6 @@ class Hierarchy:
     def unmatched(self) -> DataFrame:
         return Q.unmatched_keys(self.registry_misses, self.scraped_misses, self.building_misses, self.seat_misses)
 
-    @property
-    def parse_rejects(self) -> list[DataFrame]:
-        return [self._hits[1], self._registry[1], self._jurisdiction[1], self._building_fields[1],
-                self._blocks[1], self.item_rejects]
-
     @property
     def _hierarchy_page_rejects(self) -> DataFrame:
         """'bad block' and 'bad item' of the hierarchy pages, from one pass over the parsed pages."""
@@ -410,11 +392,15 @@ class Hierarchy:
         out = rows.select("endpoint", "key", F.explode(reasons).alias("_r"))
         return out.select("endpoint", "key", F.col("_r.stage").alias("stage"), F.col("_r.reason").alias("reason"))
 
+    @property
+    def page_rejects(self) -> list[DataFrame]:
+        """Parse and cleaning rejects, from one pass over each page type."""
+        return [self._hits[1], self._registry[1], self._jurisdiction[1], self._hierarchy_page_rejects,
+                self._building_page_rejects, self.sector_rejects]
+
     @property
     def rejects(self) -> DataFrame:
-        parts = [Q.fetch_failures(self.harvest.responses), self._hits[1], self._registry[1], self._jurisdiction[1],
-                 self._hierarchy_page_rejects, self._building_page_rejects, self.sector_rejects]
-        return Q.rejected_records(parts)
+        return Q.rejected_records([Q.fetch_failures(self.harvest.responses), *self.page_rejects])
 
     def sorted_building_catalog(self) -> DataFrame:
         return sort_by_id(self.building_catalog, "id_imovel", "imovel_tjsp")

@@ -177,5 +177,4 @@ def resolved_rejects(spark: SparkSession, out: str, corrections: DataFrame) -> D
     empty = spark.createDataFrame([], RESPONSE_SCHEMA)
     h = Hierarchy(Harvest(responses=empty, crawl_queue=empty, crawl_runs=empty, corrections=corrections),
                   latest=spark.read.parquet(path))
-    return rejected_records([resolved_fetch_failures(spark, out), *h.parse_rejects, h.building_rejects,
-                             h.sector_rejects])
+    return rejected_records([resolved_fetch_failures(spark, out), *h.page_rejects])
