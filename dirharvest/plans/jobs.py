@@ -45,14 +45,15 @@ def body_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fetch_attempts(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """The response log without its bodies, written to ``path`` (default: a new table). Once the setting
-    ``spark.dirharvest.attempts`` names it, monitoring and planning read no body; write it again when the log has grown."""
+    """The response log without its bodies, written to ``path``, which must not exist yet (default: a new table).
+    Once the setting ``spark.dirharvest.attempts`` names it, monitoring and planning read no body; write a new one when the
+    log has grown."""
     import os
 
     from dirharvest.session import output_dir
 
     path = path or os.path.join(output_dir(spark, "attempts"), "attempts")
-    responses.attempts(harvest(spark, folder).responses).distinct().write.mode("overwrite").parquet(path)
+    responses.attempts(harvest(spark, folder).responses).distinct().write.parquet(path)
     return spark.read.parquet(path)
 
 
