@@ -39,6 +39,9 @@ SCOPES = frozenset("article aside body div footer header main nav ol section tab
 NOT_TEXT = frozenset("aside button dialog footer form head iframe menu nav noscript object script select style svg template "
                      "textarea title".split())
 ARTICLE = frozenset("article main".split())
+# Parts of a text, as opposed to containers that may hold a whole one.
+TEXT_BLOCKS = frozenset("address blockquote caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 header hgroup hr li ol p pre "
+                        "summary tfoot th thead ul".split())
 # Words in class, id or role that mark what is not part of an article.
 NOT_ARTICLE_WORDS = frozenset(
     "ad ads advert advertisement alert breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
@@ -140,6 +143,13 @@ class Slot:
     pages: int = 1
     children: list["Slot"] = field(default_factory=list)
 
+    @property
+    def tag(self) -> str:
+        return self.kind.split(" ")[0]
+
+    def holds_article(self) -> bool:
+        return not self.boilerplate and (self.tag in ARTICLE or any(c.holds_article() for c in self.children))
+
     def varying(self) -> int:
         """Characters of changing text in this node and below, boilerplate aside."""
         if self.boilerplate:
@@ -210,14 +220,19 @@ def merge(a: Slot, b: Slot, same_page: bool = False) -> Slot:
 def content_path(wrapper: Slot) -> list[str]:
     """Kinds of the nodes from the page down to the slot that holds at least ``MOST_OF`` of the changing text.
 
-    When no text changes, as on a host with one page, all text counts.
+    The slot is a container, never one block of a text. Unless the way leads to an article element, it ends where counted
+    text stands beside the next container, such as the heading above a body. When no text changes, as on a host with one
+    page, all text counts.
     """
     amount = Slot.varying if wrapper.varying() else Slot.all_chars
     path, node, least = [], wrapper, MOST_OF * amount(wrapper)
     while node.children and (below := max(node.children, key=amount)) and amount(below) >= max(least, 1):
+        beside = amount(node) - sum(amount(c) for c in node.children if c.tag not in TEXT_BLOCKS)
+        if below.tag in TEXT_BLOCKS or (beside and not below.holds_article()):
+            break
         path.append(below.kind)
         node = below
-        if node.kind.split(" ")[0] in ARTICLE:
+        if node.tag in ARTICLE:
             break
     return path
 

@@ -1,6 +1,7 @@
 """Page texts, embedding groups, chat texts and components on small made-up tables, odd rows included."""
 
 import random
+from functools import reduce
 
 import numpy as np
 import pytest
@@ -27,6 +28,21 @@ def test_main_texts(spark):
     assert wrapper.main_texts(pages.limit(0)).count() == 0
 
 
+def texts_of(main: str, pages: int = 5) -> list[str]:
+    """Main texts of made-up pages of one host that fill ``main`` with their number."""
+    made = [PAGE.format(n=i, main=main.replace("{n}", str(i))) for i in range(pages)]
+    path = wrapper.content_path(reduce(wrapper.merge, [wrapper.outline(wrapper.read_page(html)) for html in made]))
+    return [wrapper.extract(html, path) for html in made]
+
+
+@pytest.mark.parametrize("pages", [1, 5])
+@pytest.mark.parametrize("body", ["{}", "<div class='body'>{}</div>"])
+def test_blocks_beside_the_paragraphs_stay(pages, body):
+    paragraphs = "<p>" + "Long text {n}. " * 40 + "</p><p>More {n}</p>"
+    main = "<div class='post'><h1>Head {n}</h1>" + body.format(paragraphs + "<ul><li>Item {n}</ul><blockquote>Quote {n}</blockquote>") + "</div>"
+    assert texts_of(main, pages) == [f"Head {i} " + f"Long text {i}. " * 40 + f"More {i} Item {i} Quote {i}" for i in range(pages)]
+
+
 def test_embedding_groups_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(40, 16))
