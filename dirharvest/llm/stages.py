@@ -5,10 +5,11 @@ A null id is an id like any other. Columns other than the id and the text pass t
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dirharvest.llm import language, quality, simhash
+from dirharvest.llm.staging import staged
 
 
 def _keep(docs: DataFrame, judged: Column, kept: Column) -> DataFrame:
@@ -29,13 +30,13 @@ def keep_good(docs: DataFrame, model: quality.AdditiveModel, least: float = 0.7,
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, id_column: str = "doc_id",
                        text_column: str = "text") -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id.
+    """One row of each near-duplicate group, the one with the smallest id; null ids come last.
 
-    Rows that share an id count as one document; the row with the smallest text stays.
+    Groups are made of rows, not of ids: rows that share an id, or have none, stay as long as their texts differ.
     """
-    groups = simhash.near_duplicates(docs, shingle_words, max_bits, id_column, text_column)
-    first = groups.where(F.col(id_column).eqNullSafe(F.col("component_id"))).select(F.col(id_column).alias("first"))
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.struct("*").alias("row"))
-    kept = rows.join(first, F.col("id").eqNullSafe(F.col("first")), "left_semi")
-    place = F.row_number().over(Window.partitionBy("id").orderBy("text"))
-    return kept.select("row", place.alias("place")).where("place = 1").select("row.*")
+    rows = staged(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")), "keyed-rows")
+    row_id, text = F.col("row")[id_column], F.col("row")[text_column]
+    place = F.struct(row_id.isNull().alias("unnamed"), row_id.alias("id"), "key")
+    groups = simhash.near_duplicates(rows.select(place.alias("place"), text.alias("text")), shingle_words, max_bits, "place", "text")
+    first = groups.where(F.col("place.key") == F.col("component_id.key")).select("place.key")
+    return rows.select("row", "key").join(first, "key", "left_semi").select("row.*")

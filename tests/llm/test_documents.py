@@ -72,6 +72,13 @@ def test_groups_and_their_representatives(docs, empty):
     assert simhash.near_duplicates(empty).count() == 0 and stages.keep_one_per_group(empty).count() == 0
 
 
+def test_rows_without_an_id_of_their_own_stay(spark):
+    x, y, *others = [" ".join(f"{name}{i}" for i in range(40)) for name in "xyabc"]
+    rows = [(5, x), (3, x), (5, y), (9, y), *[(None, text) for text in others], (None, x), (7, others[0])]
+    kept = stages.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(3, x), (5, y), (7, others[0]), (None, others[1]), (None, others[2])]))
+
+
 def test_every_token_is_packed_once(docs, empty, vocabulary, library):
     window = 64
     pieces = packing.pack(docs.where("doc_id IS NOT NULL").distinct(), vocabulary, window=window, pool_size=4).toPandas()
