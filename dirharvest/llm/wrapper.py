@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +39,8 @@ SCOPES = frozenset("article aside body div footer header main nav ol section tab
 # Elements that never hold article text.
 NOT_TEXT = frozenset("aside button dialog footer form head iframe menu nav noscript object script select style svg template "
                      "textarea title".split())
+# Of these and of elements marked by name, some hold the whole page.
+MAY_HOLD_ARTICLE = frozenset(["form"])
 ARTICLE = frozenset("article main".split())
 # Parts of a text, as opposed to containers that may hold a whole one.
 TEXT_BLOCKS = frozenset("address blockquote caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 header hgroup hr li ol p pre "
@@ -57,6 +60,7 @@ class Element:
     tag: str
     words: frozenset = frozenset()
     parts: list = field(default_factory=list)  # texts and elements in page order
+    place: int = 0  # hash of the kinds from the page down to here, set by ``outline``
 
     @property
     def kind(self) -> str:
@@ -112,8 +116,10 @@ def read_page(html: str | None) -> Element:
     return reader.root
 
 
-def text_of(element: Element, in_article: bool = False) -> str:
-    """The element's text without boilerplate inside it; white space runs are one space, blocks are parted by one."""
+def text_of(element: Element, in_article: bool = False, misjudged: frozenset = frozenset()) -> str:
+    """The element's text without boilerplate inside it; white space runs are one space, blocks are parted by one.
+
+    At the places in ``misjudged`` the host's wrapper overrules what an element's name says."""
     pieces: list[str] = []
     # a stack and not recursion: pages can nest deeper than Python may call
     waiting: list = [(element, in_article or element.tag in ARTICLE)]
@@ -122,7 +128,7 @@ def text_of(element: Element, in_article: bool = False) -> str:
         if isinstance(part, str):
             pieces.append(part)
             continue
-        if part is not element and part.is_boilerplate(inside):
+        if part is not element and part.is_boilerplate(inside) != (part.place in misjudged):
             pieces.append(" ")
             continue
         inside = inside or part.tag in ARTICLE
@@ -133,10 +139,11 @@ def text_of(element: Element, in_article: bool = False) -> str:
 
 @dataclass
 class Slot:
-    """A wrapper node: ``pages`` it occurred on, the ``digest`` of its own text while that is constant, else None, and the
+    """A wrapper node: its ``place``, ``pages`` it occurred on, the ``digest`` of its own text while that is constant, else None, and the
     characters of its own text seen so far."""
 
     kind: str
+    place: int
     boilerplate: bool
     digest: bytes | None
     chars: int
@@ -150,6 +157,21 @@ class Slot:
     def holds_article(self) -> bool:
         return not self.boilerplate and (self.tag in ARTICLE or any(c.holds_article() for c in self.children))
 
+    def unnamed_chars(self, changing: bool) -> int:
+        """Characters of text, or of ``changing`` text, in this node and below, whatever the names of the elements."""
+        if self.tag in NOT_TEXT - MAY_HOLD_ARTICLE:
+            return 0
+        own = self.chars if self.digest is None or not changing else 0
+        return own + sum(c.unnamed_chars(changing) for c in self.children)
+
+    def article_chars(self, changing: bool, named: bool) -> int:
+        """Characters in article elements, with or without those in elements marked as boilerplate by ``named``."""
+        if self.tag in NOT_TEXT - MAY_HOLD_ARTICLE or (self.boilerplate and not named):
+            return 0
+        if self.tag in ARTICLE:
+            return self.unnamed_chars(changing)
+        return sum(c.article_chars(changing, named) for c in self.children)
+
     def varying(self) -> int:
         """Characters of changing text in this node and below, boilerplate aside."""
         if self.boilerplate:
@@ -163,24 +185,29 @@ class Slot:
 DEEPEST = 40
 
 
-def outline(element: Element, in_article: bool = False, depth: int = 0) -> Slot:
-    """A page's wrapper: block elements, with the text of inline ones as their own. Below ``DEEPEST`` levels or inside
-    an article only the text counts."""
+def outline(element: Element, in_article: bool = False, depth: int = 0, above: int = 0) -> Slot:
+    """A page's wrapper: block elements, with the text of inline ones as their own. Below ``DEEPEST`` levels only the text
+    counts. In an article, where blocks follow each other in any order, all of a kind are one node and nodes are sorted."""
     inside = in_article or element.tag in ARTICLE
-    own, children = [], []
+    own, children, by_kind = [], [], {}
+    kind = element.kind
+    element.place = xxhash.xxh64_intdigest(kind, above) >> 1
     for part in element.parts:
         if isinstance(part, str):
             own.append(part)
-        elif part.tag in INLINE or inside or depth >= DEEPEST:
+        elif part.tag in INLINE or depth >= DEEPEST:
             own.append(text_of(part, inside))
         else:
-            child = outline(part, inside, depth + 1)
-            if children and children[-1].kind == child.kind:
+            child = outline(part, inside, depth + 1, element.place)
+            if inside:
+                by_kind[child.kind] = merge(by_kind[child.kind], child, same_page=True) if child.kind in by_kind else child
+            elif children and children[-1].kind == child.kind:
                 children[-1] = merge(children[-1], child, same_page=True)
             else:
                 children.append(child)
     text = " ".join("".join(own).split())
-    return Slot(element.kind, element.is_boilerplate(in_article), hashlib.md5(text.encode()).digest(), len(text), 1, children)
+    children += [by_kind[k] for k in sorted(by_kind)]
+    return Slot(kind, element.place, element.is_boilerplate(in_article), hashlib.md5(text.encode()).digest(), len(text), 1, children)
 
 
 def matched(a: list[Slot], b: list[Slot]) -> tuple[int, list[tuple[int, int]]]:
@@ -214,7 +241,44 @@ def merge(a: Slot, b: Slot, same_page: bool = False) -> Slot:
         if x < len(a.children):
             children.append(merge(a.children[x], b.children[y], same_page))
         i, j = x + 1, y + 1
-    return Slot(a.kind, a.boilerplate, digest, a.chars + b.chars, pages, children)
+    return Slot(a.kind, a.place, a.boilerplate, digest, a.chars + b.chars, pages, children)
+
+
+def overrule_names(scope: Slot, changing: bool) -> list[int]:
+    """Places of nodes that are marked as boilerplate but hold the articles; their marks are cleared.
+
+    Such a node holds more text in article elements than all unmarked ones do, or most of the text in ``scope``, which is the
+    page or an article.
+    """
+    articles = sum(c.article_chars(changing, named=False) for c in scope.children)
+    least = (MOST_OF if articles else 0.5) * scope.unnamed_chars(changing)
+    cleared, waiting = [], list(scope.children)
+    while waiting:
+        node = waiting.pop()
+        if node.boilerplate and node.tag not in NOT_TEXT - MAY_HOLD_ARTICLE and (
+                node.article_chars(changing, named=True) > articles or node.unnamed_chars(changing) > least):
+            node.boilerplate = False
+            cleared.append(node.place)
+        if not node.boilerplate:
+            if node.tag in ARTICLE:
+                cleared += overrule_names(node, changing)
+            else:
+                waiting += node.children
+    return cleared
+
+
+@dataclass
+class Rules:
+    """Where a host's pages hold their text: the ``path`` to the slot, and places whose names mislead."""
+
+    path: list[str]
+    misjudged: frozenset
+
+
+def rules_of(wrapper: Slot) -> Rules:
+    """The rules of a finished wrapper."""
+    misjudged = overrule_names(wrapper, changing=wrapper.unnamed_chars(changing=True) > 0)
+    return Rules(content_path(wrapper), frozenset(misjudged))
 
 
 def content_path(wrapper: Slot) -> list[str]:
@@ -237,20 +301,18 @@ def content_path(wrapper: Slot) -> list[str]:
     return path
 
 
-def extract(html: str | None, path: list[str] | None) -> str:
-    """The text in the slot that ``path`` leads to; a page without that slot is its own wrapper."""
+def extract(html: str | None, rules: Rules | None) -> str:
+    """The text in the slot that ``rules`` lead to; a page without that slot is its own wrapper."""
     page = read_page(html)
+    own = outline(page)
 
-    def follow(steps: list[str]) -> list[Element]:
+    def read(rules: Rules) -> str:
         found = [page]
-        for kind in steps:
+        for kind in rules.path:
             found = [part for element in found for part in element.parts if isinstance(part, Element) and part.kind == kind]
-        return found
+        return " ".join(filter(None, (text_of(slot, misjudged=rules.misjudged) for slot in found)))
 
-    slots = follow(path) if path else []
-    if not any(text := [text_of(slot) for slot in slots]):
-        text = [text_of(slot) for slot in follow(content_path(outline(page)))]
-    return " ".join(filter(None, text))
+    return (read(rules) if rules and rules.path else "") or read(rules_of(own))
 
 
 def host(url: Column) -> Column:
@@ -259,7 +321,7 @@ def host(url: Column) -> Column:
 
 
 def induce(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
-    """The content path of every host: ``host``, ``path``."""
+    """The rules of every host: ``host``, ``rules`` (pickled)."""
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         wrappers: dict[str, Slot] = {}
         for batch in batches:
@@ -273,10 +335,10 @@ def induce(pages: DataFrame, url_column: str = "url", html_column: str = "html")
         whole = None
         for part in map(pickle.loads, parts["wrapper"]):
             whole = merge(whole, part) if whole else part
-        return pd.DataFrame({"host": parts["host"][:1], "path": [content_path(whole)]})
+        return pd.DataFrame({"host": parts["host"][:1], "rules": [pickle.dumps(rules_of(whole))]})
 
     named = pages.select(host(F.col(url_column)).alias("host"), F.col(html_column).alias("html"))
-    return named.mapInPandas(fold, "host string, wrapper binary").groupBy("host").applyInPandas(join, "host string, path array<string>")
+    return named.mapInPandas(fold, "host string, wrapper binary").groupBy("host").applyInPandas(join, "host string, rules binary")
 
 
 def main_texts(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
@@ -286,11 +348,11 @@ def main_texts(pages: DataFrame, id_column: str = "page_id", url_column: str = "
     wrapper. Repeated rows are read one by one, null ids are kept, and other columns are ignored.
     """
     @F.pandas_udf("string")
-    def of_pages(pages: pd.Series, paths: pd.Series) -> pd.Series:
-        return pd.Series([extract(html, list(path) if path is not None else None) for html, path in zip(pages, paths)], dtype=object)
+    def of_pages(pages: pd.Series, rules: pd.Series) -> pd.Series:
+        return pd.Series([extract(html, pickle.loads(r) if r is not None else None) for html, r in zip(pages, rules)], dtype=object)
 
-    paths = staged(induce(pages, url_column, html_column), "wrappers")
+    rules = staged(induce(pages, url_column, html_column), "wrappers")
     named = pages.select(F.col(id_column), F.col(url_column), F.col(html_column).alias("html_"), host(F.col(url_column)).alias("host_"))
-    joined = named.join(paths, F.col("host_") == F.col("host"), "left")
-    found = joined.select(id_column, url_column, of_pages.asNondeterministic()("html_", "path").alias("text"))
+    joined = named.join(rules, F.col("host_") == F.col("host"), "left")
+    found = joined.select(id_column, url_column, of_pages.asNondeterministic()("html_", "rules").alias("text"))
     return found.withColumn("n_chars", F.char_length("text").cast("long"))

@@ -31,8 +31,8 @@ def test_main_texts(spark):
 def texts_of(main: str, pages: int = 5) -> list[str]:
     """Main texts of made-up pages of one host that fill ``main`` with their number."""
     made = [PAGE.format(n=i, main=main.replace("{n}", str(i))) for i in range(pages)]
-    path = wrapper.content_path(reduce(wrapper.merge, [wrapper.outline(wrapper.read_page(html)) for html in made]))
-    return [wrapper.extract(html, path) for html in made]
+    rules = wrapper.rules_of(reduce(wrapper.merge, [wrapper.outline(wrapper.read_page(html)) for html in made]))
+    return [wrapper.extract(html, rules) for html in made]
 
 
 @pytest.mark.parametrize("pages", [1, 5])
@@ -43,6 +43,17 @@ def test_blocks_beside_the_paragraphs_stay(pages, body):
     assert texts_of(main, pages) == [f"Head {i} " + f"Long text {i}. " * 40 + f"More {i} Item {i} Quote {i}" for i in range(pages)]
 
 
+@pytest.mark.parametrize("pages", [1, 5])
+@pytest.mark.parametrize("main", [
+    "<div class='layout with-sidebar'>{}<div class='sidebar'>Links {{n}}</div></div>",
+    "<div class='layout with-sidebar'><article>{}</article><div class='sidebar'>Links {{n}}</div></div>",
+    "<article class='post comments-open'>{}<div class='share'>Send {{n}}</div></article>",
+    "<article><div class='text share-on'>{}</div></article><div class='related'><article>Other {{n}}</article></div>"])
+def test_one_word_in_a_name_hides_no_article(main, pages):
+    found = texts_of(main.format("<h1>Head {n}</h1><p>" + "Text {n}. " * 20 + "</p>"), pages)
+    assert found == [f"Head {i} " + (f"Text {i}. " * 20).strip() for i in range(pages)]
+
+
 def test_embedding_groups_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(40, 16))
