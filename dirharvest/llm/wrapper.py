@@ -3,7 +3,7 @@
 Pages of one host share a template. Their element trees are aligned by simple tree matching, page by page, into one wrapper
 per host: a tree whose nodes remember on how many pages they occurred and whether their text ever changed. Nodes with constant
 text are template; the smallest node that holds the changing text, menus and the like aside, is the slot that the host fills
-with its articles. A page's text is what stands in that slot.
+with its articles. A page's text is what stands in that slot, without the texts that most pages of the host repeat there.
 
 Each task folds the pages it reads into small wrappers, and only those meet per host, so a large host costs no more
 than a small one. Runs of like siblings are one node, which bounds a wrapper by the variety of its pages, not their length.
@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import pickle
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -52,6 +53,9 @@ NOT_ARTICLE_WORDS = frozenset(
     "search share sharing sidebar social sponsor sponsored subscribe widget".split())
 PAGE_HEADER_WORDS = frozenset("banner header masthead".split())
 MOST_OF = 0.9
+# A text is constant if it stands at its place on most pages and on this many at least, judged by so many pages a node.
+SEVERAL = 3
+COMPARED = 16
 WORD = re.compile(r"[a-z]+")
 
 
@@ -61,6 +65,7 @@ class Element:
     words: frozenset = frozenset()
     parts: list = field(default_factory=list)  # texts and elements in page order
     place: int = 0  # hash of the kinds from the page down to here, set by ``outline``
+    own: int = 0  # hash of the place and the text outside of inner blocks, set by ``outline``; 0 without text
 
     @property
     def kind(self) -> str:
@@ -116,10 +121,12 @@ def read_page(html: str | None) -> Element:
     return reader.root
 
 
-def text_of(element: Element, in_article: bool = False, misjudged: frozenset = frozenset()) -> str:
+def text_of(element: Element, in_article: bool = False, misjudged: frozenset = frozenset(),
+            constant: frozenset = frozenset()) -> str:
     """The element's text without boilerplate inside it; white space runs are one space, blocks are parted by one.
 
-    At the places in ``misjudged`` the host's wrapper overrules what an element's name says."""
+    At the places in ``misjudged`` the host's wrapper overrules what an element's name says. Own
+    texts in ``constant`` are left out."""
     pieces: list[str] = []
     # a stack and not recursion: pages can nest deeper than Python may call
     waiting: list = [(element, in_article or element.tag in ARTICLE)]
@@ -133,14 +140,17 @@ def text_of(element: Element, in_article: bool = False, misjudged: frozenset = f
             continue
         inside = inside or part.tag in ARTICLE
         edge = [] if part.tag in INLINE else [(" ", inside)]
-        waiting += edge + [(child, inside) for child in reversed(part.parts)] + edge
+        parts = part.parts
+        if part.own in constant:
+            parts = [child for child in parts if isinstance(child, Element) and child.tag not in INLINE]
+        waiting += edge + [(child, inside) for child in reversed(parts)] + edge
     return " ".join("".join(pieces).split())
 
 
 @dataclass
 class Slot:
-    """A wrapper node: its ``place``, ``pages`` it occurred on, the ``digest`` of its own text while that is constant, else None, and the
-    characters of its own text seen so far."""
+    """A wrapper node: its ``place``, ``pages`` it occurred on, the ``digest`` of its own text while that is constant, else None, the
+    characters of its own text seen so far, and the hashes of its own ``texts`` on the ``COMPARED`` pages with the smallest keys."""
 
     kind: str
     place: int
@@ -149,6 +159,7 @@ class Slot:
     chars: int
     pages: int = 1
     children: list["Slot"] = field(default_factory=list)
+    texts: dict[int, set] = field(default_factory=dict)
 
     @property
     def tag(self) -> str:
@@ -185,9 +196,10 @@ class Slot:
 DEEPEST = 40
 
 
-def outline(element: Element, in_article: bool = False, depth: int = 0, above: int = 0) -> Slot:
+def outline(element: Element, in_article: bool = False, depth: int = 0, above: int = 0, page: int = 0) -> Slot:
     """A page's wrapper: block elements, with the text of inline ones as their own. Below ``DEEPEST`` levels only the text
-    counts. In an article, where blocks follow each other in any order, all of a kind are one node and nodes are sorted."""
+    counts. In an article, where blocks follow each other in any order, all of a kind are one node and nodes are sorted. ``page`` is
+    the page's key: copies of a page share it and count once where texts are compared."""
     inside = in_article or element.tag in ARTICLE
     own, children, by_kind = [], [], {}
     kind = element.kind
@@ -198,7 +210,7 @@ def outline(element: Element, in_article: bool = False, depth: int = 0, above: i
         elif part.tag in INLINE or depth >= DEEPEST:
             own.append(text_of(part, inside))
         else:
-            child = outline(part, inside, depth + 1, element.place)
+            child = outline(part, inside, depth + 1, element.place, page)
             if inside:
                 by_kind[child.kind] = merge(by_kind[child.kind], child, same_page=True) if child.kind in by_kind else child
             elif children and children[-1].kind == child.kind:
@@ -206,12 +218,17 @@ def outline(element: Element, in_article: bool = False, depth: int = 0, above: i
             else:
                 children.append(child)
     text = " ".join("".join(own).split())
+    if text and depth < DEEPEST:
+        element.own = xxhash.xxh64_intdigest(text, element.place) | 1
     children += [by_kind[k] for k in sorted(by_kind)]
-    return Slot(kind, element.place, element.is_boilerplate(in_article), hashlib.md5(text.encode()).digest(), len(text), 1, children)
+    return Slot(kind, element.place, element.is_boilerplate(in_article), hashlib.md5(text.encode()).digest(), len(text), 1, children,
+                {page: {element.own} if element.own else set()})
 
 
 def matched(a: list[Slot], b: list[Slot]) -> tuple[int, list[tuple[int, int]]]:
     """Simple tree matching of two child lists: the most nodes that can be paired in order, and the pairs at this level."""
+    if not a or not b:
+        return 0, []
     best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     weight = [[1 + matched(x.children, y.children)[0] if x.kind == y.kind else 0 for y in b] for x in a]
     for i, row in enumerate(weight, 1):
@@ -230,7 +247,7 @@ def matched(a: list[Slot], b: list[Slot]) -> tuple[int, list[tuple[int, int]]]:
 
 
 def merge(a: Slot, b: Slot, same_page: bool = False) -> Slot:
-    """Both wrappers aligned into one; nodes without a partner are kept in order."""
+    """Both wrappers aligned into one, which uses them up; nodes without a partner are kept in order."""
     if same_page:
         digest, pages = hashlib.md5(a.digest + b.digest).digest(), a.pages
     else:
@@ -241,7 +258,15 @@ def merge(a: Slot, b: Slot, same_page: bool = False) -> Slot:
         if x < len(a.children):
             children.append(merge(a.children[x], b.children[y], same_page))
         i, j = x + 1, y + 1
-    return Slot(a.kind, a.place, a.boilerplate, digest, a.chars + b.chars, pages, children)
+    texts = a.texts
+    for page, own in b.texts.items():
+        if page in texts:
+            texts[page].update(own)
+        else:
+            texts[page] = own
+    if len(texts) > COMPARED:
+        texts = {page: texts[page] for page in sorted(texts)[:COMPARED]}
+    return Slot(a.kind, a.place, a.boilerplate, digest, a.chars + b.chars, pages, children, texts)
 
 
 def overrule_names(scope: Slot, changing: bool) -> list[int]:
@@ -267,18 +292,45 @@ def overrule_names(scope: Slot, changing: bool) -> list[int]:
     return cleared
 
 
+def beside_articles(slot: Slot) -> list[int]:
+    """Places of containers that stand beside the articles in ``slot``, such as lists of other stories.
+
+    There are none unless the articles hold most of the slot's text.
+    """
+    amount = Slot.varying if slot.varying() else Slot.all_chars
+    holding = [c for c in slot.children if c.holds_article()]
+    if slot.tag == "article" or 2 * sum(map(amount, holding)) <= amount(slot):
+        return []
+    others = [c.place for c in slot.children if not (c.boilerplate or c.holds_article() or c.tag in TEXT_BLOCKS)]
+    return others + [place for c in holding for place in beside_articles(c)]
+
+
+def constant_texts(node: Slot) -> set[int]:
+    """Hashes of the texts that most pages repeat at their place, in ``node`` and below."""
+    counts = Counter(own for page in node.texts.values() for own in page)
+    found = {own for own, n in counts.items() if n >= SEVERAL and 2 * n > len(node.texts)}
+    return found.union(*map(constant_texts, node.children))
+
+
 @dataclass
 class Rules:
-    """Where a host's pages hold their text: the ``path`` to the slot, and places whose names mislead."""
+    """Where a host's pages hold their text: the ``path`` to the slot, places that are boilerplate though their names do not
+    say so or the reverse, and hashes of ``constant`` texts."""
 
     path: list[str]
     misjudged: frozenset
+    constant: frozenset
 
 
 def rules_of(wrapper: Slot) -> Rules:
     """The rules of a finished wrapper."""
-    misjudged = overrule_names(wrapper, changing=wrapper.unnamed_chars(changing=True) > 0)
-    return Rules(content_path(wrapper), frozenset(misjudged))
+    misjudged = overrule_names(wrapper, changing=wrapper.varying() > 0)
+    path, slots = content_path(wrapper), [wrapper]
+    for kind in path:
+        slots = [c for slot in slots for c in slot.children if c.kind == kind]
+    # a place can have several nodes, and its mark is turned once
+    beside = {place for slot in slots for place in beside_articles(slot)}
+    return Rules(path, frozenset(beside.symmetric_difference(misjudged)), frozenset().union(*map(constant_texts, slots)))
 
 
 def content_path(wrapper: Slot) -> list[str]:
@@ -302,17 +354,26 @@ def content_path(wrapper: Slot) -> list[str]:
 
 
 def extract(html: str | None, rules: Rules | None) -> str:
-    """The text in the slot that ``rules`` lead to; a page without that slot is its own wrapper."""
+    """The text in the slot that ``rules`` lead to; a page without that slot is its own wrapper.
+
+    A page of nothing but constant texts is a copy of others and keeps them.
+    """
     page = read_page(html)
-    own = outline(page)
 
     def read(rules: Rules) -> str:
         found = [page]
         for kind in rules.path:
             found = [part for element in found for part in element.parts if isinstance(part, Element) and part.kind == kind]
-        return " ".join(filter(None, (text_of(slot, misjudged=rules.misjudged) for slot in found)))
+        whole = (" ".join(filter(None, (text_of(slot, False, rules.misjudged, constant) for slot in found)))
+                 for constant in (rules.constant, frozenset()))
+        return next(filter(None, whole), "")
 
-    return (read(rules) if rules and rules.path else "") or read(rules_of(own))
+    if rules and rules.path:
+        if rules.misjudged or rules.constant:
+            outline(page)  # sets the places and hashes that these rules speak of
+        if text := read(rules):
+            return text
+    return read(rules_of(outline(page)))
 
 
 def host(url: Column) -> Column:
@@ -325,8 +386,8 @@ def induce(pages: DataFrame, url_column: str = "url", html_column: str = "html")
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         wrappers: dict[str, Slot] = {}
         for batch in batches:
-            for name, html in zip(batch["host"], batch["html"]):
-                own = outline(read_page(html))
+            for name, url, html in zip(batch["host"], batch["url"], batch["html"]):
+                own = outline(read_page(html), page=xxhash.xxh64_intdigest(url or html or ""))
                 wrappers[name] = merge(wrappers[name], own) if name in wrappers else own
         if wrappers:
             yield pd.DataFrame({"host": list(wrappers), "wrapper": [pickle.dumps(w) for w in wrappers.values()]})
@@ -337,7 +398,7 @@ def induce(pages: DataFrame, url_column: str = "url", html_column: str = "html")
             whole = merge(whole, part) if whole else part
         return pd.DataFrame({"host": parts["host"][:1], "rules": [pickle.dumps(rules_of(whole))]})
 
-    named = pages.select(host(F.col(url_column)).alias("host"), F.col(html_column).alias("html"))
+    named = pages.select(host(F.col(url_column)).alias("host"), F.col(url_column).alias("url"), F.col(html_column).alias("html"))
     return named.mapInPandas(fold, "host string, wrapper binary").groupBy("host").applyInPandas(join, "host string, rules binary")
 
 

@@ -31,7 +31,7 @@ def test_main_texts(spark):
 def texts_of(main: str, pages: int = 5) -> list[str]:
     """Main texts of made-up pages of one host that fill ``main`` with their number."""
     made = [PAGE.format(n=i, main=main.replace("{n}", str(i))) for i in range(pages)]
-    rules = wrapper.rules_of(reduce(wrapper.merge, [wrapper.outline(wrapper.read_page(html)) for html in made]))
+    rules = wrapper.rules_of(reduce(wrapper.merge, [wrapper.outline(wrapper.read_page(html), page=i) for i, html in enumerate(made)]))
     return [wrapper.extract(html, rules) for html in made]
 
 
@@ -54,6 +54,19 @@ def test_one_word_in_a_name_hides_no_article(main, pages):
     assert found == [f"Head {i} " + (f"Text {i}. " * 20).strip() for i in range(pages)]
 
 
+@pytest.mark.parametrize("main", [
+    "<main><h1>Head {n}</h1><article>{}</article><section>More stories <p>Other {n}</p></section></main>",
+    "<article><h1>Head {n}</h1>{}<div>Call us <b>now</b></div></article>",
+    "<div class='post'><h1>Head {n}</h1>{}<div>Call us <b>now</b></div></div>"])
+def test_constant_texts_and_other_stories_go(main):
+    found = texts_of(main.replace("{}", "<p>Text {n}</p><p>Write to us.</p><ul><li>Item {n}</ul>"))
+    assert found == [f"Head {i} Text {i} Item {i}" for i in range(5)]
+
+
+def test_copies_of_one_page_keep_their_text():
+    assert texts_of("<article><h1>Head</h1><p>Text</p></article>") == ["Head Text"] * 5
+
+
 def test_embedding_groups_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(40, 16))
