@@ -3,7 +3,7 @@
 Pages of one host share a template. Their element trees are aligned by simple tree matching, page by page, into one wrapper
 per host: a tree whose nodes remember on how many pages they occurred and whether their text ever changed. Nodes with constant
 text are template; the smallest node that holds the changing text, menus and the like aside, is the slot that the host fills
-with its articles. A page's text is what stands in that slot, without the texts that most pages of the host repeat there.
+with its articles. A page's text is what stands in that slot, without the nodes there whose text is constant.
 
 Each task folds the pages it reads into small wrappers, and only those meet per host, so a large host costs no more
 than a small one. Runs of like siblings are one node, which bounds a wrapper by the variety of its pages, not their length.
@@ -53,7 +53,7 @@ NOT_ARTICLE_WORDS = frozenset(
     "search share sharing sidebar social sponsor sponsored subscribe widget".split())
 PAGE_HEADER_WORDS = frozenset("banner header masthead".split())
 MOST_OF = 0.9
-# A text is constant if it stands at its place on most pages and on this many at least, judged by so many pages a node.
+# A node is constant if its text is the same on most of its pages and on this many at least, judged by so many pages a node.
 SEVERAL = 3
 COMPARED = 16
 WORD = re.compile(r"[a-z]+")
@@ -295,20 +295,23 @@ def overrule_names(scope: Slot, changing: bool) -> list[int]:
 def beside_articles(slot: Slot) -> list[int]:
     """Places of containers that stand beside the articles in ``slot``, such as lists of other stories.
 
-    There are none unless the articles hold most of the slot's text.
+    There are none unless the articles hold more text than they do.
     """
     amount = Slot.varying if slot.varying() else Slot.all_chars
     holding = [c for c in slot.children if c.holds_article()]
-    if slot.tag == "article" or 2 * sum(map(amount, holding)) <= amount(slot):
+    others = [c for c in slot.children if not (c.boilerplate or c.holds_article() or c.tag in TEXT_BLOCKS)]
+    if slot.tag == "article" or sum(map(amount, holding)) <= sum(map(amount, others)):
         return []
-    others = [c.place for c in slot.children if not (c.boilerplate or c.holds_article() or c.tag in TEXT_BLOCKS)]
-    return others + [place for c in holding for place in beside_articles(c)]
+    return [c.place for c in others] + [place for c in holding for place in beside_articles(c)]
 
 
 def constant_texts(node: Slot) -> set[int]:
-    """Hashes of the texts that most pages repeat at their place, in ``node`` and below."""
-    counts = Counter(own for page in node.texts.values() for own in page)
-    found = {own for own, n in counts.items() if n >= SEVERAL and 2 * n > len(node.texts)}
+    """Hashes of the texts of constant nodes, in ``node`` and below.
+
+    Like siblings are one node: a paragraph that every page repeats among changing ones of its kind is part of the article.
+    """
+    counts = Counter(map(frozenset, node.texts.values()))
+    found = {own for texts, n in counts.items() if n >= SEVERAL and 2 * n > len(node.texts) for own in texts}
     return found.union(*map(constant_texts, node.children))
 
 

@@ -59,7 +59,7 @@ def test_one_word_in_a_name_hides_no_article(main, pages):
     "<article><h1>Head {n}</h1>{}<div>Call us <b>now</b></div></article>",
     "<div class='post'><h1>Head {n}</h1>{}<div>Call us <b>now</b></div></div>"])
 def test_constant_texts_and_other_stories_go(main):
-    found = texts_of(main.replace("{}", "<p>Text {n}</p><p>Write to us.</p><ul><li>Item {n}</ul>"))
+    found = texts_of(main.replace("{}", "<p>Text {n}</p><p class='hint'>Write to us.</p><ul><li>Item {n}</ul>"))
     assert found == [f"Head {i} Text {i} Item {i}" for i in range(5)]
 
 
