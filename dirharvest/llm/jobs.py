@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import string
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dirharvest.llm import (bpe, chat, edits, language, packing, quality, repetition, sampling, simhash, tokens, vectors,
-                            wrapper)
+from dirharvest.llm import (bpe, chat, edits, language, manifest, packing, passages, quality, repetition, sampling, simhash,
+                            tokens, vectors, whitening, wrapper)
 from dirharvest.session import ship_package
 from dirharvest.sources.tables import read_table
 
@@ -74,3 +76,36 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Links and near-duplicate group of every embedding."""
     return vectors.near_duplicates(corpus(spark, folder, "embeddings"), least=0.9)
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle manifest of all documents by source, with each document's proof. As a test of the proofs, the text of about a
+    fifth of the documents is lower-cased (A-Z) before it is checked against the manifest, which ``verified`` must show."""
+    columns = ("doc_id", "source", "lang", "n_chars")
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    leaves = corpus(spark, folder).select(
+        "doc_id", "source", manifest.leaf_digest(*columns, "text").alias("leaf"),
+        F.when(tampered, manifest.leaf_digest(*columns, lowered)).alias("altered"))
+    proven = manifest.prove(leaves, group="source", order="doc_id").withColumn("checked", F.coalesce("altered", "leaf"))
+    proven = proven.select("doc_id", "leaf", "subroot", "root", manifest.path_digest("path").alias("proof_sha256"),
+                           manifest.fold("checked", "path").alias("folded_root"))
+    return proven.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the eight directions in which embeddings vary most."""
+    def fixed_point(entry: Column) -> Column:
+        number = entry.cast("double")
+        return F.when(F.abs(number) < float("inf"), F.try_add(F.floor(number * 1024), F.lit(100000)))
+
+    vectors = corpus(spark, folder, "embeddings").select("vec_id", F.transform("embedding", fixed_point).alias("vector"))
+    placed = whitening.whiten(vectors, "vec_id", "vector", most=8)
+    return placed.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 35 words or more that occur more than once."""
+    kept = passages.remove_repeats(corpus(spark, folder).select("doc_id", "text"), least=35)
+    removed = F.aggregate("kept.removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return kept.select("doc_id", "kept.n_words", removed.alias("n_removed"), F.sha2("kept.text", 256).alias("kept_sha256"))
