@@ -100,22 +100,20 @@ def _signed(hashes: np.ndarray) -> pa.Array:
 
 def anchors(docs: DataFrame, least: int) -> DataFrame:
     """The anchors of all documents (``key``, ``text``): place ``at``, hashes of the ``anchor`` and of the ``stretch`` that
-    holds it, and where that starts and ends."""
+    holds it."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, windows, rows in _blocks(batches, least):
             at = np.unique(windows.anchors)
             text = windows.text_of[at]
-            first, seed, reach = windows.firsts[text], windows.seed, windows.reach
-            start = np.maximum(at - reach, first)
-            end = np.minimum(at + seed + reach, windows.ends[text])
+            start = np.maximum(at - windows.reach, windows.firsts[text])
+            end = np.minimum(at + windows.seed + windows.reach, windows.ends[text])
             # stretches cut short by the ends of a text are others than whole ones, so their place in them counts
             stretch = _mixed(windows.hashes(start, end - start) + (at - start).astype(np.uint64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key").take(pa.array(rows[text])), pa.array(at - first), _signed(windows.hashes(at, seed)),
-                 _signed(stretch), pa.array(start - first), pa.array(end - first)],
-                names=["key", "at", "anchor", "stretch", "start", "end"])
+                [batch.column("key").take(pa.array(rows[text])), pa.array((at - windows.firsts[text]).astype(np.int32)),
+                 _signed(windows.hashes(at, windows.seed)), _signed(stretch)], names=["key", "at", "anchor", "stretch"])
 
-    return docs.mapInArrow(find, "key long, at long, anchor long, stretch long, start long, end long")
+    return docs.mapInArrow(find, "key long, at int, anchor long, stretch long")
 
 
 def windows_at(docs: DataFrame, least: int) -> DataFrame:
@@ -130,23 +128,27 @@ def windows_at(docs: DataFrame, least: int) -> DataFrame:
             text = windows.text_of[start]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key").take(pa.array(rows[text])), _signed(windows.hashes(anchor, windows.seed)),
-                 _signed(windows.hashes(start, least)), pa.array(start - windows.firsts[text])],
+                 _signed(windows.hashes(start, least)), pa.array((start - windows.firsts[text]).astype(np.int32))],
                 names=["key", "anchor", "window", "start"])
 
-    return docs.mapInArrow(find, "key long, anchor long, window long, start long")
+    return docs.mapInArrow(find, "key long, anchor long, window long, start int")
 
 
 def repeated_spans(docs: DataFrame, least: int) -> DataFrame:
     """Stretches (``start`` to ``end``, in words) of the documents (``key``, ``text``) that lie in repeated passages.
 
-    Together they cover exactly the words of all repeated passages. They may overlap.
+    Together they cover exactly the words of all repeated passages. They may overlap and reach beyond the ends of a text.
     """
     found = staged(anchors(docs, least), "anchors")
-    stretches = staged(found.groupBy("anchor", "stretch").agg(
+    repeated = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    shared = staged(found.join(repeated, "anchor", "left_semi"), "shared-anchors")
+    stretches = staged(shared.groupBy("anchor", "stretch").agg(
         F.count("*").alias("n"), F.min(F.struct("key", "at")).alias("one")), "stretches")
-    whole = found.join(stretches.where("n > 1"), ["anchor", "stretch"], "left_semi").select("key", "start", "end")
+    reach = least - least // 2 - 1
+    whole = shared.join(stretches.where("n > 1"), ["anchor", "stretch"], "left_semi").select(
+        "key", F.greatest(F.col("at") - reach, F.lit(0)).alias("start"), (F.col("at") + least).alias("end"))
 
-    varied = stretches.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    varied = stretches.where("n = 1").select("anchor").distinct()
     compared = stretches.join(varied, "anchor", "left_semi").select("one.*").groupBy("key").agg(F.collect_list("at").alias("at"))
     windows = staged(windows_at(docs.join(compared, "key"), least), "windows")
     common = windows.groupBy("anchor", "window").agg(F.count("*").alias("n")).where("n > 1")
@@ -169,22 +171,23 @@ def _without(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
                 stays[max(start - n, 0):max(end - n, 0)] = False
             kept += [b" ".join(compress(words, stays))] if stays.any() else []
             n += len(words)
-        rows.append((b" ".join(kept).decode(), n, [{"start": a, "end": b} for a, b in passages]))
+        rows.append((b" ".join(kept).decode(), n, [{"start": a, "end": min(b, n)} for a, b in passages]))
     return pd.DataFrame(rows, columns=["text", "n_words", "removed"])
 
 
-def remove_repeats(docs: DataFrame, least: int = 35, text_column: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, least: int = 35, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` without the words of repeated passages: struct ``kept`` with the new ``text``, ``n_words`` of the old one and
     the maximal passages ``removed`` from it (``start`` and ``end`` in words).
 
     All copies of a passage go, the first one too. What is repeated is judged on the given texts, not on what is left of
     them. Kept words are joined by single spaces. A null text has no words and gives an empty one; a repeated row is a
-    document of its own, so both copies lose all words if they have at least ``least``. Other columns stay as they are,
-    but for one named ``kept``, which is replaced.
+    document of its own, so both copies lose all words if they have at least ``least``. Documents are told apart by id and
+    text together, so ids may be null or repeat. Other columns stay as they are, but for one named ``kept``, which is replaced.
     """
-    rows = staged(docs.select(F.monotonically_increasing_id().alias("key"), F.col(text_column).alias("text"),
-                              F.struct(*[c for c in docs.columns if c not in (text_column, "kept")]).alias("row")), "keyed-texts")
-    spans = repeated_spans(rows.select("key", "text"), least).groupBy("key").agg(
-        F.collect_list(F.struct("start", "end")).alias("spans"))
-    without = F.pandas_udf(_without, "text string, n_words long, removed array<struct<start:long,end:long>>")
+    key = F.xxhash64(id_column, text_column)
+    texts = docs.select(key.alias("key"), F.col(text_column).alias("text"))
+    spans = repeated_spans(texts, least).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    rows = docs.select(key.alias("key"), F.col(text_column).alias("text"),
+                       F.struct(*[c for c in docs.columns if c not in (text_column, "kept")]).alias("row"))
+    without = F.pandas_udf(_without, "text string, n_words long, removed array<struct<start:int,end:int>>")
     return rows.join(spans, "key", "left").select("row.*", without("text", "spans").alias("kept"))

@@ -94,7 +94,7 @@ def test_removed_passages_equal_brute_force(spark, least):
     texts = [rng.choice((" ", "\n", "\t ")).join(rng.choices(stock, k=rng.randint(0, 3)) + rng.choices("uvwxyz", k=3)) for _ in range(80)]
     texts += [None, "", " \n", "a a a a a a a a a a a a", "x\x1cy z", texts[0], texts[0]]
     docs = spark.createDataFrame([(i, t, "k", i) for i, t in enumerate(texts)], "id long, text string, kept string, key long")
-    found = passages.remove_repeats(docs, least).orderBy("id").collect()
+    found = passages.remove_repeats(docs, least, "id").orderBy("id").collect()
     assert [(r["kept"]["text"], r["kept"]["n_words"]) for r in found] == without_repeats(texts, least)
     assert [r["key"] for r in found] == list(range(len(texts)))
     for r in found:
@@ -112,9 +112,9 @@ def test_long_texts_are_read_in_pieces_of_whole_words(spark, monkeypatch):
 def test_a_passage_in_most_documents_and_an_empty_table(spark):
     passage = " ".join(f"w{i}" for i in range(40))
     docs = spark.range(3000).select(F.col("id"), F.concat(F.lit("start"), "id", F.lit(f" {passage} end"), "id").alias("text"))
-    found = passages.remove_repeats(docs).select("id", "kept.text").collect()
+    found = passages.remove_repeats(docs, id_column="id").select("id", "kept.text").collect()
     assert sorted(map(tuple, found)) == [(i, f"start{i} end{i}") for i in range(3000)]
-    assert passages.remove_repeats(docs.where("id < 0")).collect() == []
+    assert passages.remove_repeats(docs.where("id < 0"), id_column="id").collect() == []
 
 
 # --- whitening --------------------------------------------------------------------------------------------
