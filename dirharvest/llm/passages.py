@@ -140,7 +140,8 @@ def repeated_spans(docs: DataFrame, least: int) -> DataFrame:
     Together they cover exactly the words of all repeated passages. They may overlap and reach beyond the ends of a text.
     """
     found = staged(anchors(docs, least), "anchors")
-    repeated = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    # counts are written before they are joined: Spark splits a hot anchor only where both sides come straight from a shuffle
+    repeated = staged(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "repeated-anchors")
     shared = staged(found.join(repeated, "anchor", "left_semi"), "shared-anchors")
     stretches = staged(shared.groupBy("anchor", "stretch").agg(
         F.count("*").alias("n"), F.min(F.struct("key", "at")).alias("one")), "stretches")
@@ -148,10 +149,11 @@ def repeated_spans(docs: DataFrame, least: int) -> DataFrame:
     whole = shared.join(stretches.where("n > 1"), ["anchor", "stretch"], "left_semi").select(
         "key", F.greatest(F.col("at") - reach, F.lit(0)).alias("start"), (F.col("at") + least).alias("end"))
 
-    varied = stretches.where("n = 1").select("anchor").distinct()
+    varied = staged(stretches.where("n = 1").select("anchor").distinct(), "varied-anchors")
     compared = stretches.join(varied, "anchor", "left_semi").select("one.*").groupBy("key").agg(F.collect_list("at").alias("at"))
     windows = staged(windows_at(docs.join(compared, "key"), least), "windows")
-    common = windows.groupBy("anchor", "window").agg(F.count("*").alias("n")).where("n > 1")
+    common = staged(windows.groupBy("anchor", "window").agg(F.count("*").alias("n")).where("n > 1").select("anchor", "window"),
+                    "common-windows")
     partly = windows.join(common, ["anchor", "window"], "left_semi").select("key", "start", (F.col("start") + least).alias("end"))
     return whole.unionByName(partly)
 
