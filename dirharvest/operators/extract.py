@@ -127,10 +127,6 @@ def region_items(blocks: DataFrame) -> DataFrame:
 
 # --- municipality pages ---------------------------------------------------------------------------------
 
-def _split_on_phrase(text: Column, phrase: str, part: int) -> Column:
-    return F.regexp_extract(text, r"(?s)^(.*?)\Q" + phrase + r"\E(.*)\z", part)
-
-
 def listing_pages(latest: DataFrame) -> DataFrame:
     """Municipality pages with a positive integer key, read once: headings and spans."""
     pages = latest.where(F.col("endpoint") == config.MUNICIPALITY_PAGE).withColumn("id_municipio_tjsp", _id_key(True))
@@ -141,29 +137,21 @@ def listing_pages(latest: DataFrame) -> DataFrame:
 def jurisdiction(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Heading of each municipality page to municipality, district, region and seat flag.
 
-    A page must hold exactly one ``h4`` ('no heading', 'several headings' otherwise). The region is the
-    text after the last ' - '; before it, 'Município ' is removed and the member or seat phrase separates
-    municipality from district; a seat is a page whose two names are equal.
+    A page must hold exactly one ``h4`` ('no heading', 'several headings' otherwise). The region is the text after the
+    last ' - ', the place is the text before the first one, without any 'Município '. In the place, the municipality comes
+    before the first member or seat phrase and the district after the last one; without a phrase both are the whole place.
+    A seat is a page whose two names are equal.
     """
     n = F.size("_page.headings")
     bad = rejects(pages.where(n != 1), "parse",
                   F.when(n == 0, F.lit("no heading")).otherwise(F.lit("several headings")))
     heading = F.get("_page.headings", 0)
-    has_sep = F.instr(heading, " - ") > 0
-    raj = trim_ws(F.substring_index(heading, " - ", -1))
-    before = F.when(has_sep, F.regexp_extract(heading, r"(?s)^(.*) - ", 1)).otherwise(heading)
-    body = F.replace(before, F.lit(config.HEADING_PREFIX), F.lit(""))
-    member, seat = config.HEADING_MEMBER_PHRASE, config.HEADING_SEAT_PHRASE
-    municipality = (F.when(body.contains(member), _split_on_phrase(body, member, 1))
-                    .when(body.contains(seat), _split_on_phrase(body, seat, 1))
-                    .otherwise(body))
-    district = (F.when(body.contains(member), _split_on_phrase(body, member, 2))
-                .when(body.contains(seat), _split_on_phrase(body, seat, 2))
-                .otherwise(body))
+    place = F.replace(F.substring_index(heading, " - ", 1), F.lit(config.HEADING_PREFIX), F.lit(""))
+    names = F.split(place, f"{config.HEADING_MEMBER_PHRASE}|{config.HEADING_SEAT_PHRASE}")
     good = pages.where(n == 1).select(
         "endpoint", "key", "id_municipio_tjsp", "_page",
-        trim_ws(municipality).alias("municipio_tjsp"), trim_ws(district).alias("comarca_tjsp"),
-        raj.alias("raj"))
+        trim_ws(F.get(names, 0)).alias("municipio_tjsp"), trim_ws(F.element_at(names, -1)).alias("comarca_tjsp"),
+        trim_ws(F.substring_index(heading, " - ", -1)).alias("raj"))
     good = good.withColumn("comarca_sede", (F.col("municipio_tjsp") == F.col("comarca_tjsp")).cast("long"))
     return good, bad
 

@@ -42,13 +42,12 @@ mparsed AS (
 heading AS (SELECT key, id_municipio_tjsp, spans, replace(replace(replace(replace(replace(h4s[1], '&#39;', ''''), '&quot;', '"'), '&lt;', '<'), '&gt;', '>'), '&amp;', '&') AS h FROM mparsed WHERE len(h4s) = 1),
 heading_parts AS (
     SELECT *, CASE WHEN strpos(h, ' - ') > 0 THEN regexp_extract(h, '(?s)^(.*) - (.*)$', 2) ELSE h END AS raj_raw,
-           replace(CASE WHEN strpos(h, ' - ') > 0 THEN regexp_extract(h, '(?s)^(.*) - (.*)$', 1) ELSE h END,
-                   'Município ', '') AS b
+           replace(split_part(h, ' - ', 1), 'Município ', '') AS b
     FROM heading),
 juris AS (
     SELECT key, id_municipio_tjsp, spans, regexp_replace(raj_raw, '^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS raj,
-           regexp_replace(CASE WHEN strpos(b, 'está jurisdicionado à Comarca') > 0 THEN split_part(b, 'está jurisdicionado à Comarca', 1) WHEN strpos(b, 'da Comarca') > 0 THEN split_part(b, 'da Comarca', 1) ELSE b END, '^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS municipio_tjsp,
-           regexp_replace(CASE WHEN strpos(b, 'está jurisdicionado à Comarca') > 0 THEN substr(b, strpos(b, 'está jurisdicionado à Comarca') + length('está jurisdicionado à Comarca')) WHEN strpos(b, 'da Comarca') > 0 THEN substr(b, strpos(b, 'da Comarca') + length('da Comarca')) ELSE b END, '^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS comarca_tjsp
+           regexp_replace(string_split_regex(b, 'está jurisdicionado à Comarca|da Comarca')[1], '^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS municipio_tjsp,
+           regexp_replace(string_split_regex(b, 'está jurisdicionado à Comarca|da Comarca')[-1], '^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS comarca_tjsp
     FROM heading_parts),
 jurisdiction AS (
     SELECT *, CAST(CASE WHEN municipio_tjsp = comarca_tjsp THEN 1 ELSE 0 END AS BIGINT) AS comarca_sede FROM juris),

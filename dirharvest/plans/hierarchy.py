@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from dirharvest import config
 from dirharvest.functions.text import (
     digits_to_id, label_value, split_address, split_last, split_title, strip_one_terminator,
-    to_integer, trim_ws,
+    title_code, to_integer, trim_ws,
 )
 from dirharvest.operators import extract as X
 from dirharvest.operators import quality as Q
@@ -122,11 +122,17 @@ class Hierarchy:
             label_value("director", drop_parentheses=False).alias("juiz_diretor_nome"),
             trim_ws(F.translate("email", "()", "")).alias("juiz_diretor_email"),
             "fetched_at", "fetch_id", F.col("block_no"))
-        rows = apply_substring_set(rows, "raj_nome", "raj_nome", self.corrections, config.SET_REGION)
+        for name in ("raj_nome", "raj_regiao"):
+            rows = apply_substring_set(rows, name, name, self.corrections, config.SET_REGION)
         rows = rows.withColumn("_neg_block", -F.col("block_no"))
         best = latest_by(rows.where(F.col("id_raj").isNotNull()), ["id_raj"], ["fetched_at", "fetch_id", "_neg_block"])
         return best.select("id_raj", "raj_nome", "raj_sigla", "raj_regiao", "juiz_diretor_nome", "juiz_diretor_email")
 
+    @property
+    def blocks_without_code(self) -> DataFrame:
+        """Region blocks that give no region because their code has no digit: key, block_no, title."""
+        return self._blocks[0].where(digits_to_id(title_code("title"), none_value=None).isNull()).select("key", "block_no", "title")
+
     @cached_property
     def _split_items(self) -> DataFrame:
         before, after = split_last("item")

@@ -78,7 +78,8 @@ def publish_hierarchy(spark: SparkSession, folder: str, out: str | None = None,
     report_path = os.path.join(out, "row_count_check")
     report = _write(h.catalog_count_check(), report_path)
     written.append(("row_count_check", report_path))
-    for name, df in (("unmatched_keys", h.unmatched), ("rejected_records", h.rejects)):
+    for name, df in (("unmatched_keys", h.unmatched), ("rejected_records", h.rejects),
+                     ("blocks_without_code", h.blocks_without_code)):
         path = os.path.join(out, name)
         _write(df, path)
         written.append((name, path))

@@ -1,6 +1,7 @@
 """The harvest's input tables, read from a folder of Parquet files.
 
 * ``responses``    one row per fetch attempt of one (endpoint, key): status, body or error, fetch time.
+* ``building_answers``  further attempts to fetch what the site says about single buildings, with the same columns.
 * ``crawl_queue``  one row per planned request.
 * ``crawl_runs``   one row per crawl run, with its state.
 * ``corrections``  hand-kept spelling fixes, in named sets, ordered by position.
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dirharvest.operators import responses as log
 
-TABLES = ("responses", "crawl_queue", "crawl_runs", "corrections")
+TABLES = ("responses", "crawl_queue", "crawl_runs", "corrections", "building_answers")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,12 +29,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 @dataclass
 class Harvest:
-    """The four input tables of one harvest."""
+    """The input tables of one harvest."""
 
     responses: DataFrame
     crawl_queue: DataFrame
     crawl_runs: DataFrame
     corrections: DataFrame
+    building_answers: DataFrame | None = None
     written_attempts: DataFrame | None = None
 
     @classmethod

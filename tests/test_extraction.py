@@ -105,7 +105,7 @@ def test_regions_and_circuits(h):
     regions = {r["id_raj"]: r for r in h.regions.collect()}
     assert regions[1]["raj_nome"] == "1ª RAJ - Vale Azul" and regions[1]["raj_regiao"] == "Vale Azul"
     assert regions[1]["juiz_diretor_nome"] == "Pessoa Exemplo" and regions[1]["juiz_diretor_email"] == "raj1@example.org"
-    assert regions[3]["raj_nome"] == "3ª RAJ - São José das Pedras" and regions[3]["raj_regiao"] == "SJ das Pedras"
+    assert regions[3]["raj_nome"] == "3ª RAJ - São José das Pedras" and regions[3]["raj_regiao"] == "São José das Pedras"
     circuits = {tuple(r) for r in h.circuits.collect()}
     assert circuits == {(52, "52ª CJ", "52ª Circunscrição Judiciária", 1), (0, "Capital", "Capital", 1),
                         (4, "4ª CJ", "4ª Circunscrição Judiciária", 1)}
@@ -141,6 +141,23 @@ def test_jurisdiction_and_details(h):
     assert ("12", "no heading") in reasons and ("13", "several headings") in reasons
 
 
+def test_headings_with_several_separators_and_phrases(spark):
+    headings = {1: "Município Itu da Comarca Itu - Sede - 1ª RAJ", 2: "A da Comarca B da Comarca C - 2ª RAJ",
+                3: "Município Salto da Comarca Salto está jurisdicionado à Comarca Porto - 3ª RAJ", 4: "Município Só"}
+    log = spark.createDataFrame([(i, "run-a", config.MUNICIPALITY_PAGE, str(i), 200, f"<h4>{text}</h4>", None, T0)
+                                 for i, text in headings.items()], RESPONSE_SCHEMA)
+    tables = Hierarchy(Harvest(responses=log, crawl_queue=None, crawl_runs=None, corrections=None))
+    assert sorted(map(tuple, tables.jurisdiction.collect())) == [
+        (1, "Itu", "Itu", "1ª RAJ", 1), (2, "A", "C", "2ª RAJ", 0), (3, "Salto", "Porto", "3ª RAJ", 0), (4, "Só", "Só", "Município Só", 1)]
+
+
+def test_blocks_whose_code_has_no_digit_are_reported(spark):
+    page = "".join(f'<div style="background: #eee"><p>{title}</p><p>x</p><p>y</p></div>' for title in ("RAJ - Ilha", "2ª RAJ - Mar"))
+    log = spark.createDataFrame([(1, "run-a", config.HIERARCHY, "pagina=0", 200, page, None, T0)], RESPONSE_SCHEMA)
+    tables = Hierarchy(Harvest(responses=log, crawl_queue=None, crawl_runs=None, corrections=None))
+    assert [tuple(r) for r in tables.blocks_without_code.collect()] == [("pagina=0", 1, "RAJ - Ilha")]
+
+
 def test_building_names_ignore_the_heading(h):
     names = {(r["id_municipio_tjsp"], r["span_no"], r["imovel"]) for r in h.building_names.collect()}
     assert (12, 1, "Fórum Perdido") in names and (13, 1, "x") in names and (10, 2, "Anexo Fiscal") in names
