@@ -24,6 +24,9 @@ GET_ENDPOINTS = (REGISTRY, HIERARCHY)
 ID_ENDPOINTS = (BUILDING_PAGE, SECTORS_OF_BUILDING)
 ID_ENDPOINT_PREFIX = "ListaTelefonica/RetornarResultadoBusca?tipo="
 
+# Most names that one answer of the site's searches holds.
+MAX_HITS = 10
+
 # Shortest search term the municipality autocomplete accepts.
 MIN_SEARCH_TERM = 3
 
@@ -54,6 +57,7 @@ SECTOR_LABELS = (
 SECTOR_WHOLE_TEXT_LABELS = ("Dados Gerais",)
 
 # Sentinels the site and the extractors use for missing values.
+CAPITAL = "Capital"
 NO_NAME = "Sem nome"
 NOT_INFORMED = "Não Informado"
 NOT_FOUND = "Não Encontrado"

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 _WS = r"[\s\x{1c}-\x{1f}]"
 _TRIM = rf"(?U)^{_WS}+|{_WS}+\z"
 _RUN_OF_WS = rf"(?U){_WS}{{2,}}"
+ANY_WS = rf"(?U){_WS}"
 SPLIT_ON_WS = rf"(?U){_WS}+"
 
 

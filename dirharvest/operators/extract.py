@@ -28,7 +28,7 @@ def rejects(df: DataFrame, stage: str, reason) -> DataFrame:
     return df.select("endpoint", "key", F.lit(stage).alias("stage"), reason_col.alias("reason"))
 
 
-def _id_key(positive: bool) -> Column:
+def id_key(positive: bool = False) -> Column:
     """The trimmed key as a long when it is a plain decimal integer (and > 0 when ``positive``)."""
     k = trim_ws("key")
     value = F.when(is_plain_integer(k), k.try_cast("long"))
@@ -94,9 +94,10 @@ def registry_keys_without_success(responses: DataFrame) -> DataFrame:
 
 # --- hierarchy page -------------------------------------------------------------------------------------
 
-def hierarchy_pages(latest: DataFrame) -> DataFrame:
-    """Hierarchy pages read once: endpoint, key, fetch position and the ``_blocks`` array."""
-    rows = latest.where(F.col("endpoint") == config.HIERARCHY).select("endpoint", "key", "fetched_at", "fetch_id", "body")
+def hierarchy_pages(latest: DataFrame, keep=()) -> DataFrame:
+    """Hierarchy pages read once: endpoint, key, fetch position, the columns ``keep`` and the ``_blocks`` array."""
+    rows = latest.where(F.col("endpoint") == config.HIERARCHY).select(
+        "endpoint", "key", "fetched_at", "fetch_id", *keep, "body")
     return read_pages(rows, "hierarchy", "_blocks")
 
 
@@ -127,10 +128,10 @@ def region_items(blocks: DataFrame) -> DataFrame:
 
 # --- municipality pages ---------------------------------------------------------------------------------
 
-def listing_pages(latest: DataFrame) -> DataFrame:
-    """Municipality pages with a positive integer key, read once: headings and spans."""
-    pages = latest.where(F.col("endpoint") == config.MUNICIPALITY_PAGE).withColumn("id_municipio_tjsp", _id_key(True))
-    rows = pages.where(F.col("id_municipio_tjsp").isNotNull()).select("endpoint", "key", "id_municipio_tjsp", "body")
+def listing_pages(latest: DataFrame, keep=()) -> DataFrame:
+    """Municipality pages with a positive integer key, read once: headings and spans, after the columns ``keep``."""
+    pages = latest.where(F.col("endpoint") == config.MUNICIPALITY_PAGE).withColumn("id_municipio_tjsp", id_key(positive=True))
+    rows = pages.where(F.col("id_municipio_tjsp").isNotNull()).select("endpoint", "key", "id_municipio_tjsp", *keep, "body")
     return read_pages(rows, "listing", "_page")
 
 
@@ -172,7 +173,7 @@ def _field(terms: str, label: str, part: str) -> Column:
 def building_pages(latest: DataFrame, keep=()) -> DataFrame:
     """Building pages with an integer key, read once: endpoint, key, id_imovel, the columns ``keep`` and the ``_rec``
     struct."""
-    pages = latest.where(F.col("endpoint") == config.BUILDING_PAGE).withColumn("id_imovel", _id_key(False))
+    pages = latest.where(F.col("endpoint") == config.BUILDING_PAGE).withColumn("id_imovel", id_key())
     rows = pages.where(F.col("id_imovel").isNotNull()).select("endpoint", "key", "id_imovel", *keep, "body")
     return read_pages(rows, "record", "_rec")
 
@@ -193,10 +194,10 @@ def building_field_rows(pages: DataFrame, keep=()) -> DataFrame:
     return rows.withColumn("_complete", complete)
 
 
-def sector_pages(latest: DataFrame) -> DataFrame:
-    """Sector pages with an integer key, read once: endpoint, key, id_setor and the ``_rec`` struct."""
-    pages = latest.where(F.col("endpoint") == config.SECTOR_PAGE).withColumn("id_setor", _id_key(False))
-    rows = pages.where(F.col("id_setor").isNotNull()).select("endpoint", "key", "id_setor", "body")
+def sector_pages(latest: DataFrame, keep=()) -> DataFrame:
+    """Sector pages with an integer key, read once: endpoint, key, id_setor, the columns ``keep`` and the ``_rec`` struct."""
+    pages = latest.where(F.col("endpoint") == config.SECTOR_PAGE).withColumn("id_setor", id_key())
+    rows = pages.where(F.col("id_setor").isNotNull()).select("endpoint", "key", "id_setor", *keep, "body")
     return read_pages(rows, "record", "_rec")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dirharvest import config
 from dirharvest.functions.text import is_plain_integer, trim_ws
-from dirharvest.operators.responses import attempts
+from dirharvest.operators.responses import attempts, changed_rows
 
 
 def is_id_endpoint(endpoint: str = "endpoint") -> Column:
@@ -190,3 +190,28 @@ def id_range_scan(queue: DataFrame, responses: DataFrame, hits: DataFrame, searc
         "endpoint", (F.coalesce("_before", "_before_block", F.lit(0)) + 1).alias("first_id"),
         F.when(F.col("tried"), F.col("id") - 1).otherwise(F.col("id")).alias("last_id"))
     return ends.where("first_id <= last_id").withColumn("n_ids", F.col("last_id") - F.col("first_id") + 1)
+
+
+def refetch_plan(responses: DataFrame, budget: int, as_of=None) -> DataFrame:
+    """The ``budget`` known pages that have most likely changed since they were last fetched, as of a moment (default: the
+    newest fetch in the log).
+
+    A page is expected to change as often as it did between its first and last fetch. Pages seen once or for a short time tell
+    little, so the mean rate of their endpoint counts as one more day of observation. Bodies are compared by digests, and
+    a page that was fetched all the time is split over many tasks.
+    """
+    now = responses.agg(F.max("fetched_at")).scalar() if as_of is None else F.lit(as_of).cast("timestamp_ntz")
+    rows = attempts(responses).where("ok").where(F.col("fetched_at") <= now)
+    changed = (changed_rows(rows.select("endpoint", "key", "fetched_at", "fetch_id", "digest"), ["endpoint", "key"])
+               .groupBy("endpoint", "key").agg(F.count("prev_fetch_id").alias("changes")))
+    seen = rows.groupBy("endpoint", "key").agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last_fetched_at"))
+
+    def days(start: str, end) -> Column:
+        return F.timestamp_diff("MICROSECOND", F.col(start), end) / 86_400_000_000
+
+    pages = seen.join(changed, ["endpoint", "key"]).select(
+        "*", days("last_fetched_at", now).alias("age"), (days("first", F.col("last_fetched_at")) + 1).alias("watched"))
+    base = pages.groupBy("endpoint").agg(F.avg(F.col("changes") / F.col("watched")).alias("base"))
+    expected = F.col("age") * (F.col("changes") + F.col("base")) / F.col("watched")
+    return (pages.join(F.broadcast(base), "endpoint").select("endpoint", "key", "last_fetched_at", "changes", expected.alias("expected"))
+            .orderBy(F.desc("expected"), "last_fetched_at", "endpoint", "key").limit(budget))

@@ -53,6 +53,16 @@ def latest_responses(responses: DataFrame, endpoints=None) -> DataFrame:
             .select(*LATEST_COLUMNS))
 
 
+def latest_at(responses: DataFrame, moments: dict[str, Column]) -> DataFrame:
+    """The latest responses at several moments, each a condition on the rows that count. A response that is the latest at more
+    than one is one row; a flag named after each moment tells where it is."""
+    counted = F.array_compact(F.array(*[F.when(counts, F.lit(name)) for name, counts in moments.items()]))
+    rows = successful(responses).select(*LATEST_COLUMNS, F.explode(counted).alias("_moment"))
+    order = Window.partitionBy("endpoint", "key", "_moment").orderBy(F.col("fetched_at").desc(), F.col("fetch_id").desc())
+    newest = rows.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1)
+    return newest.groupBy(*LATEST_COLUMNS).agg(*[F.max(F.col("_moment") == name).alias(name) for name in moments])
+
+
 def distinct_rows(responses: DataFrame) -> DataFrame:
     """Whole-row deduplication (NULL equal to NULL): copies written twice by retried writes go."""
     return responses.distinct()

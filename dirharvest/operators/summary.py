@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
 def court_directory(sectors: DataFrame, buildings: DataFrame, municipalities: DataFrame, districts: DataFrame,
                     circuits: DataFrame, regions: DataFrame) -> DataFrame:
     """Every sector, building and municipality with what stands above it, one row per distinct combination.
@@ -57,3 +58,11 @@ def hierarchy_summary(directory: DataFrame) -> DataFrame:
         F.lit("total").alias("level"), *[F.lit(None).cast("long").alias(c) for c in ("id_raj", "id_cj", "id_comarca_ibge")],
         *[F.lit(0).cast("long").alias(c) for c in ("municipios", "imoveis", "varas", "setores")])
     return found.unionByName(empty)
+
+
+def table_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows that only one of two tables with the same columns and without repeated rows holds: ``change`` is 'removed' for those
+    of ``old`` and 'added' for those of ``new``. NULL equals NULL."""
+    sides = old.withColumn("change", F.lit("removed")).unionByName(new.withColumn("change", F.lit("added")))
+    found = sides.groupBy(*new.columns).agg(F.min("change").alias("change"), F.count("*").alias("_sides"))
+    return found.where("_sides = 1").select("change", *new.columns)

@@ -9,7 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dirharvest.functions.text import SPLIT_ON_WS, trim_ws
+from dirharvest import config
+from dirharvest.functions.text import ANY_WS, SPLIT_ON_WS, trim_ws
+from dirharvest.operators.extract import json_array
+from dirharvest.operators.requests import latest_by
+from dirharvest.operators.responses import successful
 
 
 def max_name_length(names: DataFrame, column: str) -> DataFrame:
@@ -66,3 +70,31 @@ def fewest_search_terms(names: DataFrame, column: str, max_hits: int, min_length
     rank = F.when(fits, F.col("_k")).when(F.col("term") == F.col("_name"), F.length("_name") + 1)
     chosen = prefixes.join(counts, "term").groupBy("_name").agg(F.min_by(F.struct("term", "n_names"), rank).alias("_term"))
     return chosen.select("_term.*").distinct().withColumn("complete", F.col("n_names") <= max_hits)
+
+
+def search_answers(responses: DataFrame) -> DataFrame:
+    """The newest answer to each search term: endpoint, term (trimmed) and ``names``, the names found. An answer is a
+    successful response that holds a JSON array or says that nothing was found; maintenance pages are none."""
+    rows = successful(responses).where(F.col("endpoint").isin(list(config.AUTOCOMPLETE_ENDPOINTS)))
+    found = F.when(trim_ws("body") == config.EMPTY_HITS, F.array().cast("array<string>")).otherwise(json_array("body", "string"))
+    rows = rows.select("endpoint", trim_ws("key").alias("term"), "fetched_at", "fetch_id", found.alias("found"))
+    newest = latest_by(rows.where(F.col("found").isNotNull()), ["endpoint", "term"], ["fetched_at", "fetch_id"])
+    names = F.transform("found", lambda hit: F.from_json(hit, "struct<Descricao:string>")["Descricao"])
+    return newest.select("endpoint", "term", names.alias("names"))
+
+
+def next_search_terms(answers: DataFrame, max_hits: int) -> DataFrame:
+    """The searches to send next, given ``search_answers``: only a term whose answer was cut off at ``max_hits`` names is split.
+
+    A cut term is followed by each letter that occurs in any name found on its endpoint, with and without a space before it;
+    terms with an answer are left out. Asking these terms again and again ends when nothing is hidden any more. The
+    letters of an endpoint are at most as many as Unicode has, so they are sent to all tasks.
+    """
+    letter = F.explode(F.array_distinct(F.flatten(F.transform(F.array_compact("names"), lambda name: F.split(name, "")))))
+    letters = (answers.select("endpoint", letter.alias("letter")).where(~F.col("letter").rlike(ANY_WS) & (F.col("letter") != ""))
+               .groupBy("endpoint").agg(F.collect_set("letter").alias("letters")))
+    cut = answers.where(F.size("names") >= max_hits).select("endpoint", F.col("term").alias("cut_term"))
+    longer = cut.join(F.broadcast(letters), "endpoint").select("endpoint", "cut_term", F.explode("letters").alias("letter"))
+    terms = longer.select("endpoint", "cut_term", F.explode(F.array(
+        F.concat("cut_term", "letter"), F.concat("cut_term", F.lit(" "), "letter"))).alias("term"))
+    return terms.join(answers.select("endpoint", "term"), ["endpoint", "term"], "left_anti").select("endpoint", "term", "cut_term")

@@ -23,7 +23,7 @@ from dirharvest.functions.text import (
 from dirharvest.operators import extract as X
 from dirharvest.operators import quality as Q
 from dirharvest.operators import reconcile as J
-from dirharvest.operators.buildings import DETAIL_COLUMNS, is_clean, is_placeholder, typed_buildings
+from dirharvest.operators.buildings import DETAIL_COLUMNS, is_clean, is_placeholder, page_rejects, typed_buildings
 from dirharvest.operators.clean import drop_placeholder_rows, trim_strings
 from dirharvest.operators.corrections import apply_substring_set
 from dirharvest.operators.ordering import sort_by_id
@@ -381,22 +381,7 @@ class Hierarchy:
 
     @property
     def _building_page_rejects(self) -> DataFrame:
-        """'missing field' (parse), 'bad count' and 'address parts' (clean), from one pass over the pages."""
-        rows = self._building_fields_all
-        names = [name for _, name in config.BUILDING_LABELS]
-        t = {name: trim_ws(name) for name in names}
-        placeholder = (trim_ws("imovel") == "")
-        for name in config.BUILDING_PLACEHOLDER_FIELDS:
-            placeholder = placeholder & (t[name] == config.NOT_INFORMED)
-        parts = split_address(t["endereco"])["parts"]
-        kept = F.col("_complete") & ~placeholder
-        reasons = F.array_compact(F.array(
-            F.when(~F.col("_complete"), F.struct(F.lit("parse").alias("stage"), F.lit("missing field").alias("reason"))),
-            F.when(kept & to_integer(t["num_varas"]).isNull(),
-                   F.struct(F.lit("clean").alias("stage"), F.lit("bad count").alias("reason"))),
-            F.when(kept & (parts > 3), F.struct(F.lit("clean").alias("stage"), F.lit("address parts").alias("reason")))))
-        out = rows.select("endpoint", "key", F.explode(reasons).alias("_r"))
-        return out.select("endpoint", "key", F.col("_r.stage").alias("stage"), F.col("_r.reason").alias("reason"))
+        return page_rejects(self._building_fields_all)
 
     @property
     def page_rejects(self) -> list[DataFrame]:

@@ -5,6 +5,8 @@ output in a new folder under the shared ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +14,15 @@ from dirharvest import config
 from dirharvest.functions import text as T
 from dirharvest.functions.unicode import ascii_fold as fold_ascii
 from dirharvest.functions.unicode import strip_accents as remove_accents
-from dirharvest.operators import clean, monitor, ordering, quality, reconcile, requests, responses, suggestions, summary, terms
+from dirharvest.operators import (
+    agreement, buildings, clean, monitor, ordering, placement, quality, reconcile, requests, responses, suggestions, summary, terms,
+)
 from dirharvest.operators import extract as X
 from dirharvest.operators.corrections import replace_values as apply_values
 from dirharvest.operators.corrections import apply_substring_set
+from dirharvest.plans import directory
 from dirharvest.plans.hierarchy import Hierarchy
-from dirharvest.session import ship_package
+from dirharvest.session import output_dir, ship_package
 from dirharvest.sources.tables import Harvest
 
 
@@ -30,6 +35,13 @@ def hierarchy(spark: SparkSession, folder: str) -> Hierarchy:
     return Hierarchy(harvest(spark, folder))
 
 
+def _write_new(spark: SparkSession, job: str, name: str, table: DataFrame) -> DataFrame:
+    """``table`` written to a new folder of the job and read back."""
+    path = os.path.join(output_dir(spark, job), name)
+    table.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- response log ---------------------------------------------------------------------------------------
 
 def latest_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,10 +60,6 @@ def fetch_attempts(spark: SparkSession, folder: str, path: str | None = None) ->
     """The response log without its bodies, written to ``path``, which must not exist yet (default: a new table).
     Once the setting ``spark.dirharvest.attempts`` names it, monitoring and planning read no body; write a new one when the
     log has grown."""
-    import os
-
-    from dirharvest.session import output_dir
-
     path = path or os.path.join(output_dir(spark, "attempts"), "attempts")
     responses.attempts(harvest(spark, folder).responses).distinct().write.parquet(path)
     return spark.read.parquet(path)
@@ -89,6 +97,11 @@ def pending_requests(spark: SparkSession, folder: str) -> DataFrame:
     return requests.pending_requests(h.crawl_queue, h.attempts)
 
 
+def refetch_plan(spark: SparkSession, folder: str, budget: int = 1000, as_of=None) -> DataFrame:
+    """The known pages to fetch again within a budget of requests, those most likely to have changed first."""
+    return requests.refetch_plan(harvest(spark, folder).attempts, budget, as_of)
+
+
 def resume_stopped_run(spark: SparkSession, folder: str) -> DataFrame:
     h = harvest(spark, folder)
     return requests.resume_stopped_run(h.crawl_queue, h.crawl_runs, h.attempts)
@@ -181,6 +194,12 @@ def fewest_search_terms(spark: SparkSession, folder: str, max_hits: int = 10) ->
     return terms.fewest_search_terms(hierarchy(spark, folder).registry, "municipio_nome", max_hits)
 
 
+def next_search_terms(spark: SparkSession, folder: str, max_hits: int = config.MAX_HITS) -> DataFrame:
+    """The searches to send next: those whose answers were cut off, made longer by one letter."""
+    answers = terms.search_answers(harvest(spark, folder).responses)
+    return terms.next_search_terms(_write_new(spark, "search-terms", "answers", answers), max_hits)
+
+
 def unfetched_search_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Generated search terms that were never planned or never fetched successfully: municipality name
     prefixes for the municipality search and building-name word prefixes for the building search, each
@@ -337,6 +356,19 @@ def dim_district(spark: SparkSession, folder: str) -> DataFrame:
     return hierarchy(spark, folder).dim_district
 
 
+def hierarchy_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Districts that the site's pages place in different circuits or regions."""
+    h = staged_hierarchy(spark, folder, "conflicts")
+    claims = agreement.district_claims(h.district_circuits, h.circuits, merge_building_pages(spark, folder), h.municipality_details)
+    return agreement.hierarchy_conflicts(claims)
+
+
+def district_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """The judicial level of every district, as most of its court buildings show it."""
+    h = hierarchy(spark, folder)
+    return agreement.district_levels(h.dim_district, h.building_details)
+
+
 def head_tail(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     dim = hierarchy(spark, folder).dim_municipality
     order = ["id_municipio_tjsp", "id_municipio_ibge", "municipio_tjsp_corrigido", "comarca_tjsp", "comarca_sede",
@@ -393,14 +425,15 @@ def building_details(spark: SparkSession, folder: str) -> DataFrame:
 
 def building_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of each building's record with its time span, written to a new table."""
-    import os
+    return _write_new(spark, "history", "building_history", buildings.building_history(harvest(spark, folder).responses))
 
-    from dirharvest.operators import buildings
-    from dirharvest.session import output_dir
 
-    path = os.path.join(output_dir(spark, "history"), "building_history")
-    buildings.building_history(harvest(spark, folder).responses).write.parquet(path)
-    return spark.read.parquet(path)
+def merge_building_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per building from both kinds of building page, written to a new folder beside the rejected pages."""
+    h = harvest(spark, folder)
+    fields = _write_new(spark, "buildings", "page_fields", buildings.page_fields(h.responses, h.building_answers))
+    _write_new(spark, "buildings", "rejected_pages", buildings.page_rejects(fields).distinct())
+    return _write_new(spark, "buildings", "merged_buildings", buildings.merge_pages(fields))
 
 
 def dim_building(spark: SparkSession, folder: str) -> DataFrame:
@@ -441,10 +474,28 @@ def dim_sector(spark: SparkSession, folder: str) -> DataFrame:
     return hierarchy(spark, folder).dim_sector
 
 
+def sector_buildings(spark: SparkSession, folder: str) -> DataFrame:
+    """The building of every sector, from sector pages, buildings' lists of sectors and search labels. Lists and elements that
+    can't be read are written as a table of rejects in the shared folder."""
+    h = hierarchy(spark, folder)
+    listed, bad = placement.listed_sectors(h.harvest.responses, h.harvest.building_answers)
+    _write_new(spark, "sector-lists", "rejected_lists", bad)
+    on_page = h.sector_details.select("id_setor", F.col("id_unidade").alias("id_imovel"))
+    return placement.place_sectors(on_page, listed, placement.searched_sectors(h.sector_catalog, h.building_catalog))
+
+
 def court_directory(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole hierarchy in one table, from sector up to region."""
-    h = staged_hierarchy(spark, folder, "directory")
-    return summary.court_directory(h.sector_details, h.dim_building, h.dim_municipality, h.dim_district, h.circuits, h.regions)
+    """The whole hierarchy in one table, from sector up to region, written to a new folder."""
+    return directory.write_directory(harvest(spark, folder), output_dir(spark, "directory"))
+
+
+def directory_changes(spark: SparkSession, folder: str, since=None, until=None) -> DataFrame:
+    """Rows added to and removed from the court directory between two moments, by default since the last crawl run began."""
+    h = harvest(spark, folder)
+    since = h.crawl_runs.agg(F.max("started_at")).first()[0] if since is None else since
+    until = h.responses.agg(F.max("fetched_at")).first()[0] if until is None else until
+    moments = [F.lit(moment).cast("timestamp_ntz") for moment in (since, until)]
+    return directory.write_changes(h, *moments, output_dir(spark, "changes"))
 
 
 def hierarchy_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -457,9 +508,6 @@ def hierarchy_summary(spark: SparkSession, folder: str) -> DataFrame:
 def staged_hierarchy(spark: SparkSession, folder: str, job: str) -> Hierarchy:
     """The hierarchy over a latest view written once (partitioned by endpoint) into a new folder under the
     shared folder, for jobs that read many page types: one scan of the log instead of one per page type."""
-    import os
-
-    from dirharvest.session import output_dir
     return Hierarchy.staged(harvest(spark, folder), os.path.join(output_dir(spark, job), "latest_responses"))
 
 
@@ -552,10 +600,8 @@ def fetch_responses(spark: SparkSession, folder: str, transport=None, partitions
 
 def _fetch(spark: SparkSession, pending: DataFrame, log: str | None, transport, partitions: int | None = None) -> DataFrame:
     """Sends the requests, appends the attempts to ``log`` and returns them."""
-    import os
     import uuid
 
-    from dirharvest.session import output_dir
     from dirharvest.sources.http import fetch_into
 
     out = log or os.path.join(output_dir(spark, "fetch"), "responses")
@@ -571,7 +617,6 @@ def _fetch(spark: SparkSession, pending: DataFrame, log: str | None, transport,
 
 
 def _stream_source(folder: str) -> str:
-    import os
     for candidate in ("responses", "responses.parquet"):
         path = os.path.join(folder, candidate)
         if os.path.isdir(path):
@@ -581,9 +626,6 @@ def _stream_source(folder: str) -> str:
 
 
 def _run_stream(spark: SparkSession, folder: str) -> str:
-    import os
-
-    from dirharvest.session import output_dir
     from dirharvest.streaming.responses import fold, start
 
     ship_package(spark)
