@@ -85,14 +85,14 @@ class _BlockTreeBuilder(_TreeBuilder):
             self._open = node.parent
 
 
-def _parse(body: str, tree_builder=_TreeBuilder) -> _Node:
+def parse_page(body: str, tree_builder=_TreeBuilder) -> _Node:
     builder = tree_builder()
     builder.feed(body)
     builder.close()
     return builder.root
 
 
-def _elements(node):
+def elements(node):
     """Descendant elements in document order (the node itself excluded)."""
     stack = [c for c in reversed(node.children) if not isinstance(c, str)]
     while stack:
@@ -112,12 +112,12 @@ def _strings(node):
             stack.extend(reversed(n.children))
 
 
-def _text(node) -> str:
+def text_of(node) -> str:
     return "".join(_strings(node))
 
 
 def _first(node, tag):
-    for n in _elements(node):
+    for n in elements(node):
         if n.tag == tag:
             return n
     return None
@@ -139,7 +139,7 @@ def _next_element(node):
 def _map_bodies(values: pa.Array, reader, out_type: pa.DataType, tree_builder) -> pa.Array:
     out = []
     for body in values.to_pylist():
-        out.append(None if body is None else reader(_parse(body, tree_builder)))
+        out.append(None if body is None else reader(parse_page(body, tree_builder)))
     return pa.array(out, type=out_type)
 
 
@@ -150,11 +150,11 @@ _LISTING = pa.struct([("headings", pa.list_(pa.string())), ("spans", pa.list_(pa
 
 def _read_listing(root):
     headings, spans = [], []
-    for n in _elements(root):
+    for n in elements(root):
         if n.tag == "h4":
-            headings.append(_text(n))
+            headings.append(text_of(n))
         elif n.tag == "span":
-            spans.append(_text(n))
+            spans.append(text_of(n))
     return {"headings": headings, "spans": spans}
 
 
@@ -170,14 +170,14 @@ _BLOCKS = pa.list_(pa.struct([
 
 def _read_blocks(root):
     blocks = []
-    for div in _elements(root):
+    for div in elements(root):
         if div.tag != "div" or "background" not in (div.attrs.get("style") or ""):
             continue
-        paragraphs = [n for n in _elements(div) if n.tag == "p"]
+        paragraphs = [n for n in elements(div) if n.tag == "p"]
         following = _next_element(div)
-        items = None if following is None else [_text(n) for n in _elements(following) if n.tag == "li"]
+        items = None if following is None else [text_of(n) for n in elements(following) if n.tag == "li"]
         blocks.append({
-            "paragraphs": [_text(p) for p in paragraphs[:3]],
+            "paragraphs": [text_of(p) for p in paragraphs[:3]],
             "n_paragraphs": len(paragraphs),
             "items": items,
         })
@@ -206,24 +206,24 @@ def _read_record(root):
         if key not in first_dd:
             dd = _first(parent, "dd")
             span = None if dd is None else _first(dd, "span")
-            first_dd[key] = (None if span is None else _text(span), None if dd is None else _text(dd))
+            first_dd[key] = (None if span is None else text_of(span), None if dd is None else text_of(dd))
         return first_dd[key]
 
-    for n in _elements(root):
+    for n in elements(root):
         tag = n.tag
         if tag == "h3" and building_name is None and n.attrs.get("id") == "imovelNome":
-            building_name = _text(n)
+            building_name = text_of(n)
         elif tag == "h2" and sector_title is None and _has_class(n, "setortitle"):
-            sector_title = _text(n)
+            sector_title = text_of(n)
         elif tag == "input" and building_code is None and n.attrs.get("id") == "hdCodigoImovel":
             building_code = n.attrs.get("value")
         elif tag == "dt":
             span, definition = dd_texts(n.parent)
-            terms.append({"term": _text(n), "span": span, "definition": definition})
+            terms.append({"term": text_of(n), "span": span, "definition": definition})
         elif tag == "dl" and _has_class(n, "dl-lista-telefonica"):
             dt, dd = _first(n, "dt"), _first(n, "dd")
             if dt is not None and dd is not None:
-                entries.append({"label": _text(dt), "value": "".join(s.strip() for s in _strings(dd))})
+                entries.append({"label": text_of(dt), "value": "".join(s.strip() for s in _strings(dd))})
     return {"building_name": building_name, "sector_title": sector_title, "building_code": building_code,
             "terms": terms, "entries": entries}
 

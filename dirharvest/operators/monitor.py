@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dirharvest.operators.ordering import with_running_total
 from dirharvest.operators.responses import attempts
 
 
@@ -72,3 +73,22 @@ def count_distinct_values(queue: DataFrame, group: str = "endpoint", column: str
     return (queue.groupBy(group)
             .agg((F.count_distinct(column) + F.max(F.col(column).isNull().cast("long"))).alias("n_keys"),
                  F.count("*").alias("n_rows")))
+
+
+def answer_formats(answers: DataFrame) -> DataFrame:
+    """When each field, label and element of each endpoint's answers was seen, given ``endpoint``, ``fetched_at``, ``fetch_id`` and
+    the ``items`` of every successful response; copies of a response count once.
+
+    ``rows_before`` and ``rows_after`` count the endpoint's answers before an item first came and after it last did. Many
+    before mean that it is new, many after that it is gone, so a changed format shows before extraction breaks.
+    """
+    rows = answers.dropDuplicates(["fetch_id"])
+    items = rows.select("endpoint", "fetched_at", F.explode("items").alias("item")).groupBy("endpoint", "item").agg(
+        F.count("*").alias("answers"), F.min("fetched_at").alias("first_at"), F.max("fetched_at").alias("last_at"))
+    times = with_running_total(rows.groupBy("endpoint", "fetched_at").agg(F.count("*").alias("n")), "endpoint", "fetched_at", "n")
+    first = times.select("endpoint", F.col("fetched_at").alias("first_at"), (F.col("total") - F.col("n")).alias("rows_before"))
+    last = times.select("endpoint", F.col("fetched_at").alias("last_at"), F.col("total").alias("until_last"))
+    rows_in_all = times.groupBy("endpoint").agg(F.max("total").alias("in_all"))
+    return (items.join(first, ["endpoint", "first_at"]).join(last, ["endpoint", "last_at"]).join(rows_in_all, "endpoint")
+            .select("endpoint", "item", "answers", "first_at", "last_at", "rows_before",
+                    (F.col("in_all") - F.col("until_last")).alias("rows_after")))

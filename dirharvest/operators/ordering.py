@@ -50,3 +50,15 @@ def head_tail(df: DataFrame, n: int, order: list[str]) -> DataFrame:
     head = df.orderBy(*asc).limit(n).select(F.lit("head").alias("end"), "*")
     tail = df.orderBy(*desc).limit(n).select(F.lit("tail").alias("end"), "*")
     return head.unionByName(tail)
+
+
+def with_running_total(df: DataFrame, group: str, order: str, value: str, name: str = "total") -> DataFrame:
+    """Adds ``name``: the sum of ``value`` over the rows of the same ``group`` up to each row by ``order``, which must be unique
+    in its group. A group with most of the rows is spread over many range partitions, like the rows of ``with_position``."""
+    ranged = df.repartitionByRange(group, order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    parts = ranged.groupBy(group, "_part").agg(F.sum(value).alias("_sum"))
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(group, "_part", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    inside = F.sum(value).over(Window.partitionBy("_part", group).orderBy(order))
+    return ranged.withColumn("_inside", inside).join(parts, [group, "_part"]).withColumn(
+        name, F.col("_before") + F.col("_inside")).drop("_part", "_before", "_inside")

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from dirharvest import config
 from dirharvest.functions import text as T
+from dirharvest.functions.formats import read_formats
 from dirharvest.functions.unicode import ascii_fold as fold_ascii
 from dirharvest.functions.unicode import strip_accents as remove_accents
 from dirharvest.operators import (
-    agreement, buildings, clean, monitor, ordering, placement, quality, reconcile, requests, responses, suggestions, summary, terms,
+    agreement, buildings, clean, linkage, monitor, ordering, placement, quality, reconcile, requests, responses, suggestions,
+    summary, terms,
 )
 from dirharvest.operators import extract as X
 from dirharvest.operators.corrections import replace_values as apply_values
@@ -23,7 +25,7 @@ from dirharvest.operators.corrections import apply_substring_set
 from dirharvest.plans import directory
 from dirharvest.plans.hierarchy import Hierarchy
 from dirharvest.session import output_dir, ship_package
-from dirharvest.sources.tables import Harvest
+from dirharvest.sources.tables import Harvest, of_folder
 
 
 def harvest(spark: SparkSession, folder: str) -> Harvest:
@@ -61,7 +63,8 @@ def fetch_attempts(spark: SparkSession, folder: str, path: str | None = None) ->
     Once the setting ``spark.dirharvest.attempts`` names it, monitoring and planning read no body; write a new one when the
     log has grown."""
     path = path or os.path.join(output_dir(spark, "attempts"), "attempts")
-    responses.attempts(harvest(spark, folder).responses).distinct().write.parquet(path)
+    rows = responses.attempts(harvest(spark, folder).responses).distinct()
+    of_folder(rows, folder).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -69,6 +72,12 @@ def fetch_status_daily(spark: SparkSession, folder: str) -> DataFrame:
     return monitor.fetch_status_daily(harvest(spark, folder).attempts)
 
 
+def answer_formats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field, label and element of the site's answers, with when it was first and last seen."""
+    rows = responses.successful(harvest(spark, folder).responses).select("endpoint", "fetched_at", "fetch_id", "body")
+    return monitor.answer_formats(_write_new(spark, "formats", "answer_items", read_formats(rows)))
+
+
 def crawl_run_report(spark: SparkSession, folder: str) -> DataFrame:
     h = harvest(spark, folder)
     return monitor.crawl_run_report(h.attempts, h.crawl_queue, h.crawl_runs)
@@ -309,6 +318,12 @@ def municipality_details(spark: SparkSession, folder: str) -> DataFrame:
     return hierarchy(spark, folder).municipality_details
 
 
+def link_building_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The building id behind each building name on the municipality pages."""
+    h = hierarchy(spark, folder)
+    return linkage.link_building_names(h.municipality_details, h.dim_building, h.corrections)
+
+
 def filter_equals(spark: SparkSession, folder: str) -> DataFrame:
     return clean.filter_equals(hierarchy(spark, folder).municipality_details, "comarca_sede", 1)
 

@@ -7,7 +7,7 @@
 * ``corrections``  hand-kept spelling fixes, in named sets, ordered by position.
 
 ``attempts``, the log without its bodies, is read from the table that the setting ``spark.dirharvest.attempts`` names, if
-it is set, and else worked out from ``responses``.
+it is set, and else worked out from ``responses``. Such a table serves only the folder that it was made from.
 
 Reads are lazy: filters on ``endpoint`` and column selections reach the Parquet scan.
 """
@@ -27,6 +27,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def of_folder(attempts: DataFrame, folder: str) -> DataFrame:
+    """``attempts`` marked with the folder it was made from; the mark is kept in the written table's schema."""
+    return attempts.withMetadata("fetch_id", {"folder": folder.rstrip("/")})
+
+
+def _written_attempts(spark: SparkSession, path: str, folder: str) -> DataFrame:
+    attempts = spark.read.parquet(path)
+    source = attempts.schema["fetch_id"].metadata.get("folder")
+    if source != folder.rstrip("/"):
+        raise ValueError(f"spark.dirharvest.attempts names a table made from {source}, not from {folder}")
+    return attempts
+
+
 @dataclass
 class Harvest:
     """The input tables of one harvest."""
@@ -42,7 +55,7 @@ class Harvest:
     def read(cls, spark: SparkSession, folder: str) -> "Harvest":
         written = spark.conf.get("spark.dirharvest.attempts", None)
         return cls(**{name: read_table(spark, folder, name) for name in TABLES},
-                   written_attempts=spark.read.parquet(written) if written else None)
+                   written_attempts=_written_attempts(spark, written, folder) if written else None)
 
     @property
     def attempts(self) -> DataFrame:

@@ -25,5 +25,7 @@ def test_jobs_read_the_written_attempts(spark, scale):
             rows = getattr(jobs, name)(spark, folder)
             assert not [f for f in rows.inputFiles() if "responses.parquet" in f]
             assert spark_bag(rows) == before[name]
+        with pytest.raises(ValueError, match="made from"):
+            jobs.fetch_status_daily(spark, data_dir("sf0.001"))
     finally:
         spark.conf.unset("spark.dirharvest.attempts")
