@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
 
@@ -156,12 +156,23 @@ def pre_token_ids(vocabulary: str) -> PreTokenIds:
     return PreTokenIds(merges_of(vocabulary))
 
 
+def encode_all(texts: Iterable[str | None], vocabulary: str) -> Iterator[np.ndarray]:
+    """Token ids of each text (null: none) as unsigned 32-bit integers, however long it is and whatever it holds. Strings of
+    special tokens inside a text get the special token's id."""
+    known = pre_token_ids(vocabulary)
+    return (ids for some in _slices(texts) for ids in known.encode(some))
+
+
+def encode(text: str | None, vocabulary: str) -> np.ndarray:
+    return next(encode_all([text], vocabulary))
+
+
 def decode(ids: np.ndarray, pieces: dict[int, bytes]) -> str:
     """The text of token ids, special tokens included; bytes that are no UTF-8 become replacement characters."""
     return b"".join(map(pieces.__getitem__, ids.tolist())).decode("utf-8", errors="replace")
 
 
-def _slices(texts: pd.Series) -> Iterator[list[str]]:
+def _slices(texts: Iterable[str | None]) -> Iterator[list[str]]:
     run, size = [], 0
     for text in texts:
         run.append(text or "")

@@ -17,7 +17,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dirharvest.llm.tokens import encode, shared
+from dirharvest.llm.bpe import encode, encode_all
+from dirharvest.llm.tokens import shared
 
 RUN_CHARS = 400
 # White space as the vocabulary's split pattern sees it.
@@ -51,8 +52,8 @@ class TokenTree:
         runs = [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
         width = 1 << (len(runs) - 1).bit_length()
         tree = cls(runs, np.zeros((2, 2 * width), np.int64), vocabulary)
-        for leaf, run in enumerate(runs):
-            tree.sums[:, width + leaf] = len(run), len(encode(run, vocabulary))
+        for leaf, (run, ids) in enumerate(zip(runs, encode_all(runs, vocabulary))):
+            tree.sums[:, width + leaf] = len(run), len(ids)
         level = width
         while level > 1:
             tree.sums[:, level // 2:level] = tree.sums[:, level:2 * level:2] + tree.sums[:, level + 1:2 * level:2]
@@ -134,10 +135,15 @@ def find_redactions(text: str | None) -> list[dict]:
     """Edits of one text, first to last, without overlaps: what an earlier pattern took, a later one leaves."""
     found: list[tuple[int, int, str]] = []
     for pattern, placeholder in REDACTED:
+        free, at = [], 0
         for match in pattern.finditer(text or ""):
-            if all(match.end() <= start or match.start() >= start + length for start, length, _ in found):
-                found.append((match.start(), match.end() - match.start(), placeholder))
-    return [{"start": start, "length": length, "text": placeholder} for start, length, placeholder in sorted(found)]
+            # both lists ascend, so what was found before is walked through once for each pattern
+            while at < len(found) and found[at][1] <= match.start():
+                at += 1
+            if at == len(found) or found[at][0] >= match.end():
+                free.append((match.start(), match.end(), placeholder))
+        found = sorted(found + free)
+    return [{"start": start, "length": end - start, "text": placeholder} for start, end, placeholder in found]
 
 
 def token_tree(text: Column, vocabulary: str) -> Column:

@@ -23,7 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dirharvest.llm.tokens import encode, shared
+from dirharvest.llm.bpe import encode_all
+from dirharvest.llm.tokens import shared
 
 PIECES = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 PIECE_FIELDS = [field.split()[0] for field in PIECES.split(", ")]
@@ -148,8 +149,8 @@ def pack(docs: DataFrame, vocabulary: str, window: int = 1024, end_id: int = 0,
 
         for batch in batches:
             kind = batch.column(0).type
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encode(text.as_py(), known), np.uint32(end_id)).astype("<u4")
+            for key, text_ids in zip(batch.column(0).to_pylist(), encode_all((text.as_py() for text in batch.column(1)), known)):
+                ids = np.append(text_ids, np.uint32(end_id)).astype("<u4")
                 document = len(documents)
                 documents.append(key)
                 totals[document] = len(ids)

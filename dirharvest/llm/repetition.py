@@ -122,7 +122,7 @@ def repetition(text: Column, passage_words: int = 10) -> Column:
 
 def judge(docs: DataFrame, passage_words: int = 10, most_covered: float = 0.2, longest: int = 50, least_words: int = 10,
           id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Id, ``COLUMNS``, ``base_failed`` and ``kept`` of every document.
+    """Id, ``COLUMNS`` and the verdicts ``base_failed`` and ``kept`` of every document; the measures of passages come last.
 
     ``base_failed``: fewer than ``least_words`` words, or over a fifth of them in repeated five-word windows. ``kept``
     also needs at most ``most_covered`` of the words in repeated passages and none over ``longest`` words. Repeated
@@ -132,4 +132,5 @@ def judge(docs: DataFrame, passage_words: int = 10, most_covered: float = 0.2, l
     measured = measured.select(id_column, "found.*")
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     kept = (F.col("n_covered_words") <= most_covered * F.col("n_words")) & (F.col("longest_repeat") <= longest)
-    return measured.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & kept)
+    judged = measured.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & kept)
+    return judged.select(id_column, *COLUMNS[:5], "base_failed", "kept", *COLUMNS[5:])

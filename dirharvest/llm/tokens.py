@@ -1,20 +1,15 @@
-"""Token ids of a public byte-level BPE vocabulary, in the ``tokenizers`` JSON format.
+"""Public byte-level BPE vocabularies, in the ``tokenizers`` JSON format.
 
 The vocabulary is read once where the job is planned and travels to the tasks as text, so worker machines need no
-copy of the file. Strings of special tokens inside a text get the special token's id, as in that library's default.
+copy of the file.
 """
 
 from __future__ import annotations
 
-import json
 import os
 import sys
-from functools import lru_cache
 from pathlib import Path
 
-import numpy as np
-import tiktoken
-
 # The published split pattern of this family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -37,21 +32,7 @@ def token_bytes(token: str, letters: dict[str, int]) -> bytes:
     return bytes(letters[c] for c in token)
 
 
-@lru_cache(maxsize=2)
-def encoder(vocabulary: str) -> tiktoken.Encoding:
-    """An encoder for the vocabulary's text, built once per worker process."""
-    parsed, letters = json.loads(vocabulary), byte_letters()
-    special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
-    ranks = {token_bytes(t, letters): i for t, i in parsed["model"]["vocab"].items() if t not in special}
-    return tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-
-
 def shared(vocabulary: str) -> str:
-    """The worker's first copy of the same text. Each task brings its own, and finding the encoder by another copy
+    """The worker's first copy of the same text. Each task brings its own, and finding the merge rules by another copy
     compares the whole text every time."""
     return sys.intern(vocabulary)
-
-
-def encode(text: str | None, vocabulary: str) -> np.ndarray:
-    """Token ids of a text (null: none) as unsigned 32-bit integers."""
-    return np.asarray(encoder(vocabulary).encode_to_numpy(text or "", allowed_special="all"), "<u4")

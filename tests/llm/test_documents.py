@@ -128,10 +128,12 @@ def test_repetition_equals_brute_force():
             for i in range(len(words) - size + 1):
                 at[tuple(words[i:i + size])].append(i)
             covered[size] = len({j for starts in at.values() if len(starts) > 1 for i in starts for j in range(i, i + size)})
-        longest = max((n for n in range(1, len(words)) if len({tuple(words[i:i + n]) for i in range(len(words) - n + 1)})
-                       < len(words) - n + 1), default=0) if len(words) < 100 else row[6]
-        assert list(row) == [len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), row[3],
-                             covered[5], covered[10], longest]
+        longest = 0
+        while len(words) - longest > len({tuple(words[i:i + longest + 1]) for i in range(len(words) - longest)}):
+            longest += 1
+        lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0d]", line)]
+        assert list(row) == [len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")),
+                             len(lines) - len(set(lines)), covered[5], covered[10], longest]
 
 
 def test_repetition_verdicts(docs, empty):
@@ -150,14 +152,14 @@ def test_edits_keep_the_count_exact(vocabulary):
             new = rng.choice(["", " ", "\n ", "a", " b c", "'s", "12"])
             tree.edit(start, length, new)
             now = now[:start] + new + now[start + length:]
-            assert tree.tokens == len(tokens.encode(now, vocabulary)) and "".join(tree.runs) == now
+            assert tree.tokens == len(bpe.encode(now, vocabulary)) and "".join(tree.runs) == now
 
 
 def test_redaction_counts(spark, docs, vocabulary):
     # a made-up address and key
     text = f"Write to jane@example.com or 10.0.0.1 with {'ab' * 20} today."
     row = edits.count_after_redaction(spark.createDataFrame([(1, text)], "doc_id long, text string"), vocabulary).first()
-    assert (row["n_edits"], row["n_tokens_after"]) == (3, len(tokens.encode("Write to [email] or [address] with [key] today.", vocabulary)))
+    assert (row["n_edits"], row["n_tokens_after"]) == (3, len(bpe.encode("Write to [email] or [address] with [key] today.", vocabulary)))
     assert edits.count_after_redaction(docs, vocabulary).count() == docs.count()
 
 
@@ -193,3 +195,32 @@ def test_quality_is_learned(spark, docs):
     assert all(0 <= p <= 1 for p in scores) and stages.keep_good(docs, model).columns == docs.columns
     blank = quality.train(made.drop("quality"), made.where("doc_id < 0").select("doc_id", "quality"))
     assert docs.select(quality.score(F.col("text"), blank).alias("p")).where("p <> 0.5").count() == 0
+
+
+def test_a_very_long_run_of_spaces(spark, vocabulary, library):
+    text = "one" + " " * 2_000_000 + "two"
+    expected = library.encode(text, add_special_tokens=False).ids
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert bpe.encode(text, vocabulary).tolist() == expected
+    assert edits.count_after_redaction(docs, vocabulary).first()["n_tokens"] == len(expected)
+    packed = packing.pack(docs, vocabulary).agg(F.sum("length"), F.max("doc_tokens")).first()
+    assert tuple(packed) == (len(expected) + 1, len(expected) + 1)
+
+
+def test_kept_trees_follow_edits(docs, vocabulary):
+    trees = docs.select("doc_id", "text", edits.token_tree(F.col("text"), vocabulary).alias("tree"), edits.redactions(F.col("text")).alias("edits"))
+    change = F.array(F.struct(F.lit(1).alias("start"), F.lit(2).alias("length"), F.lit("new text").alias("text")))
+    found = trees.select("text", F.col("tree.tokens")[1].alias("before"), F.size("edits").alias("redacted"),
+                         edits.edited_tree(F.col("tree"), change, vocabulary).alias("tree")).collect()
+    for row in found:
+        old = row["text"] or ""
+        new = old[:1] + "new text" + old[3:]
+        assert row["before"] == len(bpe.encode(old, vocabulary)) and row["redacted"] == len(edits.find_redactions(old))
+        assert ("".join(row["tree"]["runs"]), row["tree"]["tokens"][1]) == (new, len(bpe.encode(new, vocabulary)))
+
+
+def test_redactions_without_overlaps():
+    text = "a@1.2.3.4.example.org 10.0.0.1 " + "ab" * 20 + "@example.org 5.6.7.8"
+    found = [(e["start"], text[e["start"]:e["start"] + e["length"]], e["text"]) for e in edits.find_redactions(text)]
+    assert [f[1:] for f in found] == [("a@1.2.3.4.example.org", "[email]"), ("10.0.0.1", "[address]"), ("ab" * 20 + "@example.org", "[email]"),
+                                      ("5.6.7.8", "[address]")]
