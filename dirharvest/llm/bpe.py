@@ -126,6 +126,7 @@ class PreTokenIds(dict):
         self.update({token: row for row, token in enumerate(self.merges.special)})
         self.ids = np.fromiter(self.merges.special.values(), "<u4")
         self.sizes = np.ones(len(self), np.int64)
+        self.starts = np.arange(len(self))
         self.new: list[str] = []
 
     def __missing__(self, pre_token: str) -> int:
@@ -140,10 +141,10 @@ class PreTokenIds(dict):
         rows = [np.fromiter(map(self.__getitem__, self.merges.pre_tokens(text)), np.int64) for text in texts]
         if self.new:
             ids, sizes = self.merges.encode(self.new)
+            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
             self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
             self.new = []
-        starts = np.cumsum(self.sizes) - self.sizes
-        return [self._gather(starts[r], self.sizes[r]) for r in rows]
+        return [self._gather(self.starts[r], self.sizes[r]) for r in rows]
 
     def _gather(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The table's ids from each start on, as many as the sizes say, joined."""
@@ -160,7 +161,7 @@ def encode_all(texts: Iterable[str | None], vocabulary: str) -> Iterator[np.ndar
     """Token ids of each text (null: none) as unsigned 32-bit integers, however long it is and whatever it holds. Strings of
     special tokens inside a text get the special token's id."""
     known = pre_token_ids(vocabulary)
-    return (ids for some in _slices(texts) for ids in known.encode(some))
+    return (ids for some in slices(texts) for ids in known.encode(some))
 
 
 def encode(text: str | None, vocabulary: str) -> np.ndarray:
@@ -172,7 +173,8 @@ def decode(ids: np.ndarray, pieces: dict[int, bytes]) -> str:
     return b"".join(map(pieces.__getitem__, ids.tolist())).decode("utf-8", errors="replace")
 
 
-def _slices(texts: Iterable[str | None]) -> Iterator[list[str]]:
+def slices(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    """The texts in runs of about ``CHARS_AT_ONCE`` characters, at least one text each."""
     run, size = [], 0
     for text in texts:
         run.append(text or "")
@@ -190,7 +192,7 @@ def token_ids(text: Column, vocabulary: str) -> Column:
     def of_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known = pre_token_ids(vocabulary)
         for texts in batches:
-            yield pd.Series([ids.astype(np.int32) for some in _slices(texts) for ids in known.encode(some)], dtype=object)
+            yield pd.Series([ids.astype(np.int32) for some in slices(texts) for ids in known.encode(some)], dtype=object)
 
     return of_texts(text)
 
@@ -204,7 +206,7 @@ def round_trip(text: Column, vocabulary: str) -> Column:
         for texts in batches:
             rows = [(len(ids), hashlib.sha256(ids.tobytes()).hexdigest(),
                      hashlib.sha256(decode(ids, known.merges.pieces).encode()).hexdigest())
-                    for some in _slices(texts) for ids in known.encode(some)]
+                    for some in slices(texts) for ids in known.encode(some)]
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return of_texts.asNondeterministic()(text)

@@ -8,8 +8,9 @@ border could let a pre-token cross, encodes that region only and renews the sums
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dirharvest.llm.bpe import encode, encode_all
+from dirharvest.llm.bpe import encode, encode_all, slices
 from dirharvest.llm.tokens import shared
 
 RUN_CHARS = 400
@@ -34,6 +35,15 @@ REDACTED = (
 )
 
 
+def runs_of(text: str) -> list[str]:
+    """The text in runs of about ``RUN_CHARS`` characters that no pre-token crosses."""
+    cuts, at = [0], RUN_CHARS
+    while at < len(text) and (end := RUN_END.search(text, at)):
+        cuts.append(end.start())
+        at = end.start() + RUN_CHARS
+    return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
+
+
 @dataclass
 class TokenTree:
     """A text in runs, with the sums of characters (row 0) and tokens (row 1) as a binary heap: node 1 is the whole."""
@@ -43,18 +53,24 @@ class TokenTree:
     vocabulary: str
     encoded_chars: int = 0
 
+    @classmethod
+    def build_all(cls, texts: Iterable[str | None], vocabulary: str) -> Iterator["TokenTree"]:
+        """The tree of each text. The runs of many texts are encoded together, as their new words are then looked up once."""
+        for some in slices(texts):
+            runs = [runs_of(text) for text in some]
+            counts = map(len, encode_all(chain.from_iterable(runs), vocabulary))
+            for own in runs:
+                yield cls.of_runs(own, list(islice(counts, len(own))), vocabulary)
+
     @classmethod
     def build(cls, text: str, vocabulary: str) -> "TokenTree":
-        cuts, at = [0], RUN_CHARS
-        while at < len(text) and (end := RUN_END.search(text, at)):
-            cuts.append(end.start())
-            at = end.start() + RUN_CHARS
-        runs = [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
-        width = 1 << (len(runs) - 1).bit_length()
+        return next(cls.build_all([text], vocabulary))
+
+    @classmethod
+    def of_runs(cls, runs: list[str], tokens: list[int], vocabulary: str) -> "TokenTree":
+        level = width = 1 << (len(runs) - 1).bit_length()
         tree = cls(runs, np.zeros((2, 2 * width), np.int64), vocabulary)
-        for leaf, (run, ids) in enumerate(zip(runs, encode_all(runs, vocabulary))):
-            tree.sums[:, width + leaf] = len(run), len(ids)
-        level = width
+        tree.sums[:, width:width + len(runs)] = [len(run) for run in runs], tokens
         while level > 1:
             tree.sums[:, level // 2:level] = tree.sums[:, level:2 * level:2] + tree.sums[:, level + 1:2 * level:2]
             level //= 2
@@ -152,7 +168,7 @@ def token_tree(text: Column, vocabulary: str) -> Column:
     def of_texts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = shared(vocabulary)
         for texts in batches:
-            trees = [TokenTree.build(text or "", known) for text in texts]
+            trees = list(TokenTree.build_all(texts, known))
             yield pd.DataFrame({"runs": [t.runs for t in trees], "chars": [t.sums[0] for t in trees],
                                 "tokens": [t.sums[1] for t in trees]})
 
@@ -189,16 +205,14 @@ def count_after_redaction(docs: DataFrame, vocabulary: str, id_column: str = "do
     def of_texts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = shared(vocabulary)
         for texts in batches:
-            yield pd.DataFrame([_redacted_counts(text or "", known) for text in texts],
+            yield pd.DataFrame([_redacted_counts(text, tree) for text, tree in zip(texts, TokenTree.build_all(texts, known))],
                                columns=["n_tokens", "n_edits", "n_tokens_after", "encoded_chars"])
 
     return docs.select(F.col(id_column), of_texts.asNondeterministic()(F.col(text_column)).alias("found")).select(
         id_column, "found.*")
 
 
-def _redacted_counts(text: str, vocabulary: str) -> tuple[int, int, int, int]:
-    """One document's counts. Only its own tree is in memory."""
-    tree, wanted = TokenTree.build(text, vocabulary), find_redactions(text)
-    before = tree.tokens
+def _redacted_counts(text: str | None, tree: TokenTree) -> tuple[int, int, int, int]:
+    before, wanted = tree.tokens, find_redactions(text)
     tree.edit_all(wanted)
     return before, len(wanted), tree.tokens, tree.encoded_chars
