@@ -1,20 +1,18 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template. Their element trees are aligned by simple tree matching, page by page, into one wrapper
-per host: a tree whose nodes remember on how many pages they occurred and whether their text ever changed. Nodes with constant
-text are template; the smallest node that holds the changing text, menus and the like aside, is the slot that the host fills
-with its articles. A page's text is what stands in that slot, without the nodes there whose text is constant.
-
-Each task folds the pages it reads into small wrappers, and only those meet per host, so a large host costs no more
-than a small one. Runs of like siblings are one node, which bounds a wrapper by the variety of its pages, not their length.
+Pages of one host share a template. Their element trees are aligned by simple tree matching into one wrapper per host, whose
+nodes remember on how many pages they occurred and whether their text ever changed. Nodes with constant text are template;
+the smallest node that holds the changing text, menus and the like aside, is the slot that the host fills with its
+articles. A page's text is what stands in that slot, without the nodes there whose text is the same on every page.
+
+Like siblings are one node. Children of a node thus differ in kind, and the best match of two trees pairs equal kinds from the top
+down: a node is known by the kinds on the way to it, its place. Spark can then align any number of pages by grouping
+their nodes by place, and a wrapper grows with the variety of a host's pages, not with their number, length or depth.
 """
 
 from __future__ import annotations
 
-import hashlib
-import pickle
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -53,10 +51,14 @@ NOT_ARTICLE_WORDS = frozenset(
     "search share sharing sidebar social sponsor sponsored subscribe widget".split())
 PAGE_HEADER_WORDS = frozenset("banner header masthead".split())
 MOST_OF = 0.9
-# A node is constant if its text is the same on most of its pages and on this many at least, judged by so many pages a node.
+# A node is template if its text never changes and it is on all pages that have the node around it, this many at least.
 SEVERAL = 3
-COMPARED = 16
+# Nodes that a task gathers before it hands them on.
+MOST_NODES = 200_000
 WORD = re.compile(r"[a-z]+")
+NODE_TYPES = ("host string, place long, above long, tag string, boilerplate boolean, chars long, pages long, changed boolean, "
+              "digest long, texts array<long>, keys array<long>")
+NODE_COLUMNS = [column.split()[0] for column in NODE_TYPES.split(", ")]
 
 
 @dataclass
@@ -148,235 +150,215 @@ def text_of(element: Element, in_article: bool = False, misjudged: frozenset = f
 
 
 @dataclass
-class Slot:
-    """A wrapper node: its ``place``, ``pages`` it occurred on, the ``digest`` of its own text while that is constant, else None, the
-    characters of its own text seen so far, and the hashes of its own ``texts`` on the ``COMPARED`` pages with the smallest keys."""
+class Node:
+    """A wrapper node: its ``place`` and that of the node ``above``, the ``pages`` it occurred on, the characters of its own text on
+    all of them, the hash of that text while it is constant (else None) with the hashes of its ``texts``, and up to
+    ``SEVERAL`` keys of pages that have it."""
 
-    kind: str
     place: int
+    above: int
+    tag: str
     boilerplate: bool
-    digest: bytes | None
     chars: int
+    digest: int | None
+    texts: list[int]
+    keys: set[int]
     pages: int = 1
-    children: list["Slot"] = field(default_factory=list)
-    texts: dict[int, set] = field(default_factory=dict)
+    children: list["Node"] = field(default_factory=list)
 
-    @property
-    def tag(self) -> str:
-        return self.kind.split(" ")[0]
-
-    def holds_article(self) -> bool:
-        return not self.boilerplate and (self.tag in ARTICLE or any(c.holds_article() for c in self.children))
-
-    def unnamed_chars(self, changing: bool) -> int:
-        """Characters of text, or of ``changing`` text, in this node and below, whatever the names of the elements."""
-        if self.tag in NOT_TEXT - MAY_HOLD_ARTICLE:
-            return 0
-        own = self.chars if self.digest is None or not changing else 0
-        return own + sum(c.unnamed_chars(changing) for c in self.children)
-
-    def article_chars(self, changing: bool, named: bool) -> int:
-        """Characters in article elements, with or without those in elements marked as boilerplate by ``named``."""
-        if self.tag in NOT_TEXT - MAY_HOLD_ARTICLE or (self.boilerplate and not named):
-            return 0
-        if self.tag in ARTICLE:
-            return self.unnamed_chars(changing)
-        return sum(c.article_chars(changing, named) for c in self.children)
-
-    def varying(self) -> int:
-        """Characters of changing text in this node and below, boilerplate aside."""
-        if self.boilerplate:
-            return 0
-        return (self.chars if self.digest is None else 0) + sum(c.varying() for c in self.children)
-
-    def all_chars(self) -> int:
-        return 0 if self.boilerplate else self.chars + sum(c.all_chars() for c in self.children)
-
-
-DEEPEST = 40
-
-
-def outline(element: Element, in_article: bool = False, depth: int = 0, above: int = 0, page: int = 0) -> Slot:
-    """A page's wrapper: block elements, with the text of inline ones as their own. Below ``DEEPEST`` levels only the text
-    counts. In an article, where blocks follow each other in any order, all of a kind are one node and nodes are sorted. ``page`` is
-    the page's key: copies of a page share it and count once where texts are compared."""
-    inside = in_article or element.tag in ARTICLE
-    own, children, by_kind = [], [], {}
-    kind = element.kind
-    element.place = xxhash.xxh64_intdigest(kind, above) >> 1
-    for part in element.parts:
-        if isinstance(part, str):
-            own.append(part)
-        elif part.tag in INLINE or depth >= DEEPEST:
-            own.append(text_of(part, inside))
-        else:
-            child = outline(part, inside, depth + 1, element.place, page)
-            if inside:
-                by_kind[child.kind] = merge(by_kind[child.kind], child, same_page=True) if child.kind in by_kind else child
-            elif children and children[-1].kind == child.kind:
-                children[-1] = merge(children[-1], child, same_page=True)
+    def take(self, other: "Node") -> None:
+        """Aligns another page's node with this one."""
+        self.chars += other.chars
+        self.pages += other.pages
+        self.digest = self.digest if self.digest == other.digest else None
+        if len(self.keys) < SEVERAL:
+            self.keys |= other.keys
+
+
+def outline(page: Element, key: int = 0) -> tuple[dict[int, Node], dict[int, list[Element]]]:
+    """The nodes of a page by place, parents first, with the text of inline elements as their own, and the elements at each place.
+
+    Copies of a page share its ``key`` and count once where texts are compared."""
+    nodes: dict[int, Node] = {}
+    elements: dict[int, list[Element]] = {}
+    waiting = [(page, 0, False)]
+    while waiting:
+        element, above, in_article = waiting.pop()
+        inside = in_article or element.tag in ARTICLE
+        element.place = place = xxhash.xxh64_intdigest(element.kind, above) >> 1
+        own, blocks = [], []
+        for part in element.parts:
+            if isinstance(part, str):
+                own.append(part)
+            elif part.tag in INLINE:
+                own.append(text_of(part, inside))
             else:
-                children.append(child)
-    text = " ".join("".join(own).split())
-    if text and depth < DEEPEST:
-        element.own = xxhash.xxh64_intdigest(text, element.place) | 1
-    children += [by_kind[k] for k in sorted(by_kind)]
-    return Slot(kind, element.place, element.is_boilerplate(in_article), hashlib.md5(text.encode()).digest(), len(text), 1, children,
-                {page: {element.own} if element.own else set()})
-
-
-def matched(a: list[Slot], b: list[Slot]) -> tuple[int, list[tuple[int, int]]]:
-    """Simple tree matching of two child lists: the most nodes that can be paired in order, and the pairs at this level."""
-    if not a or not b:
-        return 0, []
-    best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-    weight = [[1 + matched(x.children, y.children)[0] if x.kind == y.kind else 0 for y in b] for x in a]
-    for i, row in enumerate(weight, 1):
-        for j, w in enumerate(row, 1):
-            best[i][j] = max(best[i - 1][j], best[i][j - 1], best[i - 1][j - 1] + w)
-    pairs, i, j = [], len(a), len(b)
-    while i and j:
-        if weight[i - 1][j - 1] and best[i][j] == best[i - 1][j - 1] + weight[i - 1][j - 1]:
-            i, j = i - 1, j - 1
-            pairs.append((i, j))
-        elif best[i][j] == best[i - 1][j]:
-            i -= 1
+                blocks.append((part, place, inside))
+        waiting += reversed(blocks)
+        text = " ".join("".join(own).split())
+        element.own = xxhash.xxh64_intdigest(text, place) >> 1 | 1 if text else 0
+        texts = [element.own] if text else []
+        elements.setdefault(place, []).append(element)
+        if (node := nodes.get(place)) is None:
+            nodes[place] = Node(place, above, element.tag, element.is_boilerplate(in_article), len(text), element.own, texts, {key})
         else:
-            j -= 1
-    return best[len(a)][len(b)], pairs[::-1]
-
-
-def merge(a: Slot, b: Slot, same_page: bool = False) -> Slot:
-    """Both wrappers aligned into one, which uses them up; nodes without a partner are kept in order."""
-    if same_page:
-        digest, pages = hashlib.md5(a.digest + b.digest).digest(), a.pages
-    else:
-        digest, pages = a.digest if a.digest == b.digest else None, a.pages + b.pages
-    children, i, j = [], 0, 0
-    for x, y in [*matched(a.children, b.children)[1], (len(a.children), len(b.children))]:
-        children += a.children[i:x] + b.children[j:y]
-        if x < len(a.children):
-            children.append(merge(a.children[x], b.children[y], same_page))
-        i, j = x + 1, y + 1
-    texts = a.texts
-    for page, own in b.texts.items():
-        if page in texts:
-            texts[page].update(own)
+            node.chars += len(text)
+            node.digest = xxhash.xxh64_intdigest(f"{node.digest} {element.own}") >> 1
+            node.texts += texts
+    return nodes, elements
+
+
+def align(wrapper: dict[int, Node], page: dict[int, Node]) -> None:
+    """Adds a page's nodes to a wrapper, which uses them up."""
+    for place, node in page.items():
+        if place in wrapper:
+            wrapper[place].take(node)
         else:
-            texts[page] = own
-    if len(texts) > COMPARED:
-        texts = {page: texts[page] for page in sorted(texts)[:COMPARED]}
-    return Slot(a.kind, a.place, a.boilerplate, digest, a.chars + b.chars, pages, children, texts)
+            wrapper[place] = node
+
+
+@dataclass
+class Rules:
+    """Where a host's pages hold their text: the place of the ``slot``, places that are boilerplate though their names do not say
+    so or the reverse, and hashes of ``constant`` texts."""
+
+    slot: int
+    misjudged: frozenset
+    constant: frozenset
 
 
-def overrule_names(scope: Slot, changing: bool) -> list[int]:
+class Amounts:
+    """Characters of text, or only of changing text, in each node and below."""
+
+    def __init__(self, order: list[Node], changing: bool):
+        self.unnamed: dict[int, int] = {}  # whatever the names of the elements
+        self.in_articles: dict[int, int] = {}  # in article elements, whatever their names
+        self.in_plain_articles: dict[int, int] = {}  # the same without elements marked as boilerplate
+        self.plain: dict[int, int] = {}  # without elements marked as boilerplate
+        self.holds_article: dict[int, bool] = {}
+        for node in reversed(order):
+            below, p = node.children, node.place
+            own = node.chars if node.digest is None or not changing else 0
+            never = node.tag in NOT_TEXT - MAY_HOLD_ARTICLE
+            article = node.tag in ARTICLE
+            self.unnamed[p] = 0 if never else own + sum(self.unnamed[c.place] for c in below)
+            self.in_articles[p] = self.unnamed[p] if article or never else sum(self.in_articles[c.place] for c in below)
+            self.in_plain_articles[p] = (0 if node.boilerplate or never else self.unnamed[p] if article
+                                         else sum(self.in_plain_articles[c.place] for c in below))
+            self.plain[p] = 0 if node.boilerplate else own + sum(self.plain[c.place] for c in below)
+            self.holds_article[p] = not node.boilerplate and (article or any(self.holds_article[c.place] for c in below))
+
+
+def parents_first(nodes: dict[int, Node]) -> list[Node]:
+    """Links all nodes to their children and lists them, each after the one above it."""
+    for node in nodes.values():
+        node.children = []
+    order = []
+    for place in sorted(nodes):  # the same order whatever the pages were read in
+        above = nodes.get(nodes[place].above)
+        (above.children if above else order).append(nodes[place])
+    for node in order:
+        order += node.children
+    return order
+
+
+def overrule_names(root: Node, amounts: Amounts) -> set[int]:
     """Places of nodes that are marked as boilerplate but hold the articles; their marks are cleared.
 
-    Such a node holds more text in article elements than all unmarked ones do, or most of the text in ``scope``, which is the
-    page or an article.
+    Such a node holds more text in article elements than all unmarked ones do, or most of the text in the page or article
+    around it.
     """
-    articles = sum(c.article_chars(changing, named=False) for c in scope.children)
-    least = (MOST_OF if articles else 0.5) * scope.unnamed_chars(changing)
-    cleared, waiting = [], list(scope.children)
-    while waiting:
-        node = waiting.pop()
-        if node.boilerplate and node.tag not in NOT_TEXT - MAY_HOLD_ARTICLE and (
-                node.article_chars(changing, named=True) > articles or node.unnamed_chars(changing) > least):
-            node.boilerplate = False
-            cleared.append(node.place)
-        if not node.boilerplate:
-            if node.tag in ARTICLE:
-                cleared += overrule_names(node, changing)
-            else:
-                waiting += node.children
+    cleared, scopes = set(), [root]
+    while scopes:
+        scope = scopes.pop()
+        articles = sum(amounts.in_plain_articles[c.place] for c in scope.children)
+        least = (MOST_OF if articles else 0.5) * amounts.unnamed[scope.place]
+        waiting = list(scope.children)
+        while waiting:
+            node = waiting.pop()
+            if node.boilerplate and node.tag not in NOT_TEXT - MAY_HOLD_ARTICLE and (
+                    amounts.in_articles[node.place] > articles or amounts.unnamed[node.place] > least):
+                node.boilerplate = False
+                cleared.add(node.place)
+            if not node.boilerplate:
+                (scopes if node.tag in ARTICLE else waiting).extend([node] if node.tag in ARTICLE else node.children)
     return cleared
 
 
-def beside_articles(slot: Slot) -> list[int]:
+def beside_articles(slot: Node, amounts: Amounts) -> set[int]:
     """Places of containers that stand beside the articles in ``slot``, such as lists of other stories.
 
     There are none unless the articles hold more text than they do.
     """
-    amount = Slot.varying if slot.varying() else Slot.all_chars
-    holding = [c for c in slot.children if c.holds_article()]
-    others = [c for c in slot.children if not (c.boilerplate or c.holds_article() or c.tag in TEXT_BLOCKS)]
-    if slot.tag == "article" or sum(map(amount, holding)) <= sum(map(amount, others)):
-        return []
-    return [c.place for c in others] + [place for c in holding for place in beside_articles(c)]
+    found, waiting = set(), [slot]
+    while waiting:
+        node = waiting.pop()
+        holding = [c for c in node.children if amounts.holds_article[c.place]]
+        others = [c for c in node.children if not (c.boilerplate or amounts.holds_article[c.place] or c.tag in TEXT_BLOCKS)]
+        if node.tag != "article" and sum(amounts.plain[c.place] for c in holding) > sum(amounts.plain[c.place] for c in others):
+            found.update(c.place for c in others)
+            waiting += holding
+    return found
 
 
-def constant_texts(node: Slot) -> set[int]:
-    """Hashes of the texts of constant nodes, in ``node`` and below.
+def content_slot(root: Node, amounts: Amounts) -> Node:
+    """The node that holds at least ``MOST_OF`` of the text.
 
-    Like siblings are one node: a paragraph that every page repeats among changing ones of its kind is part of the article.
+    It is a container, never one block of a text. Unless the way leads to an article element, it ends where counted text stands
+    beside the next container, such as the heading above a body.
     """
-    counts = Counter(map(frozenset, node.texts.values()))
-    found = {own for texts, n in counts.items() if n >= SEVERAL and 2 * n > len(node.texts) for own in texts}
-    return found.union(*map(constant_texts, node.children))
-
-
-@dataclass
-class Rules:
-    """Where a host's pages hold their text: the ``path`` to the slot, places that are boilerplate though their names do not
-    say so or the reverse, and hashes of ``constant`` texts."""
-
-    path: list[str]
-    misjudged: frozenset
-    constant: frozenset
-
-
-def rules_of(wrapper: Slot) -> Rules:
-    """The rules of a finished wrapper."""
-    misjudged = overrule_names(wrapper, changing=wrapper.varying() > 0)
-    path, slots = content_path(wrapper), [wrapper]
-    for kind in path:
-        slots = [c for slot in slots for c in slot.children if c.kind == kind]
-    # a place can have several nodes, and its mark is turned once
-    beside = {place for slot in slots for place in beside_articles(slot)}
-    return Rules(path, frozenset(beside.symmetric_difference(misjudged)), frozenset().union(*map(constant_texts, slots)))
+    node, least = root, max(MOST_OF * amounts.plain[root.place], 1)
+    while node.children and node.tag not in ARTICLE:
+        below = max(node.children, key=lambda c: amounts.plain[c.place])
+        beside = amounts.plain[node.place] - sum(amounts.plain[c.place] for c in node.children if c.tag not in TEXT_BLOCKS)
+        if amounts.plain[below.place] < least or below.tag in TEXT_BLOCKS or (beside and not amounts.holds_article[below.place]):
+            break
+        node = below
+    return node
 
 
-def content_path(wrapper: Slot) -> list[str]:
-    """Kinds of the nodes from the page down to the slot that holds at least ``MOST_OF`` of the changing text.
+def constant_texts(slot: Node) -> set[int]:
+    """Hashes of the texts of template nodes, in ``slot`` and below.
 
-    The slot is a container, never one block of a text. Unless the way leads to an article element, it ends where counted
-    text stands beside the next container, such as the heading above a body. When no text changes, as on a host with one
-    page, all text counts.
+    Like siblings are one node: a paragraph that every page repeats among changing ones of its kind is part of the article, and so
+    is a quotation that some pages share.
     """
-    amount = Slot.varying if wrapper.varying() else Slot.all_chars
-    path, node, least = [], wrapper, MOST_OF * amount(wrapper)
-    while node.children and (below := max(node.children, key=amount)) and amount(below) >= max(least, 1):
-        beside = amount(node) - sum(amount(c) for c in node.children if c.tag not in TEXT_BLOCKS)
-        if below.tag in TEXT_BLOCKS or (beside and not below.holds_article()):
-            break
-        path.append(below.kind)
-        node = below
-        if node.tag in ARTICLE:
-            break
-    return path
+    found, waiting = set(), [(slot, slot.pages)]
+    while waiting:
+        node, around = waiting.pop()
+        if node.digest is not None and node.pages == around and len(node.keys) >= SEVERAL:
+            found.update(node.texts)
+        waiting += [(c, node.pages) for c in node.children]
+    return found
+
+
+def rules_of(wrapper: dict[int, Node]) -> Rules:
+    """The rules of a finished wrapper. When no text changes, as on a host with one page, all text counts."""
+    order = parents_first(wrapper)
+    changing = Amounts(order, changing=True).plain[order[0].place] > 0
+    misjudged = overrule_names(order[0], Amounts(order, changing))
+    amounts = Amounts(order, changing)
+    if not amounts.plain[order[0].place]:
+        amounts = Amounts(order, changing=False)
+    slot = content_slot(order[0], amounts)
+    # a place whose mark was cleared and that stands beside the articles is boilerplate after all
+    return Rules(slot.place, frozenset(beside_articles(slot, amounts) ^ misjudged), frozenset(constant_texts(slot)))
 
 
 def extract(html: str | None, rules: Rules | None) -> str:
-    """The text in the slot that ``rules`` lead to; a page without that slot is its own wrapper.
+    """The text in the slot that ``rules`` name; a page without that slot is its own wrapper.
 
     A page of nothing but constant texts is a copy of others and keeps them.
     """
-    page = read_page(html)
+    nodes, elements = outline(read_page(html))
 
     def read(rules: Rules) -> str:
-        found = [page]
-        for kind in rules.path:
-            found = [part for element in found for part in element.parts if isinstance(part, Element) and part.kind == kind]
+        found = elements.get(rules.slot, [])
         whole = (" ".join(filter(None, (text_of(slot, False, rules.misjudged, constant) for slot in found)))
                  for constant in (rules.constant, frozenset()))
         return next(filter(None, whole), "")
 
-    if rules and rules.path:
-        if rules.misjudged or rules.constant:
-            outline(page)  # sets the places and hashes that these rules speak of
-        if text := read(rules):
-            return text
-    return read(rules_of(outline(page)))
+    return rules and read(rules) or read(rules_of(nodes))
 
 
 def host(url: Column) -> Column:
@@ -385,24 +367,42 @@ def host(url: Column) -> Column:
 
 
 def induce(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
-    """The rules of every host: ``host``, ``rules`` (pickled)."""
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        wrappers: dict[str, Slot] = {}
+    """The rules of every host: ``host``, ``slot``, ``misjudged``, ``constant``."""
+    def nodes_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        wrappers: dict[str, dict[int, Node]] = {}
+
+        def gathered() -> pd.DataFrame:
+            rows = [(name, n.place, n.above, n.tag, n.boilerplate, n.chars, n.pages, n.digest is None, n.digest or 0, n.texts, list(n.keys))
+                    for name, wrapper in wrappers.items() for n in wrapper.values()]
+            return pd.DataFrame(rows, columns=NODE_COLUMNS)
+
+        size = 0
         for batch in batches:
             for name, url, html in zip(batch["host"], batch["url"], batch["html"]):
-                own = outline(read_page(html), page=xxhash.xxh64_intdigest(url or html or ""))
-                wrappers[name] = merge(wrappers[name], own) if name in wrappers else own
+                wrapper = wrappers.setdefault(name, {})
+                size -= len(wrapper)
+                align(wrapper, outline(read_page(html), xxhash.xxh64_intdigest(url or html or "") >> 1)[0])
+                size += len(wrapper)
+                if size > MOST_NODES:
+                    yield gathered()
+                    wrappers.clear()
+                    size = 0
         if wrappers:
-            yield pd.DataFrame({"host": list(wrappers), "wrapper": [pickle.dumps(w) for w in wrappers.values()]})
+            yield gathered()
 
-    def join(parts: pd.DataFrame) -> pd.DataFrame:
-        whole = None
-        for part in map(pickle.loads, parts["wrapper"]):
-            whole = merge(whole, part) if whole else part
-        return pd.DataFrame({"host": parts["host"][:1], "rules": [pickle.dumps(rules_of(whole))]})
+    def rules(nodes: pd.DataFrame) -> pd.DataFrame:
+        wrapper = {n.place: Node(n.place, n.above, n.tag, n.boilerplate, n.chars, n.digest if n.constant else None, list(n.texts),
+                                 set(n.keys), n.pages) for n in nodes.itertuples()}
+        found = rules_of(wrapper)
+        return pd.DataFrame([(nodes["host"].iloc[0], found.slot, list(found.misjudged), list(found.constant))],
+                            columns=["host", "slot", "misjudged", "constant"])
 
     named = pages.select(host(F.col(url_column)).alias("host"), F.col(url_column).alias("url"), F.col(html_column).alias("html"))
-    return named.mapInPandas(fold, "host string, wrapper binary").groupBy("host").applyInPandas(join, "host string, rules binary")
+    aligned = named.mapInPandas(nodes_of, NODE_TYPES).groupBy("host", "place").agg(
+        *[F.any_value(c).alias(c) for c in ("above", "tag", "boilerplate")], F.sum("chars").alias("chars"), F.sum("pages").alias("pages"),
+        (~F.max("changed") & (F.min("digest") == F.max("digest"))).alias("constant"), F.min("digest").alias("digest"),
+        F.min("texts").alias("texts"), F.slice(F.array_distinct(F.flatten(F.collect_set("keys"))), 1, SEVERAL).alias("keys"))
+    return aligned.groupBy("host").applyInPandas(rules, "host string, slot long, misjudged array<long>, constant array<long>")
 
 
 def main_texts(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
@@ -412,11 +412,12 @@ def main_texts(pages: DataFrame, id_column: str = "page_id", url_column: str = "
     wrapper. Repeated rows are read one by one, null ids are kept, and other columns are ignored.
     """
     @F.pandas_udf("string")
-    def of_pages(pages: pd.Series, rules: pd.Series) -> pd.Series:
-        return pd.Series([extract(html, pickle.loads(r) if r is not None else None) for html, r in zip(pages, rules)], dtype=object)
+    def of_pages(pages: pd.Series, slots: pd.Series, misjudged: pd.Series, constant: pd.Series) -> pd.Series:
+        return pd.Series([extract(html, Rules(int(slot), frozenset(wrong), frozenset(same)))
+                          for html, slot, wrong, same in zip(pages, slots, misjudged, constant)], dtype=object)
 
     rules = staged(induce(pages, url_column, html_column), "wrappers")
     named = pages.select(F.col(id_column), F.col(url_column), F.col(html_column).alias("html_"), host(F.col(url_column)).alias("host_"))
     joined = named.join(rules, F.col("host_") == F.col("host"), "left")
-    found = joined.select(id_column, url_column, of_pages.asNondeterministic()("html_", "rules").alias("text"))
+    found = joined.select(id_column, url_column, of_pages.asNondeterministic()("html_", "slot", "misjudged", "constant").alias("text"))
     return found.withColumn("n_chars", F.char_length("text").cast("long"))

@@ -1,7 +1,6 @@
 """Page texts, embedding groups, chat texts and components on small made-up tables, odd rows included."""
 
 import random
-from functools import reduce
 
 import numpy as np
 import pytest
@@ -28,11 +27,19 @@ def test_main_texts(spark):
     assert wrapper.main_texts(pages.limit(0)).count() == 0
 
 
+def extracted(made: list[str]) -> list[str]:
+    """Main texts of the pages of one host."""
+    aligned = {}
+    for key, html in enumerate(made):
+        wrapper.align(aligned, wrapper.outline(wrapper.read_page(html), key)[0])
+    rules = wrapper.rules_of(aligned)
+    return [wrapper.extract(html, rules) for html in made]
+
+
 def texts_of(main: str, pages: int = 5) -> list[str]:
     """Main texts of made-up pages of one host that fill ``main`` with their number."""
     made = [PAGE.format(n=i, main=main.replace("{n}", str(i))) for i in range(pages)]
-    rules = wrapper.rules_of(reduce(wrapper.merge, [wrapper.outline(wrapper.read_page(html), page=i) for i, html in enumerate(made)]))
-    return [wrapper.extract(html, rules) for html in made]
+    return extracted(made)
 
 
 @pytest.mark.parametrize("pages", [1, 5])
@@ -63,6 +70,47 @@ def test_constant_texts_and_other_stories_go(main):
     assert found == [f"Head {i} Text {i} Item {i}" for i in range(5)]
 
 
+def test_headlines_and_quotations_that_some_pages_share_stay():
+    heads = ["Daily briefing"] * 4 + ["Storm", "Harvest"]
+    quotes = ["<blockquote>Ask first.</blockquote>"] * 4 + [""] * 2
+    found = extracted([f"<article><h1>{h}</h1>{q}<p>Text {i}</p><div>Call us</div></article>" for i, (h, q) in enumerate(zip(heads, quotes))])
+    assert found == [f"{h} Ask first. Text {i}" if q else f"{h} Text {i}" for i, (h, q) in enumerate(zip(heads, quotes))]
+
+
+def test_deep_and_long_pages():
+    deep = ["<div>" * 3000 + f"<p>Text {i}" for i in range(3)]
+    assert extracted(deep) == ["Text 0", "Text 1", "Text 2"]
+    blocks = [" ".join(f"<h2>Part {i} {k}</h2><p>Text {i} {k}</p><div class='note'>Note {i}{k}</div>" for k in range(7000)) for i in range(2)]
+    assert [len(text.split()) for text in extracted([f"<div class='post'>{b}</div>" for b in blocks])] == [7000 * 8] * 2
+
+
+def matched(a: tuple, b: tuple) -> int:
+    """Nodes that simple tree matching pairs in two trees (kind, children): children keep their order."""
+    if a[0] != b[0]:
+        return 0
+    best = [[0] * (len(b[1]) + 1) for _ in range(len(a[1]) + 1)]
+    for i, x in enumerate(a[1], 1):
+        for j, y in enumerate(b[1], 1):
+            best[i][j] = max(best[i - 1][j], best[i][j - 1], best[i - 1][j - 1] + matched(x, y))
+    return 1 + best[-1][-1]
+
+
+def test_places_pair_as_many_nodes_as_tree_matching():
+    rng = random.Random(4)
+
+    def tree(kind: str, depth: int) -> tuple:
+        kinds = sorted(rng.sample(["div", "h2", "section", "table", "ul"], rng.randint(0, 4) if depth else 0))
+        return kind, [tree(k, depth - 1) for k in kinds]
+
+    def html(node: tuple) -> str:
+        return f"<{node[0]}>{''.join(map(html, node[1]))}</{node[0]}>"
+
+    for _ in range(200):
+        a, b = tree("body", 3), tree("body", 3)
+        places = [set(wrapper.outline(wrapper.read_page(html(t)))[0]) for t in (a, b)]
+        assert len(places[0] & places[1]) == matched(a, b) + 1  # and the page itself
+
+
 def test_copies_of_one_page_keep_their_text():
     assert texts_of("<article><h1>Head</h1><p>Text</p></article>") == ["Head Text"] * 5
 
