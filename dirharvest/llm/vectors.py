@@ -1,14 +1,16 @@
 """Near-duplicate embeddings, found with one small-world graph per shard.
 
 Equal vectors are one class and enter a graph once. Every shard is searched for every vector: a task gets one shard's
-graph and another shard's vectors. It widens the beam for vectors whose results all lie above the threshold, and for all of
-them until a sample compared with the whole shard misses nothing more than the audit allows. Links are verified in double
-precision; what leaves the task is a count per vector and a spanning forest of the links, not the pairs.
+graph and another shard's vectors. The beam widens until, for a sample of the vectors, it finds the nearest neighbours that a
+comparison with the whole shard finds, and further for vectors whose results all lie above the threshold. Where a beam would
+grow too wide, as in a dense cluster, vectors are compared with the whole shard instead. Links are verified in double
+precision and counted block by block; what leaves the task is a count per vector and a spanning forest, not the pairs.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,13 @@ from dirharvest.llm.hnsw import DEGREE, Graph
 from dirharvest.llm.staging import staged
 
 FIRST_BEAM = 32
+WIDEST_BEAM = 256
 AUDITED = 128
+AUDITED_NEIGHBOURS = 10
+QUERIES_AT_ONCE = 4096
+COMPARED_AT_ONCE = 1 << 22
+# Two shards for so many vectors, three for 2.25 times as many and so on: the work grows with vectors times shards.
+ROWS_PER_SQUARED_SHARD = 4096
 # float32 similarities this far below the threshold are still verified
 ROUNDING = 1e-5
 FOUND = pa.schema([("vec", pa.int64()), ("n", pa.int64()), ("root", pa.int64())])
@@ -57,47 +65,60 @@ def _read_graph(rows: pa.Table, vectors: np.ndarray) -> Graph:
     return Graph(vectors.astype(np.float32), sizes, found)
 
 
-def search_widening(graph: Graph, queries: np.ndarray, least: float, recall: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, node) with a similarity of ``least`` or more, as two arrays.
+def audited_beam(graph: Graph, queries: np.ndarray, own: np.ndarray, recall: float) -> int:
+    """The beam that finds the share ``recall`` of the nearest neighbours of sampled queries, each query counting alike.
 
-    A beam doubles while all it holds is similar enough, and for all queries while the audited ones lack more than
-    ``1 - recall`` of their true links.
+    ``own`` is the node of each query itself, or -1: finding it proves nothing. More than ``WIDEST_BEAM`` means that no beam will do.
     """
-    queries, size = queries.astype(np.float32), len(graph.vectors)
     sample = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
-    truth = (queries[sample] @ graph.vectors.T >= least).sum(axis=1)
+    most = min(AUDITED_NEIGHBOURS, len(graph.vectors) - 1)
+    if most < 1:
+        return FIRST_BEAM
+    similar = queries[sample] @ graph.vectors.T
+    similar[own[sample] >= 0, own[sample][own[sample] >= 0]] = -2
+    least = np.partition(similar, -most, axis=1)[:, -most] - ROUNDING
     beam = FIRST_BEAM
-    while True:
-        counts, pairs = np.zeros(len(queries), np.int64), []
-        waiting, width = np.arange(len(queries)), min(beam, size)
-        while len(waiting):
-            nodes, similar = graph.search(queries[waiting], width)
-            full = (similar[:, -1] >= least) & (width < size)
-            row, place = np.nonzero((similar >= least) & ~full[:, None])
-            pairs.append((waiting[row], nodes[row, place]))
-            waiting, width = waiting[full], min(2 * width, size)
-        for row, _ in pairs:
-            counts += np.bincount(row, minlength=len(queries))
-        if counts[sample].sum() >= recall * truth.sum() or beam >= size:
-            return np.concatenate([p[0] for p in pairs]), np.concatenate([p[1] for p in pairs])
+    while beam <= WIDEST_BEAM:
+        nodes, near = graph.search(queries[sample], min(beam, len(graph.vectors)))
+        found = ((near >= least[:, None]) & (nodes != own[sample][:, None])).sum(axis=1)
+        if np.minimum(found / most, 1).mean() >= recall:
+            break
         beam *= 2
-
-
-def _forest(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
-    """The smallest number linked, directly or not, to each number below ``size``."""
-    root = np.arange(size)
-    while True:
+    return beam
+
+
+def similar_pairs(graph: Graph, queries: np.ndarray, own: np.ndarray, least: float,
+                  recall: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Blocks of pairs with a similarity of ``least`` or more: queries, nodes and similarities. Each pair comes once."""
+    size, first = len(graph.vectors), audited_beam(graph, queries, own, recall)
+    for at in range(0, len(queries), QUERIES_AT_ONCE):
+        waiting, beam = np.arange(at, min(at + QUERIES_AT_ONCE, len(queries))), first
+        while len(waiting) and beam <= min(WIDEST_BEAM, size):
+            nodes, similar = graph.search(queries[waiting], beam)
+            full = similar[:, -1] >= least
+            row, place = np.nonzero((similar >= least) & ~full[:, None])
+            yield waiting[row], nodes[row, place], similar[row, place]
+            waiting, beam = waiting[full], 2 * beam
+        step = max(1, COMPARED_AT_ONCE // size)
+        for some in (waiting[i:i + step] for i in range(0, len(waiting), step)):
+            similar = queries[some] @ graph.vectors.T
+            row, node = np.nonzero(similar >= least)
+            yield some[row], node, similar[row, node]
+
+
+def joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The forest ``root``, in which each number has the smallest one linked to it, with links from ``a`` to ``b`` added."""
+    while (apart := root[a] != root[b]).any():
+        a, b = a[apart], b[apart]
         low = np.minimum(root[a], root[b])
-        new = root.copy()
-        np.minimum.at(new, root[a], low)
-        np.minimum.at(new, root[b], low)
-        new = new[new]
-        if (new == root).all():
-            return root
-        root = new
+        np.minimum.at(root, root[a], low)
+        np.minimum.at(root, root[b], low)
+        while (root[root] != root).any():
+            root = root[root]
+    return root
 
 
-def near_duplicates(rows: DataFrame, least: float = 0.9, recall: float = 0.99, shard_rows: int = 250_000,
+def near_duplicates(rows: DataFrame, least: float = 0.9, recall: float = 0.95, shard_rows: int = 250_000,
                     id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """Each vector's number of links and group: id, ``n_links``, ``component_id``, ``kept``.
 
@@ -106,9 +127,11 @@ def near_duplicates(rows: DataFrame, least: float = 0.9, recall: float = 0.99, s
     link with nothing, as do vectors of different lengths with each other. Repeated rows are vectors like any other. A row
     with a null id links with nothing. Other columns are ignored.
 
-    A shard holds at most about ``shard_rows`` vectors; there is at least one for each core.
+    Different vectors under one id count as one: each shows the links of all of them.
+
+    A shard holds at most about ``shard_rows`` vectors, which bounds a task's memory; smaller tables have more shards than one, so
+    that several tasks share the work.
     """
-    spark = rows.sparkSession
     vector = F.col("vector")
     valid = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != math.inf)) & F.exists(vector, lambda x: x != 0)
     given = rows.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
@@ -117,8 +140,7 @@ def near_duplicates(rows: DataFrame, least: float = 0.9, recall: float = 0.99, s
     classes = staged(classes, "vector-classes")
     # vectors of one length share shards
     sizes = {r["width"]: r["count"] for r in classes.groupBy(F.size("vector").alias("width")).count().collect()}
-    cores = spark.sparkContext.defaultParallelism
-    shards = {width: max(min(cores, math.ceil(count / 64)), math.ceil(count / shard_rows)) for width, count in sizes.items()}
+    shards = {width: math.ceil(max(math.sqrt(count / ROWS_PER_SQUARED_SHARD), count / shard_rows)) for width, count in sizes.items()}
     count = F.lit(1)
     for width, n in shards.items():
         count = F.when(F.size("vector") == width, n).otherwise(count)
@@ -135,15 +157,20 @@ def near_duplicates(rows: DataFrame, least: float = 0.9, recall: float = 0.99, s
         graph_rows = graph_rows.sort_by("node")
         length = len(graph_rows["vector"][0])
         nodes, queries = (_unit(_matrix(t["vector"].combine_chunks(), length)) for t in (graph_rows, query_rows))
-        query, node = search_widening(_read_graph(graph_rows, nodes), queries, least - ROUNDING, recall)
-        ids, node_ids = query_rows["vec"].to_numpy(), graph_rows["vec"].to_numpy()
-        sure = np.concatenate([np.einsum("ij,ij->i", queries[query[i:i + 65536]], nodes[node[i:i + 65536]]) >= least
-                               for i in range(0, len(query), 65536)] or [np.zeros(0, bool)])
-        sure &= ids[query] != node_ids[node]
-        query, node = query[sure], node[sure]
-        links = np.bincount(query, graph_rows["copies"].to_numpy()[node], len(ids)).astype(np.int64)
+        ids, node_ids, copies = query_rows["vec"].to_numpy(), graph_rows["vec"].to_numpy(), graph_rows["copies"].to_numpy()
         every_id, number = np.unique(np.concatenate([ids, node_ids]), return_inverse=True)
-        root = _forest(number[query], number[len(ids) + node], len(every_id))
+        node_of = np.full(len(every_id), -1)
+        node_of[number[len(ids):]] = np.arange(len(node_ids))
+        own, links, root = node_of[number[:len(ids)]], np.zeros(len(ids)), np.arange(len(every_id))
+        for query, node, similar in similar_pairs(_read_graph(graph_rows, nodes), queries.astype(np.float32), own, least - ROUNDING, recall):
+            sure = own[query] != node
+            close = np.flatnonzero(sure & (similar < least + ROUNDING))
+            for some in (close[i:i + 65536] for i in range(0, len(close), 65536)):
+                sure[some] = np.einsum("ij,ij->i", queries[query[some]], nodes[node[some]]) >= least
+            query, node = query[sure], node[sure]
+            links += np.bincount(query, copies[node], len(ids))
+            root = joined(root, number[query], number[len(ids) + node])
+        links = links.astype(np.int64)
         linked = np.flatnonzero(root != np.arange(len(root)))
         counted = np.flatnonzero(links)
         return pa.table([np.concatenate([ids[counted], every_id[linked]]),

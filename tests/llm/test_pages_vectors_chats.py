@@ -134,6 +134,18 @@ def test_embedding_groups_equal_brute_force(spark):
     assert vectors.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_a_dense_cluster_of_embeddings(spark):
+    rng = np.random.default_rng(3)
+    made = np.concatenate([rng.normal(size=16) + rng.normal(size=(3000, 16)) * 0.2, rng.normal(size=(500, 16))])
+    unit = made / np.linalg.norm(made, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.9
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(made)], "vec_id long, embedding array<double>")
+    found = vectors.near_duplicates(table).orderBy("vec_id").toPandas()
+    assert found["n_links"].tolist() == (linked.sum(axis=1) - 1).tolist()
+    root = vectors.joined(np.arange(len(made)), *np.nonzero(linked))
+    assert found["component_id"].tolist() == root.tolist()
+
+
 @pytest.mark.parametrize("part_turns", [2, 1000])
 def test_only_maximal_conversations_stay(spark, part_turns):
     hello, reply, more = ("user", "hello"), ("assistant", "hi"), ("user", None)
