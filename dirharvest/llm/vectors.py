@@ -24,11 +24,11 @@ from dirharvest.llm.staging import staged
 FIRST_BEAM = 32
 WIDEST_BEAM = 256
 AUDITED = 128
-AUDITED_NEIGHBOURS = 10
+AUDITED_NEIGHBOURS = 2
 QUERIES_AT_ONCE = 4096
 COMPARED_AT_ONCE = 1 << 22
-# Two shards for so many vectors, three for 2.25 times as many and so on: the work grows with vectors times shards.
-ROWS_PER_SQUARED_SHARD = 4096
+# Enough for several tasks to share the work on a small table; more would only add searches.
+LEAST_SHARDS = 4
 # float32 similarities this far below the threshold are still verified
 ROUNDING = 1e-5
 FOUND = pa.schema([("vec", pa.int64()), ("n", pa.int64()), ("root", pa.int64())])
@@ -129,8 +129,7 @@ def near_duplicates(rows: DataFrame, least: float = 0.9, recall: float = 0.95, s
 
     Different vectors under one id count as one: each shows the links of all of them.
 
-    A shard holds at most about ``shard_rows`` vectors, which bounds a task's memory; smaller tables have more shards than one, so
-    that several tasks share the work.
+    A shard holds at most about ``shard_rows`` vectors, which bounds a task's memory, and there are at least ``LEAST_SHARDS``.
     """
     vector = F.col("vector")
     valid = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != math.inf)) & F.exists(vector, lambda x: x != 0)
@@ -140,7 +139,7 @@ def near_duplicates(rows: DataFrame, least: float = 0.9, recall: float = 0.95, s
     classes = staged(classes, "vector-classes")
     # vectors of one length share shards
     sizes = {r["width"]: r["count"] for r in classes.groupBy(F.size("vector").alias("width")).count().collect()}
-    shards = {width: math.ceil(max(math.sqrt(count / ROWS_PER_SQUARED_SHARD), count / shard_rows)) for width, count in sizes.items()}
+    shards = {width: max(LEAST_SHARDS, math.ceil(count / shard_rows)) for width, count in sizes.items()}
     count = F.lit(1)
     for width, n in shards.items():
         count = F.when(F.size("vector") == width, n).otherwise(count)
