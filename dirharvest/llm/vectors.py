@@ -2,8 +2,8 @@
 
 Equal vectors are one class and enter a graph once. Every shard is searched for every vector: a task gets one shard's
 graph and another shard's vectors. The beam widens until, for a sample of the vectors, it finds the nearest neighbours that a
-comparison with the whole shard finds, and further for vectors whose results all lie above the threshold. Where a beam would
-grow too wide, as in a dense cluster, vectors are compared with the whole shard instead. Links are verified in double
+comparison with the whole shard finds. Vectors whose results all lie above the threshold, as in a dense cluster, may have
+more links than the beam holds, so they are compared with the whole shard. Links are verified in double
 precision and counted block by block; what leaves the task is a count per vector and a spanning forest, not the pairs.
 """
 
@@ -24,7 +24,7 @@ from dirharvest.llm.staging import staged
 FIRST_BEAM = 32
 WIDEST_BEAM = 256
 AUDITED = 128
-AUDITED_NEIGHBOURS = 2
+AUDITED_NEIGHBOURS = 1
 QUERIES_AT_ONCE = 4096
 COMPARED_AT_ONCE = 1 << 22
 # Enough for several tasks to share the work on a small table; more would only add searches.
@@ -90,15 +90,15 @@ def audited_beam(graph: Graph, queries: np.ndarray, own: np.ndarray, recall: flo
 def similar_pairs(graph: Graph, queries: np.ndarray, own: np.ndarray, least: float,
                   recall: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Blocks of pairs with a similarity of ``least`` or more: queries, nodes and similarities. Each pair comes once."""
-    size, first = len(graph.vectors), audited_beam(graph, queries, own, recall)
+    size, beam = len(graph.vectors), audited_beam(graph, queries, own, recall)
     for at in range(0, len(queries), QUERIES_AT_ONCE):
-        waiting, beam = np.arange(at, min(at + QUERIES_AT_ONCE, len(queries))), first
-        while len(waiting) and beam <= min(WIDEST_BEAM, size):
+        waiting = np.arange(at, min(at + QUERIES_AT_ONCE, len(queries)))
+        if beam <= min(WIDEST_BEAM, size):
             nodes, similar = graph.search(queries[waiting], beam)
             full = similar[:, -1] >= least
             row, place = np.nonzero((similar >= least) & ~full[:, None])
             yield waiting[row], nodes[row, place], similar[row, place]
-            waiting, beam = waiting[full], 2 * beam
+            waiting = waiting[full]
         step = max(1, COMPARED_AT_ONCE // size)
         for some in (waiting[i:i + step] for i in range(0, len(waiting), step)):
             similar = queries[some] @ graph.vectors.T
@@ -118,7 +118,7 @@ def joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
-def near_duplicates(rows: DataFrame, least: float = 0.9, recall: float = 0.95, shard_rows: int = 250_000,
+def near_duplicates(rows: DataFrame, least: float = 0.9, recall: float = 0.9, shard_rows: int = 250_000,
                     id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """Each vector's number of links and group: id, ``n_links``, ``component_id``, ``kept``.
 
