@@ -111,7 +111,8 @@ def building_history(responses: DataFrame) -> DataFrame:
     records = typed_buildings(fields, *at, "_gone").where(F.col("_gone") | is_clean())
     content = F.to_json(F.struct(*DETAIL_COLUMNS))
     records = records.withColumn("digest", F.when(F.col("_gone"), F.lit("gone")).otherwise(F.sha2(content, 256)))
-    changes = changed_rows(records, ["id_imovel"])
+    # written first: ordering the records reads them twice, the pages behind them once
+    changes = changed_rows(records.checkpoint(), ["id_imovel"])
 
     in_order = Window.partitionBy("id_imovel").orderBy(*at)
     spans = changes.withColumn("valid_to", F.lead("fetched_at").over(in_order)).where(~F.col("_gone"))
