@@ -5,7 +5,7 @@ and including it, as a running sum of position-dependent hashes. A conversation
 is an earlier snapshot of it and is dropped; equal conversations leave one. What is left is rendered with role markers.
 
 Everything is built-in DataFrame functions. A conversation is cut into parts of ``part_turns`` turns, for the running sums as
-for the texts, so that a very long one never has to fit one task or one row.
+for the texts, so that a very long one never has to fit one task or one row, even if all its turns have the same number.
 """
 
 from __future__ import annotations
@@ -27,18 +27,22 @@ def _running(value: Column, part: Column) -> Column:
 
 
 def numbered_turns(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Distinct turns with their ``place`` (from 0) in the conversation and its ``part``."""
-    part = F.floor(F.col("turn") / part_turns)
-    turns = turns.distinct().withColumn("block", part)
-    sizes = turns.groupBy("conversation", "block").agg(F.count("*").alias("size"))
-    before = F.sum("size").over(Window.partitionBy("conversation").orderBy("block")) - F.col("size")
-    sizes = sizes.select(F.col("conversation").alias("c"), F.col("block").alias("b"), before.alias("before"))
-    within = _running(F.lit(1), F.col("block")) - 1
-    placed = turns.withColumn("within", within).join(
-        sizes, F.col("conversation").eqNullSafe(F.col("c")) & F.col("block").eqNullSafe(F.col("b")))
+    """Distinct turns with their ``place`` (from 0) in the conversation, its ``part`` and the conversation's ``length``.
+
+    Range partitions cut the ordered turns into slices of similar size, whatever their numbers are. Turns are numbered inside
+    a slice; those of the conversation's earlier slices are added.
+    """
+    order = ("turn", "role", "text")
+    sliced = staged(turns.distinct().repartitionByRange("conversation", *order).withColumn("slice", F.spark_partition_id()), "chat-slices")
+    sizes = sliced.groupBy("conversation", "slice").agg(F.count("*").alias("size"))
+    whole = Window.partitionBy("conversation")
+    sizes = sizes.select(F.col("conversation").alias("c"), F.col("slice").alias("s"), F.sum("size").over(whole).alias("length"),
+                         (F.sum("size").over(whole.orderBy("slice")) - F.col("size")).alias("before"))
+    within = F.row_number().over(Window.partitionBy("conversation", "slice").orderBy(*order)) - 1
+    placed = sliced.withColumn("within", within).join(
+        sizes, F.col("conversation").eqNullSafe(F.col("c")) & (F.col("slice") == F.col("s")))
     place = F.col("before") + F.col("within")
-    return placed.select("conversation", "turn", "role", "text", place.alias("place"),
-                         F.floor(place / part_turns).alias("part"))
+    return placed.select("conversation", *order, place.alias("place"), F.floor(place / part_turns).alias("part"), "length")
 
 
 def prefix_hashes(placed: DataFrame) -> DataFrame:
@@ -70,18 +74,18 @@ def format_chats(turns: DataFrame, part_turns: int = 1000, conversation_column:
     given = turns.select(F.col(conversation_column).alias("conversation"), F.col(turn_column).alias("turn"),
                          F.col(role_column).alias("role"), F.col(text_column).alias("text"))
     hashed = staged(prefix_hashes(numbered_turns(given, part_turns)), "chat-turns")
-    last = hashed.groupBy("conversation").agg(F.max(F.struct("place", "prefix")).alias("last"))
-    whole = last.groupBy("last").agg(F.min(F.struct(F.col("conversation").isNull().alias("none"), "conversation")).alias("first"),
-                                     F.count("*").alias("n_copies"))
-    whole = whole.select("last.*", F.col("first.conversation").alias("kept"), "n_copies")
+    last = F.col("place") == F.col("length") - 1
+    whole = hashed.where(last).groupBy("place", "prefix").agg(
+        F.min(F.struct(F.col("conversation").isNull().alias("none"), "conversation")).alias("first"), F.count("*").alias("n_copies"))
     # prefixes that some conversation continues
-    ends = last.select(F.col("conversation").alias("c"), F.col("last.place").alias("end"))
-    continued = hashed.join(ends, F.col("conversation").eqNullSafe(F.col("c"))).where("place < end").select(
-        "place", "prefix").distinct()
-    maximal = whole.join(continued, ["place", "prefix"], "left_anti").select("kept", "n_copies")
+    continued = hashed.where(~last).select("place", "prefix").distinct()
+    maximal = whole.join(continued, ["place", "prefix"], "left_anti")
+    # joined part by part, a long conversation is spread over many tasks
+    maximal = maximal.select(F.col("first.conversation").alias("c"), "n_copies",
+                             F.explode(F.sequence(F.lit(0), F.floor(F.col("place") / part_turns))).alias("p"))
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
     rendered = F.concat(F.lit(START), role, F.lit("\n"), text, F.lit(END + "\n"))
-    kept = hashed.join(maximal, F.col("conversation").eqNullSafe(F.col("kept")))
+    kept = hashed.join(maximal, F.col("conversation").eqNullSafe(F.col("c")) & (F.col("part") == F.col("p")))
     parts = kept.groupBy("conversation", "part", "n_copies").agg(
         F.array_sort(F.collect_list(F.struct("place", rendered.alias("text")))).alias("turns"))
     return parts.select(F.col("conversation").alias(conversation_column), F.col("part").cast("int").alias("part"),

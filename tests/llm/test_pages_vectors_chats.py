@@ -162,6 +162,28 @@ def test_only_maximal_conversations_stay(spark, part_turns):
     assert chat.format_chats(table.limit(0), part_turns).count() == 0
 
 
+def test_chats_equal_brute_force(spark):
+    """Made-up turns; a third of the rows have no id and no turn number."""
+    rng = random.Random(5)
+    rows = [(rng.randrange(60), turn, rng.choice("ab"), rng.choice(["x", "y", None])) for _ in range(70) for turn in range(rng.randint(1, 5))]
+    rows += [(None, None, "a", f"{i:03}") for i in range(len(rows) // 2)]
+    chats = {}
+    for c, *turn in set(rows):
+        chats.setdefault(c, []).append(tuple(turn))
+    said = {c: [(r, x) for _, r, x in sorted(turns, key=lambda t: [(v is not None, "" if v is None else str(v)) for v in t])]
+            for c, turns in chats.items()}
+    maximal = {}
+    for c, turns in said.items():
+        if not any(len(other) > len(turns) and other[:len(turns)] == turns for other in said.values()):
+            maximal.setdefault(tuple(turns), []).append(c)
+    expected = {(min(ids, key=lambda c: (c is None, c or 0)), len(ids)): list(turns) for turns, ids in maximal.items()}
+    found = {}
+    table = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    for r in sorted(chat.format_chats(table, 7).collect(), key=lambda r: r["part"]):
+        found[r["conv_id"], r["n_copies"]] = found.get((r["conv_id"], r["n_copies"]), "") + r["text"]
+    assert found == {k: "".join(f"<|im_start|>{r}\n{x or ''}<|im_end|>\n" for r, x in turns) for k, turns in expected.items()}
+
+
 def test_components_equal_union_find(spark):
     rng = random.Random(2)
     links = [(rng.randrange(300), rng.randrange(300)) for _ in range(220)] + [(i, i + 1) for i in range(400, 460)] + [(1, 1), (5, None)]
