@@ -2,9 +2,10 @@
 
 A fingerprint is embedded as its bit counts in 32 two-bit segments. The Manhattan distance of two such
 vectors never exceeds the bit distance of their fingerprints, so fingerprints within ``max_bits`` bits also lie
-within ``max_bits`` in the embedding. The 32 coordinates are cut into ``max_bits + 2`` blocks: two vectors that
-close agree in at least two whole blocks, whichever these are. Each choice of two blocks is a grid; only
-fingerprints that share a cell of some grid are compared, first by Manhattan distance, then exactly.
+within ``max_bits`` in the embedding. The 32 coordinates are cut into ``max_bits + shared`` blocks: two vectors that
+close agree in at least ``shared`` whole blocks, whichever these are. Each choice of so many blocks is a grid; only
+fingerprints that share a cell of some grid are compared, first by Manhattan distance, then exactly. More shared blocks
+mean more grids with smaller cells. Every number of them finds the same links, so the cheapest for the table is taken.
 
 Documents with equal fingerprints are one node, so groups of copies never meet as pairs.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -66,23 +68,37 @@ def _bit_counts(value: Column) -> Column:
     return either.bitwiseOR(F.shiftleft(both, 1))
 
 
-def _grids(max_bits: int) -> list[int]:
-    """A bit mask per choice of two blocks of segments, as signed 64-bit numbers."""
-    blocks = np.array_split(np.arange(SEGMENTS), max_bits + 2)
-    masks = [sum(3 << (2 * int(s)) for block in pair for s in block) for pair in combinations(blocks, 2)]
+def _grids(max_bits: int, shared: int) -> list[int]:
+    """A bit mask per choice of ``shared`` blocks of segments, as signed 64-bit numbers."""
+    blocks = np.array_split(np.arange(SEGMENTS), max_bits + shared)
+    masks = [sum(3 << (2 * int(s)) for block in chosen for s in block) for chosen in combinations(blocks, shared)]
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
-def fingerprint_links(values: DataFrame, max_bits: int) -> DataFrame:
+def cheapest_blocks(n: int, max_bits: int) -> int:
+    """How many shared blocks leave the least work for ``n`` fingerprints: their cells in all grids, and the pairs in a cell.
+
+    Two random segments have the same bit count in 3 of 8 cases.
+    """
+    def work(shared: int) -> float:
+        fixed = SEGMENTS * shared // (max_bits + shared)
+        return comb(max_bits + shared, shared) * (n + n * n / 2 * (3 / 8) ** fixed)
+
+    return min(range(1, SEGMENTS - max_bits + 1), key=work)
+
+
+def fingerprint_links(values: DataFrame, max_bits: int, shared: int | None = None) -> DataFrame:
     """Pairs (``a`` < ``b``) of distinct fingerprints that differ in at most ``max_bits`` bits.
 
-    ``values`` holds distinct fingerprints in the column ``fingerprint``.
+    ``values`` holds distinct fingerprints in the column ``fingerprint``. ``shared`` sets how many blocks a grid fixes (default:
+    the cheapest number).
     """
     if not 0 <= max_bits <= SEGMENTS - 2:
         raise ValueError(f"max_bits must lie between 0 and {SEGMENTS - 2}")
+    shared = shared or cheapest_blocks(values.count(), max_bits)
     counts = _bit_counts(F.col("fingerprint"))
     cells = F.array(*[F.struct(F.lit(i).alias("grid"), counts.bitwiseAND(F.lit(mask)).alias("cell"))
-                      for i, mask in enumerate(_grids(max_bits))])
+                      for i, mask in enumerate(_grids(max_bits, shared))])
     placed = values.select("fingerprint", counts.alias("counts"), F.inline(cells))
     a, b = placed.alias("a"), placed.alias("b")
     near = ((F.col("a.grid") == F.col("b.grid")) & (F.col("a.cell") == F.col("b.cell"))
@@ -103,7 +119,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3,
     """
     hashed = staged(docs.select(F.col(id_column).alias("id"),
                                 fingerprints(F.col(text_column), shingle_words).alias("fingerprint")), "fingerprints")
-    values = hashed.groupBy("fingerprint").agg(F.min("id").alias("least"))
+    values = staged(hashed.groupBy("fingerprint").agg(F.min("id").alias("least")), "distinct-fingerprints")
     roots = connected_components(fingerprint_links(values.select("fingerprint"), max_bits))
     grouped = values.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))

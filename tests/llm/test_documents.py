@@ -50,17 +50,23 @@ def test_fingerprints_follow_their_definition():
         assert simhash.fingerprint(text, 3) % (1 << 64) == bits
 
 
-def test_grid_join_finds_every_near_fingerprint(spark):
+@pytest.mark.parametrize("shared", [None, 1, 2, 5])
+def test_grid_join_finds_every_near_fingerprint(spark, shared):
     rng = random.Random(3)
     values = {rng.getrandbits(64) for _ in range(60)}
     for v in list(values):
         values.add(v ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, 5))))
     signed = [v - (1 << 64) if v >> 63 else v for v in values]
     table = spark.createDataFrame([(v,) for v in signed], "fingerprint long")
-    found = {(r["a"], r["b"]) for r in simhash.fingerprint_links(table, 3).collect()}
+    found = {(r["a"], r["b"]) for r in simhash.fingerprint_links(table, 3, shared).collect()}
     assert found == {(a, b) for a in signed for b in signed if a < b and bin((a ^ b) % (1 << 64)).count("1") <= 3}
 
 
+def test_larger_tables_get_smaller_cells():
+    shared = [simhash.cheapest_blocks(10 ** n, 3) for n in range(13)]
+    assert shared == sorted(shared) and shared[0] < shared[6] < shared[12]
+
+
 def test_groups_and_their_representatives(docs, empty):
     groups = {r["doc_id"]: r["component_id"] for r in simhash.near_duplicates(docs).collect()}
     assert groups[0] == groups[1] == groups[2] == 0  # no words: one fingerprint
