@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from dirharvest.operators.ordering import with_running_total
 from dirharvest.operators.responses import attempts
 
+# 2^14 registers of a sketch give a standard error of 0.8 %
+SKETCH_SIZE = 14
+
 
 def outcome() -> Column:
     """Outcome of an attempt: 'ok' for status 200 with a body, 'timeout' for a NULL status, else 'http_<status>'."""
@@ -75,6 +78,31 @@ def count_distinct_values(queue: DataFrame, group: str = "endpoint", column: str
                  F.count("*").alias("n_rows")))
 
 
+def daily_key_sketches(responses: DataFrame) -> DataFrame:
+    """A sketch of the keys asked for on each day (UTC) at each endpoint: some kilobytes, however many keys there were.
+
+    Sketches of several days merge into one of the whole time, so the log is read once for all periods. Copies of an attempt
+    change nothing.
+    """
+    return responses.groupBy("endpoint", F.to_date("fetched_at").alias("day")).agg(F.hll_sketch_agg("key", SKETCH_SIZE).alias("keys"))
+
+
+def distinct_keys_between(sketches: DataFrame, first, last) -> DataFrame:
+    """Per endpoint, about how many distinct keys were asked for from day ``first`` to ``last``, both included. The error is
+    below 2 % in 95 of 100 cases."""
+    days = sketches.where(F.col("day").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    return days.groupBy("endpoint").agg(F.hll_sketch_estimate(F.hll_union_agg("keys")).alias("keys"))
+
+
+def recent_distinct_keys(sketches: DataFrame, periods: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
+    """Per endpoint and day on which anything was asked for there: about how many distinct keys the last so many days saw,
+    the day included (``keys_1d`` and so on), within the error of ``distinct_keys_between``."""
+    ahead = F.posexplode(F.sequence("day", F.date_add("day", max(periods) - 1))).alias("age", "day")
+    spread = sketches.select("endpoint", "keys", ahead).join(sketches.select("endpoint", "day"), ["endpoint", "day"])
+    return spread.groupBy("endpoint", "day").agg(*[
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < n, F.col("keys")))).alias(f"keys_{n}d") for n in periods])
+
+
 def answer_formats(answers: DataFrame) -> DataFrame:
     """When each field, label and element of each endpoint's answers was seen, given ``endpoint``, ``fetched_at``, ``fetch_id`` and
     the ``items`` of every successful response; copies of a response count once.

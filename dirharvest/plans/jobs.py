@@ -16,8 +16,8 @@ from dirharvest.functions.formats import read_formats
 from dirharvest.functions.unicode import ascii_fold as fold_ascii
 from dirharvest.functions.unicode import strip_accents as remove_accents
 from dirharvest.operators import (
-    agreement, buildings, clean, linkage, monitor, ordering, placement, quality, reconcile, requests, responses, suggestions,
-    summary, terms,
+    agreement, buildings, clean, coverage, linkage, monitor, ordering, placement, quality, reconcile, requests, responses, rules,
+    suggestions, summary, terms,
 )
 from dirharvest.operators import extract as X
 from dirharvest.operators.corrections import replace_values as apply_values
@@ -72,6 +72,12 @@ def fetch_status_daily(spark: SparkSession, folder: str) -> DataFrame:
     return monitor.fetch_status_daily(harvest(spark, folder).attempts)
 
 
+def recent_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """About how many distinct keys each endpoint was asked for in the last 1, 7 and 30 days, from one written sketch per day."""
+    sketches = monitor.daily_key_sketches(harvest(spark, folder).attempts)
+    return monitor.recent_distinct_keys(_write_new(spark, "sketches", "daily_key_sketches", sketches))
+
+
 def answer_formats(spark: SparkSession, folder: str) -> DataFrame:
     """Every field, label and element of the site's answers, with when it was first and last seen."""
     rows = responses.successful(harvest(spark, folder).responses).select("endpoint", "fetched_at", "fetch_id", "body")
@@ -101,6 +107,12 @@ def id_range_scan(spark: SparkSession, folder: str) -> DataFrame:
     return requests.id_range_scan(h.harvest.crawl_queue, h.harvest.attempts, h.hits, searches)
 
 
+def unseen_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """How many municipalities, buildings and sectors the site probably has, by how many searches found each known one."""
+    searches = hierarchy(spark, folder).latest.where(F.col("endpoint").isin(list(config.AUTOCOMPLETE_ENDPOINTS)))
+    return coverage.unseen_ids(X.parse_hits(searches)[0], "endpoint", "key", "id")
+
+
 def pending_requests(spark: SparkSession, folder: str) -> DataFrame:
     h = harvest(spark, folder)
     return requests.pending_requests(h.crawl_queue, h.attempts)
@@ -363,6 +375,13 @@ def suggest_corrections(spark: SparkSession, folder: str, max_distance: int = 2)
                                            max_distance)
 
 
+def learned_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Spelling rules that the hand-kept fixes of whole names have in common, with the registry names that would be exceptions."""
+    h = hierarchy(spark, folder)
+    pairs = h.corrections.where(F.col("set_name").isin(config.SET_REGISTRY, config.SET_MUNICIPALITY))
+    return rules.learn_rules(pairs, h.registry.select("municipio_nome"))
+
+
 def dim_municipality(spark: SparkSession, folder: str) -> DataFrame:
     return hierarchy(spark, folder).dim_municipality
 
