@@ -9,6 +9,7 @@ the checks and the rejects are written together into one new folder under the sh
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +27,14 @@ PARSED_PAGES = ("_hierarchy_pages", "_listing", "_building_pages", "_sector_page
 
 # Extracted tables written once and read back before the dimensions are built on them.
 STAGED_TABLES = ("municipality_catalog", "municipality_details", "district_circuits", "building_details",
-                 "sector_details", "regions", "circuits", "building_catalog", "sector_catalog")
+                 "sector_details", "building_catalog", "sector_catalog")
 
-# The published dimensions, by output name.
-DIMENSIONS = {"df_imovel": "dim_building", "df_municipio": "dim_municipality", "df_comarca": "dim_district",
-              "df_cj": "circuits", "df_raj": "regions", "df_setor": "dim_sector"}
+# The published dimensions, by output name. Those of the hierarchy page are extracted tables themselves.
+PAGE_DIMENSIONS = {"df_cj": "circuits", "df_raj": "regions"}
+JOINED_DIMENSIONS = {"df_imovel": "dim_building", "df_municipio": "dim_municipality", "df_comarca": "dim_district", "df_setor": "dim_sector"}
+
+# Small tables leave most of a cluster idle, so independent ones are written at the same time.
+WRITES_AT_ONCE = 8
 
 # Sort keys of tables that are published in order.
 ORDER = {"df_imovel": ["id_imovel"], "df_municipio": ["id_municipio_tjsp", "id_municipio_ibge"],
@@ -45,6 +49,12 @@ def _write(df: DataFrame, path: str, order=None) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _write_all(tables: dict[str, DataFrame], out: str) -> dict[str, DataFrame]:
+    """Writes tables that don't build on each other to ``out``, each under its name, and reads them back."""
+    with ThreadPoolExecutor(WRITES_AT_ONCE) as pool:
+        return dict(zip(tables, pool.map(lambda name: _write(tables[name], os.path.join(out, name), ORDER.get(name)), tables)))
+
+
 def publish_hierarchy(spark: SparkSession, folder: str, out: str | None = None, strict: bool = False,
                       fail_on_unmatched: bool = False) -> DataFrame:
     """Run the whole harvest: latest view, extracted tables, dimensions, checks and rejects.
@@ -55,48 +65,32 @@ def publish_hierarchy(spark: SparkSession, folder: str, out: str | None = None,
     ship_package(spark)
     out = out or output_dir(spark, "publish")
     harvest = Harvest.read(spark, folder)
-    latest_path = os.path.join(out, "latest_responses")
-    h = Hierarchy.staged(harvest, latest_path)
+    h = Hierarchy.staged(harvest, os.path.join(out, "latest_responses"))
     h.check_registry_complete()
 
-    written: list[tuple[str, str]] = [("latest_responses", latest_path)]
-    for name in PARSED_PAGES:
-        path = os.path.join(out, "pages", name.strip("_"))
-        h.pin(name, _write(getattr(h, name), path))
-    for name in STAGED_TABLES:
-        path = os.path.join(out, name)
-        h.pin(name, _write(getattr(h, name), path, ORDER.get(name)))
-        written.append((name, path))
-
-    for name, table in DIMENSIONS.items():
-        path = os.path.join(out, name)
-        df = _write(getattr(h, table), path, ORDER.get(name))
+    pages = {name.strip("_"): getattr(h, name) for name in PARSED_PAGES}
+    for name, table in _write_all(pages, os.path.join(out, "pages")).items():
+        h.pin(f"_{name}", table)
+    extracted = {name: name for name in STAGED_TABLES} | PAGE_DIMENSIONS
+    written = _write_all({name: getattr(h, table) for name, table in extracted.items()}, out)
+    for name, table in extracted.items():
+        h.pin(table, written[name])
+
+    plan = (harvest.crawl_queue, harvest.crawl_runs, harvest.responses)
+    written |= _write_all({name: getattr(h, table) for name, table in JOINED_DIMENSIONS.items()} | {
+        "row_count_check": h.catalog_count_check(), "unmatched_keys": h.unmatched, "rejected_records": h.rejects,
+        "blocks_without_code": h.blocks_without_code, "resume_requests": resume_stopped_run(*plan), "resumed_runs": resumed_runs(*plan)}, out)
+    written["latest_responses"] = h.latest
+
+    with ThreadPoolExecutor(WRITES_AT_ONCE) as pool:
         # range-partitioned and sorted: the part files, read in name order, hold the rows in order
-        csv_sink(sort_by_id(df, *ORDER[name]), os.path.join(out, "csv", name))
-        written.append((name, path))
-
-    report_path = os.path.join(out, "row_count_check")
-    report = _write(h.catalog_count_check(), report_path)
-    written.append(("row_count_check", report_path))
-    for name, df in (("unmatched_keys", h.unmatched), ("rejected_records", h.rejects),
-                     ("blocks_without_code", h.blocks_without_code)):
-        path = os.path.join(out, name)
-        _write(df, path)
-        written.append((name, path))
-
-    resume_path = os.path.join(out, "resume_requests")
-    resume = _write(resume_stopped_run(harvest.crawl_queue, harvest.crawl_runs, harvest.responses), resume_path)
-    written.append(("resume_requests", resume_path))
-    runs_path = os.path.join(out, "resumed_runs")
-    _write(resumed_runs(harvest.crawl_queue, harvest.crawl_runs, harvest.responses), runs_path)
-    written.append(("resumed_runs", runs_path))
-
+        list(pool.map(lambda name: csv_sink(sort_by_id(written[name], *ORDER[name]), os.path.join(out, "csv", name)),
+                      PAGE_DIMENSIONS | JOINED_DIMENSIONS))
+        counts = [(name, os.path.join(out, name), rows) for name, rows in zip(written, pool.map(DataFrame.count, written.values()))]
     if strict:
-        quality.enforce_row_count(report)
+        quality.enforce_row_count(written["row_count_check"])
     if fail_on_unmatched:
-        quality.fail_on_rows(spark.read.parquet(os.path.join(out, "unmatched_keys")), "publishing run")
-
-    counts = [(name, path, spark.read.parquet(path).count()) for name, path in written]
+        quality.fail_on_rows(written["unmatched_keys"], "publishing run")
     return spark.createDataFrame(counts, "table_name string, path string, rows long")
 
 
