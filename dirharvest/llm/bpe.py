@@ -3,13 +3,15 @@
 Texts are split into pre-tokens. The distinct pre-tokens that a worker has not met before are encoded together: an index
 maps the rank of each mergeable pair to all its positions, ranks are applied in ascending order to every
 position at once, and each merge enters the pairs it creates. A merge creates only pairs of higher rank, so the
-result is the same as merging each pre-token on its own.
+result is the same as merging each pre-token on its own. The index holds neighbouring ranks together: as pre-tokens do
+not touch each other, the lowest rank of each is applied in the same step.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
@@ -24,6 +26,18 @@ from dirharvest.llm.tokens import SPLIT_PATTERN, byte_letters, token_bytes
 
 PRE_TOKENS_KEPT = 400_000
 CHARS_AT_ONCE = 1 << 23
+RANKS_AT_ONCE = 256
+RARE_PLANES = re.compile("[\U00010000-\U0010ffff]")
+
+
+def common_words() -> re.Pattern:
+    """The split pattern for texts without characters above U+FFFF. It lists the characters of each class, which takes a
+    third of the time that looking up their properties takes."""
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+    letters, numbers, spaces = ("".join(f"\\u{ord(run[0]):04x}-\\u{ord(run[-1]):04x}" for run in regex.findall(f"{kind}+", characters))
+                                for kind in (r"\p{L}", r"\p{N}", r"\s"))
+    return re.compile(f"'(?:[stmd]|re|ve|ll)| ?[{letters}]+| ?[{numbers}]+| ?[^{spaces}{letters}{numbers}]+"
+                      f"|[{spaces}]+(?![^{spaces}])|[{spaces}]+")
 
 
 class PairMerges:
@@ -42,26 +56,30 @@ class PairMerges:
         keys = self.left << 32 | self.right
         self.rank = np.argsort(keys)
         self.keys = keys[self.rank]
-        self.words = regex.compile(SPLIT_PATTERN)
+        self.words, self.common_words = regex.compile(SPLIT_PATTERN), common_words()
         self.special_at = regex.compile(f"({'|'.join(map(regex.escape, self.special))})") if self.special else None
 
     def pre_tokens(self, text: str) -> list[str]:
         """The text's pre-tokens; a special token's string is one of its own and ends those around it."""
+        words = self.words if RARE_PLANES.search(text) else self.common_words
         if not any(token in text for token in self.special):
-            return self.words.findall(text)
+            return words.findall(text)
         return [piece for part in self.special_at.split(text)
-                for piece in ([part] if part in self.special else self.words.findall(part))]
+                for piece in ([part] if part in self.special else words.findall(part))]
 
     def encode(self, pre_tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all pre-tokens, joined, and how many each has. Special tokens are not looked for."""
         encoded = [word.encode() for word in pre_tokens]
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
         starts, end = np.cumsum(sizes) - sizes, int(sizes.sum())
+        owner = np.repeat(np.arange(len(encoded)), sizes)
         # one more symbol stands before and after every pre-token; it pairs with nothing
         ids = np.append(self.of_byte[np.frombuffer(b"".join(encoded), np.uint8)], -1)
         after, before = np.minimum(np.arange(1, end + 2), end), np.arange(-1, end)
         after[starts + sizes - 1] = end
         before[starts] = end
+        none = len(self.keys) + RANKS_AT_ONCE  # in no group that has pairs
+        ranks = np.full(end + 1, none)
         index: dict[int, list[np.ndarray]] = {}
         waiting: list[int] = []
 
@@ -69,28 +87,40 @@ class PairMerges:
             """Adds the pairs that start at the positions to the index."""
             pair = ids[positions] << 32 | ids[after[positions]]
             at = np.minimum(np.searchsorted(self.keys, pair), len(self.keys) - 1)
-            known = self.keys[at] == pair
-            ranks, positions = self.rank[at[known]], positions[known]
-            by_rank = np.argsort(ranks, kind="stable")
-            ranks, positions = ranks[by_rank], positions[by_rank]
-            cuts = np.flatnonzero(np.diff(ranks)) + 1
-            for rank, found in zip(ranks[np.append(0, cuts)].tolist() if len(ranks) else (), np.split(positions, cuts)):
-                if rank not in index:
-                    index[rank] = []
-                    heappush(waiting, rank)
-                index[rank].append(found)
+            ranks[positions] = found = np.where(self.keys[at] == pair, self.rank[at], none)
+            positions, groups = positions[found < none], found[found < none] // RANKS_AT_ONCE
+            by_group = np.argsort(groups, kind="stable")
+            positions, groups = positions[by_group], groups[by_group]
+            cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(groups)]
+            for start, stop in zip(cuts, cuts[1:] if len(groups) else ()):
+                add(int(groups[start]), positions[start:stop])
+
+        def add(group: int, positions: np.ndarray) -> None:
+            if group not in index:
+                index[group] = []
+                heappush(waiting, group)
+            index[group].append(positions)
 
         enter(np.arange(end))
         while waiting:
-            rank = heappop(waiting)
-            left, right = self.left[rank], self.right[rank]
-            at = np.sort(np.concatenate(index.pop(rank)))
+            group = heappop(waiting)
+            at = np.sort(np.concatenate(index.pop(group)))
             at = at[np.append(True, at[1:] != at[:-1])]
-            at = at[(ids[at] == left) & (ids[after[at]] == right)]
-            if left == right:
-                at = _apart(at, after)
+            at = at[ranks[at] // RANKS_AT_ONCE == group]
+            if not len(at):
+                continue
+            rank, owners = ranks[at], owner[at]
+            first = np.append(True, owners[1:] != owners[:-1])
+            lowest = rank == np.minimum.reduceat(rank, np.flatnonzero(first))[np.cumsum(first) - 1]
+            if not lowest.all():
+                add(group, at[~lowest])
+            at, rank = at[lowest], rank[lowest]
+            twins = self.left[rank] == self.right[rank]
+            if twins.any():
+                at = np.sort(np.concatenate([at[~twins], _apart(at[twins], after)]))
+                rank = ranks[at]
             other = after[at]
-            ids[at], ids[other] = self.merged[rank], -1
+            ids[at], ids[other], ranks[other] = self.merged[rank], -1, none
             after[at] = after[other]
             before[after[at]] = at
             enter(np.concatenate([at, before[at]]))

@@ -13,8 +13,8 @@ rests in memory.
 from __future__ import annotations
 
 import zlib
-from bisect import insort
-from collections import defaultdict
+from bisect import bisect_left, bisect_right, insort
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -62,18 +62,21 @@ class Pool:
         self.window = window
         self.rests: dict[int, list] = defaultdict(list)
         self.lengths: list[int] = []
+        self.counts: Counter[int] = Counter()
         self.size = 0
 
     def add(self, document, start: int, ids: np.ndarray) -> None:
         if not self.rests[len(ids)]:
             insort(self.lengths, len(ids))
         self.rests[len(ids)].append((document, start, ids))
+        self.counts[len(ids)] += 1
         self.size += 1
 
     def take(self, length: int):
         rest = self.rests[length].pop()
+        self.counts[length] -= 1
         if not self.rests[length]:
-            self.lengths.remove(length)
+            del self.lengths[bisect_left(self.lengths, length)]
         self.size -= 1
         return rest
 
@@ -89,8 +92,8 @@ class Pool:
         while self.size:
             pieces = [self.take(self.lengths[-1])]
             space = self.window - len(pieces[0][2])
-            counts = {length: len(self.rests[length]) for length in self.lengths}
-            for length, times in best_fill(self.lengths, counts, space).items():
+            fitting = self.lengths[:bisect_right(self.lengths, space)]
+            for length, times in best_fill(fitting, self.counts, space).items():
                 pieces += [self.take(length) for _ in range(times)]
                 space -= length * times
             if space and self.size:

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import defaultdict
+from heapq import heappop
 
 import numpy as np
 import pytest
@@ -123,6 +124,26 @@ def test_round_trip_equals_the_library(docs, vocabulary, library):
         assert r["trip"]["decoded_sha256"] == hashlib.sha256((r["text"] or "").encode()).hexdigest()
 
 
+def test_many_ranks_are_merged_in_few_steps(monkeypatch, vocabulary, library):
+    rng, steps = random.Random(19), []
+    words = list({"".join(rng.choice("abcdefghilmnorstuéß") for _ in range(rng.randint(1, 12))) for _ in range(4000)})
+    monkeypatch.setattr(bpe, "heappop", lambda waiting: steps.append(1) or heappop(waiting))
+    ids, sizes = bpe.merges_of(vocabulary).encode(words)
+    expected = [e.ids for e in library.encode_batch(words, add_special_tokens=False)]
+    assert ids.tolist() == [i for some in expected for i in some] and sizes.tolist() == list(map(len, expected))
+    assert len(steps) < 1000
+
+
+def test_listed_characters_split_as_their_classes_do(vocabulary):
+    rng, merges = random.Random(23), bpe.merges_of(vocabulary)
+    every = [chr(c) for c in range(0x10000) if not 0xD800 <= c < 0xE000]
+    rng.shuffle(every)
+    texts = ["".join(every), " ".join(every), *("".join(rng.choice("aé  \t\n\x1c\x85\xa0'stdmrevl1²½漢_!") for _ in range(60)) for _ in range(3000))]
+    for text in texts:
+        assert merges.common_words.findall(text) == merges.words.findall(text)
+    assert merges.pre_tokens("a \U00010400\U0001d7d8b") == ["a", " \U00010400", "\U0001d7d8", "b"]
+
+
 def test_repetition_equals_brute_force():
     rng = random.Random(7)
     texts = TEXTS + [" ".join(rng.choice("ab") for _ in range(rng.randint(0, 60))) for _ in range(60)]
