Split plain page markup with one regular expression

Symptom: merge_building_pages spent most of its CPU time in Python, splitting pages into tags tag by tag.
Evidence: the stage that reads pages took 36 of about 45 task seconds, 31 of them outside the JVM; html.parser took three quarters of the time for a page.
Fix: plain tags and text are split by one regular expression; html.parser still reads a page from the first markup on that is not plain, so the tree stays the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 924 -> 775 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 113 -> 69 s, peak JVM execution memory of a task 208 -> 208 MB; at 6 GB of input CPU 4726 -> 2998 s, shuffle 1.43 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 316 -> 205 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 1 GB of input CPU 1028 -> 665 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 112 -> 63 s, peak JVM execution memory of a task 208 -> 208 MB.

@@ -11,10 +11,15 @@ reject filter never makes Spark read a page twice) and identical sub-plans can s
 Tree building follows the lenient rules of the ``html.parser`` tree builders: an end tag closes the
 nearest open element of that name and is ignored when none is open; void elements never open. On the hierarchy
 page, whose list items and paragraphs may lack end tags, the next item or block also ends them, as browsers do.
+
+Most of a page is plain markup, which one regular expression splits at a fraction of the cost of ``html.parser``. That reads
+the rest of the page from the first markup on that is not plain.
 """
 
 from __future__ import annotations
 
+import re
+from html import unescape
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -30,6 +35,16 @@ _ENDS_PARAGRAPH = frozenset("address article aside blockquote dd div dl dt field
                             "li main nav ol p pre section table ul".split())
 _SCOPES = frozenset(("button", "table", "td", "th"))
 
+# Text up to the next tag, an end tag, a start tag with quoted attributes, or else all that is left. Elements whose content is
+# no markup are not plain.
+_MARKUP = re.compile(r"""
+    ([^<]+)(?=<)
+    | </([a-z][a-z0-9]*)>
+    | <(?!(?:script|style|textarea|title|iframe|noembed|noframes|noscript|plaintext|xmp)\b)
+      ([a-z][a-z0-9]*) ((?:[ \n]+[a-z-]+="[^"<>&]*")*) [ ]*(/?)>
+    | (.+)""", re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE)
+_ATTRIBUTE = re.compile(r'([a-z-]+)="([^"]*)"', re.ASCII | re.IGNORECASE)
+
 
 class _Node:
     __slots__ = ("tag", "attrs", "children", "parent")
@@ -47,6 +62,18 @@ class _TreeBuilder(HTMLParser):
         self.root = _Node("#root", {}, None)
         self._open = self.root
 
+    def feed(self, page):
+        for text, end, start, attributes, closed, rest in _MARKUP.findall(page):
+            if text:
+                self.handle_data(unescape(text))
+            elif end:
+                self.handle_endtag(end.lower())
+            elif start:
+                attrs = [(name.lower(), value) for name, value in _ATTRIBUTE.findall(attributes)]
+                (self.handle_startendtag if closed else self.handle_starttag)(start.lower(), attrs)
+            else:
+                super().feed(rest)
+
     def handle_starttag(self, tag, attrs):
         node = _Node(tag, dict(attrs), self._open)
         self._open.children.append(node)
@@ -94,22 +121,23 @@ def parse_page(body: str, tree_builder=_TreeBuilder) -> _Node:
 
 def elements(node):
     """Descendant elements in document order (the node itself excluded)."""
-    stack = [c for c in reversed(node.children) if not isinstance(c, str)]
+    stack = node.children[::-1]
     while stack:
         n = stack.pop()
-        yield n
-        stack.extend(c for c in reversed(n.children) if not isinstance(c, str))
+        if not isinstance(n, str):
+            yield n
+            stack += n.children[::-1]
 
 
 def _strings(node):
     """Descendant text nodes in document order."""
-    stack = list(reversed(node.children))
+    stack = node.children[::-1]
     while stack:
         n = stack.pop()
         if isinstance(n, str):
             yield n
         else:
-            stack.extend(reversed(n.children))
+            stack += n.children[::-1]
 
 
 def text_of(node) -> str:
