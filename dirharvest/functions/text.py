Trim texts with the built-in trim function

Symptom: the stages of merge_building_pages that read page fields spent most of their JVM time on trimming.
Evidence: the regular expression for white space at both ends looks at every character; on 3 million addresses it took 5.2 s, the built-in trim 1.8 s.
Fix: trim_ws calls trim with the same 29 white-space characters.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 924 -> 775 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 113 -> 69 s, peak JVM execution memory of a task 208 -> 208 MB; at 6 GB of input CPU 4726 -> 2998 s, shuffle 1.43 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 316 -> 205 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 1 GB of input CPU 1028 -> 665 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 112 -> 63 s, peak JVM execution memory of a task 208 -> 208 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # White space as Python's str.isspace sees it: Unicode White_Space plus U+001C-U+001F.
 _WS = r"[\s\x{1c}-\x{1f}]"
-_TRIM = rf"(?U)^{_WS}+|{_WS}+\z"
+_WS_CHARACTERS = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 _RUN_OF_WS = rf"(?U){_WS}{{2,}}"
 ANY_WS = rf"(?U){_WS}"
 SPLIT_ON_WS = rf"(?U){_WS}+"
@@ -24,7 +24,7 @@ def _col(c) -> Column:
 
 def trim_ws(c) -> Column:
     """Strip Unicode white space (tab, newline, no-break space, U+001C-U+001F included) from both ends."""
-    return F.regexp_replace(_col(c), _TRIM, "")
+    return F.trim(_col(c), F.lit(_WS_CHARACTERS))
 
 
 def collapse_whitespace(c) -> Column:

@@ -28,6 +28,16 @@ def test_trim_removes_unicode_white_space(spark):
     assert got == {v: v.strip() for v in values}
 
 
+def test_trim_takes_every_white_space_character_and_no_other(spark):
+    values = [None, "", *(f"{c}a{c}b{c}" for c in map(chr, range(1, 0x3100)))]
+    assert apply(spark, values, T.trim_ws("s")) == {v: v and v.strip() for v in values}
+
+
+def test_trim_needs_no_regular_expression(spark):
+    plan = one_column(spark, ["a"]).select(T.trim_ws("s"))._jdf.queryExecution().analyzed().toString()
+    assert "trim(" in plan and "regexp" not in plan
+
+
 def test_collapse_whitespace_examples(spark):
     got = apply(spark, ["a\t\tb", "a\tb", "a  b", "x"], T.collapse_whitespace("s"))
     assert got == {"a\t\tb": "a b", "a\tb": "a\tb", "a  b": "a b", "x": "x"}
