@@ -8,6 +8,9 @@ the shuffle, and change detection range-partitions the ordered log and stitches
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,12 +58,20 @@ def latest_responses(responses: DataFrame, endpoints=None) -> DataFrame:
 
 def latest_at(responses: DataFrame, moments: dict[str, Column]) -> DataFrame:
     """The latest responses at several moments, each a condition on the rows that count. A response that is the latest at more
-    than one is one row; a flag named after each moment tells where it is."""
-    counted = F.array_compact(F.array(*[F.when(counts, F.lit(name)) for name, counts in moments.items()]))
-    rows = successful(responses).select(*LATEST_COLUMNS, F.explode(counted).alias("_moment"))
-    order = Window.partitionBy("endpoint", "key", "_moment").orderBy(F.col("fetched_at").desc(), F.col("fetch_id").desc())
-    newest = rows.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1)
-    return newest.groupBy(*LATEST_COLUMNS).agg(*[F.max(F.col("_moment") == name).alias(name) for name in moments])
+    than one is one row; a flag named after each moment tells where it is.
+
+    Of the rows of a key that count at the same moments only the newest can be the latest at any of them, so few rows of a key
+    are left to compare, however often it was fetched."""
+    counts = {name: F.coalesce(condition, F.lit(False)) for name, condition in moments.items()}
+    rows = successful(responses).select(*LATEST_COLUMNS, *[counted.alias(name) for name, counted in counts.items()])
+    order = Window.partitionBy("endpoint", "key", *moments).orderBy(F.col("fetched_at").desc(), F.col("fetch_id").desc())
+    newest = (rows.where(reduce(or_, map(F.col, moments))).withColumn("_rank", F.row_number().over(order))
+              .where(F.col("_rank") == 1).drop("_rank"))
+    if len(moments) == 1:
+        return newest
+    fetch, of_key = F.struct("fetched_at", "fetch_id"), Window.partitionBy("endpoint", "key")
+    flags = [(F.col(name) & (fetch == F.max(F.when(F.col(name), fetch)).over(of_key))).alias(name) for name in moments]
+    return newest.select(*LATEST_COLUMNS, *flags).where(reduce(or_, map(F.col, moments)))
 
 
 def distinct_rows(responses: DataFrame) -> DataFrame:

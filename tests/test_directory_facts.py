@@ -4,9 +4,11 @@ import datetime
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from dirharvest import config
 from dirharvest.operators import agreement, buildings, placement, summary, terms
+from dirharvest.operators.responses import latest_at
 from dirharvest.plans import jobs
 from dirharvest.sources.http import RESPONSE_SCHEMA
 
@@ -116,6 +118,21 @@ def test_changes_turn_the_older_directory_into_the_newer_one(spark, scale):
     assert changes(end, middle) == {"added": second["removed"], "removed": second["added"]}
 
 
+def test_latest_responses_at_several_moments(spark):
+    rows = log(spark, ("e", "a", "1"), ("e", "a", "2"), ("e", "b", "1"), ("e", "a", "3"), ("e", "a", None), ("e", None, "1"), ("e", "c", "1"))
+    rows = rows.unionByName(rows)  # written twice by retried writes
+    early, late = F.col("fetch_id") <= 2, F.col("fetch_id") <= 5
+    found = latest_at(rows, {"early": early, "late": late, "never": F.lit(None).cast("boolean")})
+    assert spark_bag(found.select("key", "body", "early", "late", "never")) == bag([
+        ("a", "2", True, False, False), ("a", "3", False, True, False), ("b", "1", True, True, False), (None, "1", False, True, False)])
+    assert spark_bag(latest_at(rows, {"late": late}).select("key", "body", "late")) == bag([("a", "3", True), ("b", "1", True), (None, "1", True)])
+
+
+def test_latest_responses_at_one_moment_move_once(spark):
+    plan = latest_at(log(spark, ("e", "a", "1")), {"now": F.lit(True)})._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Window [") == 1 and "Aggregate" not in plan
+
+
 def test_equal_tables_have_no_changes(spark):
     old = spark.createDataFrame([(1, None), (2, "x")], "a int, b string")
     assert summary.table_changes(old, old).collect() == []
