Clean pages once for both moments and write each directory before comparing

Symptom: directory_changes spent most of its CPU time in the JVM, and its run was stopped at 1503 MB of driver memory.
Evidence: buildings and sectors were cleaned again for each moment, and the last step built and compared both directories in one plan; the job's plans had 83 exchanges.
Fix: the cleaned records are written once with a mark per moment, each directory is written, and the comparison adds up numbers instead of sorting for a text minimum.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2011 -> 1101 s, shuffle 1.19 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.43 GB, longest task 33 -> 23 s, peak JVM execution memory of a task 470 -> 537 MB; at 6 GB of input CPU 5878 -> 3465 s, shuffle 7.05 -> 5.72 GB, spill 0.39 -> 0.00 GB, read 3.27 -> 2.58 GB, longest task 212 -> 73 s, peak JVM execution memory of a task 2651 -> 3289 MB; with hot keys, at 1 GB of input CPU 1160 -> 886 s, shuffle 1.19 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.43 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 470 -> 537 MB.

@@ -215,14 +215,14 @@ def sector_map(pages: DataFrame) -> DataFrame:
     return pages.select("id_setor", "setor", "codigo_imovel", F.map_from_entries(last_only).alias("detalhes"))
 
 
-def sector_fields(pages: DataFrame) -> DataFrame:
+def sector_fields(pages: DataFrame, keep=()) -> DataFrame:
     """Lenient fixed-field reading of sector pages: 'Sem nome' for a missing title, 'Não Encontrado' for
-    any other missing part; values keep their ';'. No page is rejected."""
+    any other missing part; values keep their ';'. No page is rejected. The columns ``keep`` stay."""
     cols = []
     for label, name in config.SECTOR_LABELS:
         part = "definition" if label in config.SECTOR_WHOLE_TEXT_LABELS else "span"
         cols.append(F.coalesce(_field("_rec.terms", label, part), F.lit(config.NOT_FOUND)).alias(name))
     return pages.select(
-        "endpoint", "key", "id_setor",
+        "endpoint", "key", "id_setor", *keep,
         F.coalesce(trim_ws("_rec.sector_title"), F.lit(config.NO_NAME)).alias("setor"), *cols,
         F.coalesce(trim_ws("_rec.building_code"), F.lit(config.NOT_FOUND)).alias("codigo_imovel"))

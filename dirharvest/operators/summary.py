@@ -63,6 +63,6 @@ def hierarchy_summary(directory: DataFrame) -> DataFrame:
 def table_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Rows that only one of two tables with the same columns and without repeated rows holds: ``change`` is 'removed' for those
     of ``old`` and 'added' for those of ``new``. NULL equals NULL."""
-    sides = old.withColumn("change", F.lit("removed")).unionByName(new.withColumn("change", F.lit("added")))
-    found = sides.groupBy(*new.columns).agg(F.min("change").alias("change"), F.count("*").alias("_sides"))
-    return found.where("_sides = 1").select("change", *new.columns)
+    sides = old.withColumn("_side", F.lit(-1)).unionByName(new.withColumn("_side", F.lit(1)))
+    found = sides.groupBy(*new.columns).agg(F.sum("_side").alias("_side")).where("_side != 0")
+    return found.select(F.when(F.col("_side") > 0, "added").otherwise("removed").alias("change"), *new.columns)

@@ -1,7 +1,7 @@
 """The court directory as a written table, and what changed in it between two moments.
 
-Each page is read once: the parsed pages are written, and every table of the directory is built from them. For two moments
-a page that was the newest at both is shared.
+Each page is read and cleaned once: the records are written, and every table of the directory is built from them. For two
+moments a page that was the newest at both is shared. The directory of each moment is written before the two are compared.
 """
 
 from __future__ import annotations
@@ -12,14 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dirharvest import config
-from dirharvest.operators import extract as X
 from dirharvest.operators import summary
 from dirharvest.operators.responses import latest_at
 from dirharvest.plans.hierarchy import Hierarchy
 from dirharvest.sources.tables import Harvest
 
-PAGE_READERS = {"_hierarchy_pages": X.hierarchy_pages, "_listing": X.listing_pages, "_building_pages": X.building_pages,
-                "_sector_pages": X.sector_pages}
+# Tables of a hierarchy that hold one row per page.
+PAGE_TABLES = ("_hierarchy_pages", "_listing", "_building_typed", "_sector_typed")
 
 
 def _written(df: DataFrame, path: str, *partitions: str) -> DataFrame:
@@ -34,20 +33,22 @@ def directories(harvest: Harvest, moments: dict[str, Column], out: str) -> dict[
     registry = F.col("endpoint") == config.REGISTRY
     latest = latest_at(harvest.responses, {name: registry | counts for name, counts in moments.items()})
     latest = _written(latest, os.path.join(out, "latest_responses"), "endpoint")
-    pages = {name: _written(read(latest, names), os.path.join(out, "pages", name.strip("_"))) for name, read in PAGE_READERS.items()}
+    read = Hierarchy(harvest, latest, tuple(names))
+    pages = {table: _written(getattr(read, table), os.path.join(out, "pages", table.strip("_"))) for table in PAGE_TABLES}
     found = {}
     for name in names:
         h = Hierarchy(harvest, latest.where(name).drop(*names))
-        for table, parsed in pages.items():
-            h.pin(table, parsed.where(name).drop(*names))
-        found[name] = summary.court_directory(h.sector_details, h.dim_building, h.dim_municipality, h.dim_district, h.circuits,
-                                              h.regions)
+        for table, rows in pages.items():
+            h.pin(table, rows.where(name).drop(*names))
+        directory = summary.court_directory(h.sector_details, h.dim_building, h.dim_municipality, h.dim_district, h.circuits,
+                                            h.regions)
+        found[name] = _written(directory, os.path.join(out, "court_directory", name))
     return found
 
 
 def write_directory(harvest: Harvest, out: str) -> DataFrame:
     """The whole directory, written to ``out``."""
-    return _written(directories(harvest, {"now": F.lit(True)}, out)["now"], os.path.join(out, "court_directory"))
+    return directories(harvest, {"now": F.lit(True)}, out)["now"]
 
 
 def write_changes(harvest: Harvest, since, until, out: str) -> DataFrame:

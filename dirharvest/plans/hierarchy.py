@@ -33,11 +33,13 @@ from dirharvest.sources.tables import Harvest
 
 
 class Hierarchy:
-    """All tables of one harvest. ``latest`` may be given (e.g. read back from a materialised table)."""
+    """All tables of one harvest. ``latest`` may be given (e.g. read back from a materialised table); pages and the records
+    read from them keep its columns ``marks``."""
 
-    def __init__(self, harvest: Harvest, latest: DataFrame | None = None):
+    def __init__(self, harvest: Harvest, latest: DataFrame | None = None, marks: tuple[str, ...] = ()):
         self.harvest = harvest
         self._latest = latest
+        self.marks = marks
 
     @classmethod
     def staged(cls, harvest: Harvest, path: str) -> "Hierarchy":
@@ -96,7 +98,7 @@ class Hierarchy:
 
     @cached_property
     def _hierarchy_pages(self) -> DataFrame:
-        return X.hierarchy_pages(self.latest)
+        return X.hierarchy_pages(self.latest, self.marks)
 
     @cached_property
     def _blocks(self):
@@ -184,7 +186,7 @@ class Hierarchy:
 
     @cached_property
     def _listing(self) -> DataFrame:
-        return X.listing_pages(self.latest)
+        return X.listing_pages(self.latest, self.marks)
 
     @cached_property
     def _jurisdiction(self):
@@ -217,11 +219,11 @@ class Hierarchy:
 
     @cached_property
     def _building_pages(self) -> DataFrame:
-        return X.building_pages(self.latest)
+        return X.building_pages(self.latest, self.marks)
 
     @cached_property
     def _building_fields_all(self) -> DataFrame:
-        return X.building_field_rows(self._building_pages)
+        return X.building_field_rows(self._building_pages, self.marks)
 
     @property
     def _building_fields(self) -> DataFrame:
@@ -239,7 +241,7 @@ class Hierarchy:
 
     @cached_property
     def _building_typed(self) -> DataFrame:
-        return typed_buildings(self.building_records, "endpoint", "key")
+        return typed_buildings(self.building_records, "endpoint", "key", *self.marks)
 
     @cached_property
     def building_details(self) -> DataFrame:
@@ -254,7 +256,7 @@ class Hierarchy:
 
     @cached_property
     def _sector_pages(self) -> DataFrame:
-        return X.sector_pages(self.latest)
+        return X.sector_pages(self.latest, self.marks)
 
     @cached_property
     def sector_map(self) -> DataFrame:
@@ -262,7 +264,7 @@ class Hierarchy:
 
     @cached_property
     def _sector_fields(self) -> DataFrame:
-        return X.sector_fields(self._sector_pages)
+        return X.sector_fields(self._sector_pages, self.marks)
 
     @property
     def sector_fields(self) -> DataFrame:
@@ -275,7 +277,7 @@ class Hierarchy:
         sentinels.update({c: config.NOT_FOUND for c in config.SECTOR_PLACEHOLDER_FIELDS})
         rows = drop_placeholder_rows(rows, sentinels)
         return rows.select(
-            "endpoint", "key", "id_setor", "setor", "dados_gerais",
+            "endpoint", "key", *self.marks, "id_setor", "setor", "dados_gerais",
             trim_ws(strip_one_terminator("telefone")).alias("telefone"),
             trim_ws(strip_one_terminator("fax")).alias("fax"),
             trim_ws(strip_one_terminator("email")).alias("email"),

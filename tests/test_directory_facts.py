@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dirharvest import config
 from dirharvest.operators import agreement, buildings, placement, summary, terms
 from dirharvest.operators.responses import latest_at
-from dirharvest.plans import jobs
+from dirharvest.plans import hierarchy, jobs
 from dirharvest.sources.http import RESPONSE_SCHEMA
 
 from conftest import data_dir
@@ -137,3 +137,18 @@ def test_equal_tables_have_no_changes(spark):
     old = spark.createDataFrame([(1, None), (2, "x")], "a int, b string")
     assert summary.table_changes(old, old).collect() == []
     assert spark_bag(summary.table_changes(old, old.where("a = 1"))) == bag([("removed", 2, "x")])
+
+
+def test_changed_rows_are_found_by_their_values(spark):
+    old = spark.createDataFrame([(None, None), (1, None), (2, "x"), (2, None)], "a int, b string")
+    new = spark.createDataFrame([(None, None), (1, ""), (2, "x"), (None, "x")], "a int, b string")
+    found = summary.table_changes(old, new)
+    assert spark_bag(found) == bag([("removed", 1, None), ("removed", 2, None), ("added", 1, ""), ("added", None, "x")])
+    assert "SortAggregate" not in found._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_pages_are_cleaned_once_for_both_moments(spark, monkeypatch):
+    cleaned = []
+    monkeypatch.setattr(hierarchy, "typed_buildings", lambda *args: cleaned.append(args) or buildings.typed_buildings(*args))
+    jobs.directory_changes(spark, data_dir("sf0.001"), datetime.datetime(2026, 6, 20))
+    assert len(cleaned) == 1
