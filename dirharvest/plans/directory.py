Write the catalog of municipality names once per directory

Symptom: hierarchy_summary spent 4671 of its 6617 CPU seconds a GB in the JVM.
Evidence: buildings, municipalities and districts each parsed the search answers and registry pages again to look names up.
Fix: the municipality catalog is written once, and all three tables read it.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1473 -> 946 s, shuffle 0.77 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.29 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 470 -> 738 MB; at 6 GB of input CPU 5331 -> 3108 s, shuffle 4.55 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 1.68 GB, longest task 143 -> 92 s, peak JVM execution memory of a task 2651 -> 3523 MB; with hot keys, at 1 GB of input CPU 1205 -> 771 s, shuffle 0.77 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.29 GB, longest task 28 -> 18 s, peak JVM execution memory of a task 470 -> 738 MB.

@@ -40,6 +40,8 @@ def directories(harvest: Harvest, moments: dict[str, Column], out: str) -> dict[
         h = Hierarchy(harvest, latest.where(name).drop(*names))
         for table, rows in pages.items():
             h.pin(table, rows.where(name).drop(*names))
+        # buildings, municipalities and districts all look names up in it
+        h.pin("municipality_catalog", _written(h.municipality_catalog, os.path.join(out, "municipality_catalog", name)))
         directory = summary.court_directory(h.sector_details, h.dim_building, h.dim_municipality, h.dim_district, h.circuits,
                                             h.regions)
         found[name] = _written(directory, os.path.join(out, "court_directory", name))

@@ -152,3 +152,14 @@ def test_pages_are_cleaned_once_for_both_moments(spark, monkeypatch):
     monkeypatch.setattr(hierarchy, "typed_buildings", lambda *args: cleaned.append(args) or buildings.typed_buildings(*args))
     jobs.directory_changes(spark, data_dir("sf0.001"), datetime.datetime(2026, 6, 20))
     assert len(cleaned) == 1
+
+
+def test_buildings_look_up_towns_in_a_written_catalog(spark, monkeypatch):
+    plans = []
+
+    def build(sectors, buildings, *others):
+        plans.append(buildings._jdf.queryExecution().optimizedPlan().toString())
+        return spark.createDataFrame([(1,)], "a int")
+    monkeypatch.setattr(summary, "court_directory", build)
+    jobs.court_directory(spark, data_dir("sf0.001"))
+    assert len(plans) == 1 and "from_json" not in plans[0]
